@@ -71,8 +71,7 @@ def next_watch(searches: DataFrame, watches: DataFrame) -> DataFrame:
         .rowsBetween(1, Window.unboundedFollowing)
     per_day = per_day.withColumn("later_next", F.min("first_watch").over(following)) \
         .select("account_id", "day", "later_next")
-    found = (with_same.where(F.col("search_url").isNotNull() | F.col("watch").isNull())
-             .where(F.col("watch").isNull())
+    found = (with_same.where(F.col("watch").isNull())
              .join(per_day, ["account_id", "day"])
              .withColumn("nxt", F.coalesce("same_day_next", "later_next")))
     return found.select(

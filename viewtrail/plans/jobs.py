@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtrail.plans import reports
+from viewtrail.plans import analytics, exports, reports, sketches
 from viewtrail.plans.ingest import video_length_lookup
-from viewtrail.plans.store import ingest_and_store, stored_tables
+from viewtrail.plans.store import default_root, ingest_and_store, stored_tables
 from viewtrail.sources.raw import newest_export_per_account, read_raw_exports
+from viewtrail.sources.tables import read_table, watches_between, write_table
 
 
 def tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
@@ -103,3 +104,201 @@ def top_videos_before(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def top_videos_after(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.top_videos_after(tables(spark, raw_dir)["watch_history"])
+
+
+# Analytics over the loaded tables -------------------------------------------
+
+def _w(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return tables(spark, raw_dir)["watch_history"]
+
+
+def global_top_videos(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.global_top_videos(_w(spark, raw_dir))
+
+
+def global_top_queries(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.global_top_queries(tables(spark, raw_dir)["search_history"])
+
+
+def daily_active_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.daily_active_accounts(_w(spark, raw_dir))
+
+
+def channel_audience(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = tables(spark, raw_dir)
+    return analytics.channel_audience(t["watch_history"], t["subscriptions"])
+
+
+def title_shift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.title_shift(_w(spark, raw_dir))
+
+
+def top_commented_videos(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.top_commented_videos(tables(spark, raw_dir)["comments"])
+
+
+def search_channel_follow(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = tables(spark, raw_dir)
+    return analytics.search_channel_follow(t["search_history"], t["watch_history"])
+
+
+def subscribed_never_watched(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = tables(spark, raw_dir)
+    return analytics.subscribed_never_watched(t["subscriptions"], t["watch_history"])
+
+
+def new_channels_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.new_channels_monthly(_w(spark, raw_dir))
+
+
+def habit_shift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = tables(spark, raw_dir)
+    return analytics.habit_shift(t["watch_history"], t["search_history"])
+
+
+def monthly_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = tables(spark, raw_dir)
+    return analytics.monthly_activity(t["watch_history"], t["search_history"], t["comments"])
+
+
+def subscribed_watch_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = tables(spark, raw_dir)
+    return analytics.subscribed_watch_share(t["watch_history"], t["subscriptions"])
+
+
+def rewatched_videos(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.rewatched_videos(_w(spark, raw_dir))
+
+
+def hourly_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.hourly_profile(_w(spark, raw_dir))
+
+
+def weekday_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.weekday_profile(_w(spark, raw_dir))
+
+
+def top_channels(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.top_channels(_w(spark, raw_dir))
+
+
+def watch_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.watch_sessions(_w(spark, raw_dir))
+
+
+def next_watch_after_search(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = tables(spark, raw_dir)
+    return analytics.next_watch_after_search(t["search_history"], t["watch_history"])
+
+
+def longest_watch_streak(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.longest_watch_streak(_w(spark, raw_dir))
+
+
+def watches_in_range(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stored watches of all accounts in the default range (start inclusive,
+    end exclusive), read from the stored table with month-folder pruning."""
+    tables(spark, raw_dir)
+    start, end = analytics.DEFAULT_RANGE
+    return watches_between(spark, default_root(spark, raw_dir), start, end)
+
+
+def unknown_length_videos(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.unknown_length_videos(_w(spark, raw_dir))
+
+
+def channel_name_variants(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = tables(spark, raw_dir)
+    return analytics.channel_name_variants(t["watch_history"], t["subscriptions"])
+
+
+def comments_on_watched_videos(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = tables(spark, raw_dir)
+    return analytics.comments_on_watched_videos(t["comments"], t["watch_history"])
+
+
+def search_query_variants(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.search_query_variants(tables(spark, raw_dir)["search_history"])
+
+
+def reject_reasons_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.reject_reasons_summary(tables(spark, raw_dir)["rejects"])
+
+
+def width_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.width_violations(tables(spark, raw_dir))
+
+
+def account_activity_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.account_activity_summary(read_raw_exports(spark, raw_dir).exports,
+                                              tables(spark, raw_dir))
+
+
+def channel_transition_rank(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.channel_transition_rank(_w(spark, raw_dir))
+
+
+def channel_cowatch_components(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.channel_cowatch_components(_w(spark, raw_dir))
+
+
+def watch_change_point(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.watch_change_point(_w(spark, raw_dir))
+
+
+def daily_watch_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.daily_watch_forecast(_w(spark, raw_dir), read_raw_exports(spark, raw_dir).exports)
+
+
+def account_habit_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = tables(spark, raw_dir)
+    return analytics.account_habit_clusters(t["watch_history"], t["search_history"], t["subscriptions"])
+
+
+# Sketches -------------------------------------------------------------------
+
+def approx_distinct_videos(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sketches.approx_distinct_videos(_w(spark, raw_dir))
+
+
+def approx_heavy_videos(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sketches.heavy_videos(_w(spark, raw_dir))
+
+
+def approx_daily_seconds_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sketches.approx_daily_seconds_quantiles(_w(spark, raw_dir))
+
+
+def approx_channel_watchers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sketches.approx_channel_watchers(_w(spark, raw_dir))
+
+
+# Raw exports ----------------------------------------------------------------
+
+def export_inventory(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return exports.export_inventory(read_raw_exports(spark, raw_dir))
+
+
+def subscription_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return exports.subscription_changes(read_raw_exports(spark, raw_dir))
+
+
+def export_diff(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return exports.export_diff(read_raw_exports(spark, raw_dir))
+
+
+def duplicate_elements(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return exports.duplicate_elements(read_raw_exports(spark, raw_dir))
+
+
+def sampled_watch_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return exports.sampled_watch_history(read_raw_exports(spark, raw_dir))
+
+
+def latest_export_watch_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Watch history of each account's newest export, written as its own
+    table below the shared folder and read back."""
+    df = exports.latest_export_watch_history(read_raw_exports(spark, raw_dir))
+    path = f"{default_root(spark, raw_dir)}/latest_export_watch_history"
+    write_table(df, path, "watch_history")
+    return read_table(spark, path, "watch_history")
