@@ -23,12 +23,22 @@ def available() -> list[str]:
     return sorted(p.stem for p in HERE.glob("*.sql"))
 
 
+def loaded_tables_used(name: str) -> list[str]:
+    body = statement(name)
+    return [t for t in LOADED if t != name and re.search(rf"\b{t}\b", body)]
+
+
+def runnable(name: str) -> bool:
+    """True when every loaded table the statement reads has SQL of its own."""
+    return all((HERE / f"{t}.sql").exists() for t in loaded_tables_used(name))
+
+
 def duckdb_sql(name: str) -> str:
     """Full SQL of ``name`` over the raw tables."""
     body = statement(name)
     if name in LOADED:
         return body
-    needed = [t for t in LOADED if re.search(rf"\b{t}\b", body) and (HERE / f"{t}.sql").exists()]
+    needed = loaded_tables_used(name)
     if not needed:
         return body
     ctes = ",\n".join(f"{t} AS (\n{statement(t)}\n)" for t in needed)
