@@ -302,3 +302,26 @@ def latest_export_watch_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     path = f"{default_root(spark, raw_dir)}/latest_export_watch_history"
     write_table(df, path, "watch_history")
     return read_table(spark, path, "watch_history")
+
+
+def incremental_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Process all exports in four batches (resuming after any stop); one
+    row per processed export with its raw item count."""
+    from viewtrail.plans.incremental import IncrementalIngest
+
+    root = f"{default_root(spark, raw_dir)}/incremental"
+    return IncrementalIngest(spark, read_raw_exports(spark, raw_dir), root).run(batches=4)
+
+
+def report_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Compute the eleven reports for every account from the stored tables
+    and write each as its own table; returns report name and row count."""
+    t = tables(spark, raw_dir)
+    root = f"{default_root(spark, raw_dir)}/reports"
+    out = None
+    for name, df in reports.all_reports(t).items():
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        counted = spark.read.parquet(f"{root}/{name}").groupBy().count() \
+            .selectExpr(f"'{name}' AS report_name", "count AS rows")
+        out = counted if out is None else out.unionByName(counted)
+    return out
