@@ -21,13 +21,30 @@ from viewtrail.session import shared_dir
 from viewtrail.sources.raw import read_raw_exports, table_path
 from viewtrail.sources.tables import read_table, write_table
 
+# Resolved table handles and raw fingerprints of this process, so repeated
+# jobs in one session neither list files nor read footers again. Raw
+# deliveries are immutable, and a rebuild replaces the handles it wrote.
+_HANDLES: dict[tuple[int, str], dict[str, DataFrame]] = {}
+_FINGERPRINTS: dict[tuple[int, str], str] = {}
+
 STORED = ("watch_history", "search_history", "comments", "subscriptions", "rejects",
           "ingest_summary")
 MANIFEST = "_manifest"
 
 
+def _session_key(spark: SparkSession, path: str) -> tuple[int, str]:
+    return (id(spark.sparkContext), path.rstrip("/"))
+
+
 def raw_fingerprint(spark: SparkSession, raw_dir: str) -> str:
     """Hash of the raw tables' file listing; changes when any file changes."""
+    key = _session_key(spark, raw_dir)
+    if key not in _FINGERPRINTS:
+        _FINGERPRINTS[key] = _listing_hash(spark, raw_dir)
+    return _FINGERPRINTS[key]
+
+
+def _listing_hash(spark: SparkSession, raw_dir: str) -> str:
     paths = [table_path(raw_dir, name) for name in schemas.RAW_TABLES]
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                .load(paths).select("path", "length", "modificationTime")
@@ -43,12 +60,15 @@ def default_root(spark: SparkSession, raw_dir: str) -> str:
 
 
 def _read_stored(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, f"{root}/{name}", name) for name in STORED}
+    handles = {name: read_table(spark, f"{root}/{name}", name) for name in STORED}
+    _HANDLES[_session_key(spark, root)] = handles
+    return handles
 
 
 def _is_complete(spark: SparkSession, root: str) -> bool:
     try:
-        return spark.read.json(f"{root}/{MANIFEST}").where(F.col("complete")).count() > 0
+        manifest = spark.read.schema("complete boolean, raw_dir string").json(f"{root}/{MANIFEST}")
+        return manifest.where(F.col("complete")).limit(1).count() > 0
     except Exception:
         return False
 
@@ -62,6 +82,7 @@ def ingest_and_store(spark: SparkSession, raw_dir: str, root: str | None = None,
     from viewtrail.operators.history import stride_sample
 
     root = (root or default_root(spark, raw_dir)).rstrip("/")
+    _HANDLES.pop(_session_key(spark, root), None)
     raw = read_raw_exports(spark, raw_dir)
     watch_records = stride_sample(raw.watch_records, sample_target) if sample_target else None
     result = ingest(raw, watch_records=watch_records)
@@ -78,6 +99,9 @@ def ingest_and_store(spark: SparkSession, raw_dir: str, root: str | None = None,
 def stored_tables(spark: SparkSession, raw_dir: str, root: str | None = None) -> dict[str, DataFrame]:
     """The stored tables for ``raw_dir``, ingesting first when none exist."""
     root = (root or default_root(spark, raw_dir)).rstrip("/")
+    cached = _HANDLES.get(_session_key(spark, root))
+    if cached is not None:
+        return cached
     if _is_complete(spark, root):
         return _read_stored(spark, root)
     return ingest_and_store(spark, raw_dir, root)
