@@ -44,7 +44,8 @@ def _explode_pages(batches):
                 rows["text"].append(text)
                 rows["lines"].append(lines)
                 rows["links"].append(links)
-        yield pd.DataFrame(rows, columns=list(rows))
+        if rows["pos"]:
+            yield pd.DataFrame(rows, columns=list(rows))
 
 
 def explode_list_items(pages: DataFrame, exports: DataFrame) -> DataFrame:

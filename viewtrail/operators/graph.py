@@ -22,15 +22,17 @@ def _cut(df: DataFrame, i: int) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
              max_iter: int = 500) -> DataFrame:
     """Stationary PageRank of a weighted directed graph.
 
     ``edges`` has src, dst, weight. Each step a node passes ``damping`` of
     its score along out-edges in proportion to weight; nodes without
     out-edges spread theirs evenly over all nodes; ``1 - damping`` is spread
-    evenly. Iterates until the largest relative change is below ``tol``.
-    Returns node, rank (summing to 1).
+    evenly. Iterates until the largest relative change of a step is below
+    ``tol``, which bounds the relative distance to the fixed point by about
+    ``tol * damping / (1 - damping)``. Returns node, rank (summing to 1).
+    One aggregate per step yields both the change and the next dangling mass.
     """
     spark = edges.sparkSession
     e = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
@@ -39,15 +41,17 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     e = e.checkpoint(eager=True)
     nodes = (e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node")))
              .distinct())
-    n = nodes.count()
-    if n == 0:
-        return spark.createDataFrame([], "node string, rank double")
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).join(has_out, "node", "left") \
-        .withColumn("has_out", F.coalesce("has_out", F.lit(False)))
+    ranks = nodes.join(has_out, "node", "left") \
+        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
     ranks = ranks.checkpoint(eager=True)
+    n = ranks.count()
+    if n == 0:
+        return spark.createDataFrame([], "node string, rank double")
+    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
+    dangling = ranks.where(~F.col("has_out")).count() / n
+    previous = None
     for i in range(1, max_iter + 1):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
         flow = (e.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                 .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
@@ -55,9 +59,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
                .select("node", "has_out", F.col("rank").alias("old"),
                        (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
         new = _cut(new, i)
-        change = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]
-        ranks = new.select("node", "rank", "has_out")
-        if change is not None and change < tol:
+        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old")).alias("change"),
+                        F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling")).first()
+        if previous is not None:
+            previous.unpersist()
+        previous = new
+        ranks = new.select("node", "has_out", "rank")
+        dangling = stats["dangling"] or 0.0
+        if stats["change"] is not None and stats["change"] < tol:
             break
     return ranks.select("node", "rank")
 

@@ -30,6 +30,7 @@ from viewtrail.functions.times import calendar_day
 from viewtrail.operators import history
 from viewtrail.operators.keyed import KEY_RANK, newest_export_first, rank_within_key
 from viewtrail.plans.ingest import video_length_lookup
+from viewtrail.sources.raw import table_path
 from viewtrail.streaming.buckets import BUCKET, BucketedTable, bucket_of
 
 DEFAULT_BUCKETS = 64
@@ -141,11 +142,23 @@ def make_batch_handler(tables: HistoryStreamTables, exports: DataFrame, video_le
 
 def history_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None
                    ) -> DataFrame:
-    """``<source_dir>/<table>.parquet`` files read as a stream (declared schema)."""
-    reader = spark.readStream.schema(schemas.HISTORY_RECORDS).option("pathGlobFilter", f"{table}*.parquet")
+    """The raw history table ``<source_dir>/<table>.parquet`` read as a stream
+    (declared schema). The table may be one file or a folder that new part
+    files land in; files already present form the first micro-batches."""
+    path = table_path(source_dir, table)
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    files = spark.read.schema(schemas.HISTORY_RECORDS).parquet(path).inputFiles()
+    single_file = any(f.rstrip("/").endswith("/" + name) for f in files)
+    reader = spark.readStream.schema(schemas.HISTORY_RECORDS)
+    if single_file:
+        reader = reader.option("pathGlobFilter", name)
+        location = source_dir
+    else:
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+        location = path
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(location)
 
 
 def run_history_stream(spark: SparkSession, kind: HistoryKind, stream: DataFrame, exports: DataFrame,
