@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.functions.times import add_months_keep_time, calendar_day, day_label
+from viewtrail.functions.times import add_months_keep_time, calendar_day
 from viewtrail.operators.asof import watches_at_or_after
 from viewtrail.operators.keyed import top_k_per_group
 
@@ -25,7 +25,11 @@ DEFAULT_AS_OF = dt.datetime(2021, 5, 10, 0, 0, 0)
 
 
 def ntz(value) -> F.Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """A TIMESTAMP_NTZ literal. Built from text, so neither the Python
+    process's nor the session's time zone can shift the wall-clock value."""
+    if isinstance(value, dt.datetime):
+        value = value.isoformat(sep=" ")
+    return F.lit(str(value)).cast("timestamp_ntz")
 
 
 def top_titles(watch: DataFrame, k: int = 10) -> DataFrame:
