@@ -100,3 +100,13 @@ def test_top_k_keeps_k_per_account_with_key_ties(spark):
     assert {r.account_id: 0 for r in got.collect()} == {"x": 0, "y": 0}
     assert sorted(r.title for r in got.where("account_id = 'x'").collect()) == sorted(
         ["t0", "t1", "t10", "t11", "t2", "t3", "t4", "t5", "t6", "t7"])
+
+
+def test_whole_table_form_matches_single_account(golden):
+    per_account = reports.all_reports(golden)
+    whole = reports.all_reports(golden, by=())
+    for name, df in per_account.items():
+        expected = sorted((tuple(r[c] for c in whole[name].columns) for r in df.collect()), key=repr)
+        got = sorted((tuple(r) for r in whole[name].collect()), key=repr)
+        assert got == expected, name
+        assert "account_id" not in whole[name].columns

@@ -24,6 +24,7 @@ from viewtrail import schemas
 from viewtrail.operators import comments as comment_ops
 from viewtrail.operators import history
 from viewtrail.operators import subscriptions as subscription_ops
+from viewtrail.operators.quality import check_widths
 from viewtrail.operators.keyed import KEY_RANK, newest_export_first, rank_within_key
 from viewtrail.sources.raw import RawExports
 
@@ -82,26 +83,36 @@ def video_length_lookup(video_lengths: DataFrame) -> DataFrame:
     return video_lengths.groupBy("video_url").agg(F.max("length_s").alias("length_s"))
 
 
-def watch_outcomes(records: DataFrame, exports: DataFrame) -> Outcomes:
+def _widths(parsed: DataFrame, table: str, enforce: bool) -> DataFrame:
+    """With ``enforce``, values wider than the column widths reject the row
+    (reason ``too_long:<column>``) before key deduplication."""
+    if not enforce:
+        return parsed
+    return check_widths(parsed, schemas.COLUMN_WIDTHS[table], enforce=True).drop("warnings")
+
+
+def watch_outcomes(records: DataFrame, exports: DataFrame, enforce_widths: bool = False) -> Outcomes:
     parsed = history.parse_watch_elements(records).withColumn("filtered", F.lit(False))
+    parsed = _widths(parsed, "watch_history", enforce_widths)
     rows = _dedupe(parsed, exports, schemas.TABLE_KEYS["watch_history"], newest_export_first())
     return Outcomes("watch_history", rows)
 
 
-def search_outcomes(records: DataFrame, exports: DataFrame) -> Outcomes:
-    parsed = history.parse_search_elements(records)
+def search_outcomes(records: DataFrame, exports: DataFrame, enforce_widths: bool = False) -> Outcomes:
+    parsed = _widths(history.parse_search_elements(records), "search_history", enforce_widths)
     rows = _dedupe(parsed, exports, schemas.TABLE_KEYS["search_history"], newest_export_first())
     return Outcomes("search_history", rows)
 
 
-def comment_outcomes(pages: DataFrame, exports: DataFrame) -> Outcomes:
+def comment_outcomes(pages: DataFrame, exports: DataFrame, enforce_widths: bool = False) -> Outcomes:
     items = comment_ops.explode_list_items(pages, exports)
     parsed = comment_ops.parse_comment_items(items).withColumn("filtered", F.lit(False))
+    parsed = _widths(parsed, "comments", enforce_widths)
     rows = _dedupe(parsed, exports, schemas.TABLE_KEYS["comments"], newest_export_first())
     return Outcomes("comments", rows)
 
 
-def subscription_outcomes(files: DataFrame, exports: DataFrame) -> Outcomes:
+def subscription_outcomes(files: DataFrame, exports: DataFrame, enforce_widths: bool = False) -> Outcomes:
     """Only each account's newest subscriptions file counts; within it the
     record smallest by channel_name, then channel_url (NULLs last) wins a
     repeated channel id."""
@@ -109,6 +120,7 @@ def subscription_outcomes(files: DataFrame, exports: DataFrame) -> Outcomes:
     recs = subscription_ops.csv_records(current)
     parsed = (recs.withColumn("reason", F.when(F.col("channel_id").isNull(), F.lit("null:channel_id")))
               .withColumn("filtered", F.lit(False)))
+    parsed = _widths(parsed, "subscriptions", enforce_widths)
     order = [F.col("channel_name").asc_nulls_last(), F.col("channel_url").asc_nulls_last(),
              F.col("pos").asc()]
     rows = _dedupe(parsed, exports, schemas.TABLE_KEYS["subscriptions"], order)
@@ -148,19 +160,22 @@ class IngestResult:
 
 
 def ingest(raw: RawExports, watch_records: DataFrame | None = None,
-           persist: bool = True) -> IngestResult:
+           persist: bool = True, enforce_widths: bool = False) -> IngestResult:
     """Build all four tables, the rejects and the per-account summary.
 
     ``watch_records`` replaces the raw watch elements (used for the stride
     sample). With ``persist`` the per-source outcomes are kept on executor
-    disk so the several outputs do not parse the sources again.
+    disk so the several outputs do not parse the sources again. With
+    ``enforce_widths`` values wider than the column widths are rejected
+    (``too_long:<column>``) instead of kept and reported.
     """
     exports = raw.exports
     outs = [
-        watch_outcomes(watch_records if watch_records is not None else raw.watch_records, exports),
-        search_outcomes(raw.search_records, exports),
-        comment_outcomes(raw.comment_pages, exports),
-        subscription_outcomes(raw.subscription_files, exports),
+        watch_outcomes(watch_records if watch_records is not None else raw.watch_records, exports,
+                       enforce_widths),
+        search_outcomes(raw.search_records, exports, enforce_widths),
+        comment_outcomes(raw.comment_pages, exports, enforce_widths),
+        subscription_outcomes(raw.subscription_files, exports, enforce_widths),
     ]
     persisted = []
     if persist:
