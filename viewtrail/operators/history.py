@@ -43,6 +43,22 @@ def with_export_order(records: DataFrame, exports: DataFrame) -> DataFrame:
     return records.join(exports.select("export_id", "exported_at"), "export_id", "left")
 
 
+def _decoded(records: DataFrame, schema) -> DataFrame:
+    """Decode each element once and derive the shared fields once.
+
+    Fields used by several rules (the parsed time, the URL) are computed in
+    their own projection; Spark keeps a projection whose results are used
+    more than once and are not cheap, so each regex and cast runs once per
+    element.
+    """
+    j = F.from_json("record", schema, {"columnNameOfCorruptRecord": schemas.CORRUPT})
+    df = records.select("export_id", "account_id", "pos", "record", j.alias("e"))
+    return df.select("export_id", "account_id", "pos", "e",
+                     is_json_object(F.col("record"), F.col("e")).alias("_object"),
+                     parse_activity_time(F.col("e.time")).alias("_ts"),
+                     empty_to_null(F.col("e.titleUrl")).alias("_url"))
+
+
 def parse_watch_elements(records: DataFrame) -> DataFrame:
     """Decode watch elements and decide each element's fate.
 
@@ -52,24 +68,20 @@ def parse_watch_elements(records: DataFrame) -> DataFrame:
     YYYY-MM-DDTHH:MM:SS[.f]Z or impossible (bad_timestamp); missing or empty
     titleUrl (null:video_url).
     """
-    j = F.from_json("record", schemas.WATCH_ELEMENT,
-                    {"columnNameOfCorruptRecord": schemas.CORRUPT})
-    df = records.select("export_id", "account_id", "pos", F.col("record"), j.alias("e"))
+    df = _decoded(records, schemas.WATCH_ELEMENT)
     first = F.get(F.col("e.subtitles"), 0)
-    ts = parse_activity_time(F.col("e.time"))
-    out = df.select(
+    return df.select(
         "export_id", "account_id", "pos",
         empty_to_null(strip_prefix(F.col("e.title"), WATCHED_PREFIX)).alias("title"),
-        empty_to_null(F.col("e.titleUrl")).alias("video_url"),
+        F.col("_url").alias("video_url"),
         empty_to_null(first["name"]).alias("channel_name"),
         empty_to_null(first["url"]).alias("channel_url"),
-        ts.alias("watch_ts"),
+        F.col("_ts").alias("watch_ts"),
         _first_reason(
-            (~is_json_object(F.col("record"), F.col("e")), "bad_record"),
-            (ts.isNull(), "bad_timestamp"),
-            (empty_to_null(F.col("e.titleUrl")).isNull(), "null:video_url"),
+            (~F.col("_object"), "bad_record"),
+            (F.col("_ts").isNull(), "bad_timestamp"),
+            (F.col("_url").isNull(), "null:video_url"),
         ).alias("reason"))
-    return out
 
 
 def parse_search_elements(records: DataFrame) -> DataFrame:
@@ -82,25 +94,22 @@ def parse_search_elements(records: DataFrame) -> DataFrame:
     (bad_prefix); empty query (null:search_query); missing or empty titleUrl
     (null:search_url).
     """
-    j = F.from_json("record", schemas.SEARCH_ELEMENT,
-                    {"columnNameOfCorruptRecord": schemas.CORRUPT})
-    df = records.select("export_id", "account_id", "pos", F.col("record"), j.alias("e"))
+    df = _decoded(records, schemas.SEARCH_ELEMENT)
     title = F.col("e.title")
-    ts = parse_activity_time(F.col("e.time"))
     query = after_prefix(title, SEARCHED_PREFIX)
     filtered = F.coalesce(title.startswith(WATCHED_WORD), F.lit(False))
     return df.select(
         "export_id", "account_id", "pos",
         empty_to_null(query).alias("search_query"),
-        empty_to_null(F.col("e.titleUrl")).alias("search_url"),
-        ts.alias("search_ts"),
+        F.col("_url").alias("search_url"),
+        F.col("_ts").alias("search_ts"),
         filtered.alias("filtered"),
         F.when(~filtered, _first_reason(
-            (~is_json_object(F.col("record"), F.col("e")), "bad_record"),
-            (ts.isNull(), "bad_timestamp"),
+            (~F.col("_object"), "bad_record"),
+            (F.col("_ts").isNull(), "bad_timestamp"),
             (query.isNull(), "bad_prefix"),
             (empty_to_null(query).isNull(), "null:search_query"),
-            (empty_to_null(F.col("e.titleUrl")).isNull(), "null:search_url"),
+            (F.col("_url").isNull(), "null:search_url"),
         )).alias("reason"))
 
 

@@ -47,27 +47,34 @@ def assign_sessions(watch: DataFrame, gap_s: int = SESSION_GAP_SECONDS) -> DataF
     it is the account's first or comes more than ``gap_s`` seconds after
     the previous watch; a gap of exactly ``gap_s`` continues the session.
 
-    Session starts only grow with time, so a watch's session start is the
-    largest start at or before it: the running max inside its day, or the
-    last start of an earlier day.
+    One window over (account, day) finds the breaks inside each day; a
+    per-day summary (first and last time, last in-day break) is aggregated
+    on the same partitioning; a small window over each account's days
+    decides whether a day's first watch breaks from the previous active day
+    and carries the session start in effect. Session starts only grow with
+    time, so the start in effect is always a running maximum.
     """
-    prev = with_previous(watch, "watch_ts", "video_url", [])
-    flagged = prev.withColumn(
-        "_starts", F.col("prev_watch_ts").isNull() |
-        (gap_seconds(F.col("watch_ts"), F.col("prev_watch_ts")) > gap_s)) \
-        .withColumn("_day", calendar_day("watch_ts"))
-    start_ts = F.when(F.col("_starts"), F.col("watch_ts"))
-    in_day = Window.partitionBy("account_id", "_day").orderBy("watch_ts", "video_url") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = flagged.withColumn("_start_in_day", F.max(start_ts).over(in_day))
-    per_day = flagged.groupBy("account_id", "_day").agg(F.max(start_ts).alias("_last_start"))
-    earlier = Window.partitionBy("account_id").orderBy("_day") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    per_day = per_day.withColumn("_carried", F.max("_last_start").over(earlier)) \
-        .select("account_id", "_day", "_carried")
-    return (flagged.join(per_day, ["account_id", "_day"])
-            .withColumn("session_start", F.coalesce("_start_in_day", "_carried"))
-            .drop("_starts", "_day", "_start_in_day", "_carried", "prev_watch_ts", "prev_video_url"))
+    w = watch.withColumn("_day", calendar_day("watch_ts"))
+    in_day = Window.partitionBy("account_id", "_day").orderBy("watch_ts", "video_url")
+    prev = F.lag("watch_ts").over(in_day)
+    w = w.withColumn("_break", F.when(prev.isNotNull() & (gap_seconds(F.col("watch_ts"), prev) > gap_s),
+                                      F.col("watch_ts")))
+    w = w.withColumn("_start_so_far", F.max("_break").over(
+        in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    days = w.groupBy("account_id", "_day").agg(
+        F.min("watch_ts").alias("_first"), F.max("watch_ts").alias("_last"),
+        F.max("_break").alias("_last_break"))
+    by_day = Window.partitionBy("account_id").orderBy("_day")
+    prev_last = F.lag("_last").over(by_day)
+    days = days.withColumn("_opens", F.when(
+        prev_last.isNull() | (gap_seconds(F.col("_first"), prev_last) > gap_s), F.col("_first")))
+    days = days.withColumn("_day_start_max", F.greatest("_opens", "_last_break"))
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_at_day_start", F.coalesce(
+        "_opens", F.max("_day_start_max").over(earlier))).select("account_id", "_day", "_at_day_start")
+    return (w.join(days, ["account_id", "_day"])
+            .withColumn("session_start", F.coalesce("_start_so_far", "_at_day_start"))
+            .drop("_day", "_break", "_start_so_far", "_at_day_start"))
 
 
 def watch_sessions(watch: DataFrame, gap_s: int = SESSION_GAP_SECONDS) -> DataFrame:

@@ -11,6 +11,7 @@ half-way is never mistaken for a complete one.
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,19 +38,33 @@ def _session_key(spark: SparkSession, path: str) -> tuple[int, str]:
 
 
 def raw_fingerprint(spark: SparkSession, raw_dir: str) -> str:
-    """Hash of the raw tables' file listing; changes when any file changes."""
+    """Hash of the raw tables' file listing and of this library's code;
+    changes when any raw file or the code changes."""
     key = _session_key(spark, raw_dir)
     if key not in _FINGERPRINTS:
         _FINGERPRINTS[key] = _listing_hash(spark, raw_dir)
     return _FINGERPRINTS[key]
 
 
+def code_digest() -> str:
+    """Digest of this library's source, so tables built by other code are
+    never reused."""
+    root = Path(__file__).resolve().parents[1]
+    h = hashlib.sha1()
+    for path in sorted(root.rglob("*")):
+        if path.suffix in (".py", ".sql") and path.is_file():
+            h.update(str(path.relative_to(root)).encode())
+            h.update(path.read_bytes())
+    return h.hexdigest()
+
+
 def _listing_hash(spark: SparkSession, raw_dir: str) -> str:
     paths = [table_path(raw_dir, name) for name in schemas.RAW_TABLES]
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                .load(paths).select("path", "length", "modificationTime")
                .orderBy("path").collect())
     h = hashlib.sha1(raw_dir.rstrip("/").encode())
+    h.update(code_digest().encode())
     for row in listing:
         h.update(f"{row.path}|{row.length}|{row.modificationTime}".encode())
     return h.hexdigest()[:16]

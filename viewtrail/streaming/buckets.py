@@ -39,13 +39,17 @@ class BucketedTable:
             df = df.where(F.col(BUCKET).isin(buckets))
         return df
 
-    def replace_buckets(self, df: DataFrame) -> None:
+    def replace_buckets(self, df: DataFrame, clustered: bool = False) -> None:
         """Replace every bucket present in ``df`` by the rows of ``df``.
 
         Callers merge the old rows of a bucket into ``df`` first; merged
-        tables only grow, so a touched bucket is never left empty.
+        tables only grow, so a touched bucket is never left empty. Unless
+        ``df`` is already clustered by bucket, it is shuffled so that each
+        bucket is written by one task.
         """
         out = df.select(*[f.name for f in self.schema.fields])
-        (out.repartition(BUCKET).write.mode("overwrite")
+        if not clustered:
+            out = out.repartition(BUCKET)
+        (out.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,18 +123,23 @@ def make_batch_handler(tables: HistoryStreamTables, exports: DataFrame, video_le
     lookup = video_length_lookup(video_lengths) if video_lengths is not None else None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        items = parse_batch(kind, batch, exports, buckets)
-        touched = sorted(r[0] for r in items.select(BUCKET).distinct().collect())
-        if not touched:
-            return
-        merged = merge_items(kind, tables.items.read(touched), items).checkpoint(eager=True)
-        tables.items.replace_buckets(merged)
+        items = parse_batch(kind, batch, exports, buckets).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = sorted(r[0] for r in items.select(BUCKET).distinct().collect())
+            if not touched:
+                return
+            merged = (merge_items(kind, tables.items.read(touched), items)
+                      .repartition(BUCKET).checkpoint(eager=True))
+        finally:
+            items.unpersist()
+        tables.items.replace_buckets(merged, clustered=True)
         winners = merged.where(F.col("reason").isNull())
         if lookup is not None:
             winners = winners.join(lookup, "video_url", "left")
-        tables.table.replace_buckets(winners)
+        tables.table.replace_buckets(winners, clustered=True)
         tables.rejects.replace_buckets(
-            merged.where(F.col("reason").isNotNull()).withColumn("table_name", F.lit(kind.table_name)))
+            merged.where(F.col("reason").isNotNull()).withColumn("table_name", F.lit(kind.table_name)),
+            clustered=True)
         for table, fn in tables.derived.values():
             table.replace_buckets(fn(winners))
 
