@@ -34,14 +34,19 @@ def _mode_struct(count_col: str, value_col: str) -> F.Column:
 
 def global_top_videos(watch: DataFrame, k: int = 100) -> DataFrame:
     """The k videos watched by most distinct accounts (then most watches,
-    then URL); title is the video's most frequent non-null title."""
-    per_title = watch.groupBy("video_url", "title").agg(F.count(F.lit(1)).alias("n"))
-    titles = per_title.groupBy("video_url").agg(F.min(_mode_struct("n", "title")).alias("m")) \
-        .select("video_url", F.col("m.v").alias("title"))
+    then URL); title is the video's most frequent non-null title.
+
+    Titles are counted only for the k chosen videos (a broadcast semi join
+    of k rows), not for the whole catalog.
+    """
     per_account = watch.groupBy("video_url", "account_id").agg(F.count(F.lit(1)).alias("n"))
     counts = per_account.groupBy("video_url").agg(
         F.count(F.lit(1)).alias("accounts"), F.sum("n").alias("watches"))
     top = counts.orderBy(F.col("accounts").desc(), F.col("watches").desc(), F.col("video_url").asc()).limit(k)
+    chosen = watch.join(F.broadcast(top.select("video_url")), "video_url", "left_semi")
+    per_title = chosen.groupBy("video_url", "title").agg(F.count(F.lit(1)).alias("n"))
+    titles = per_title.groupBy("video_url").agg(F.min(_mode_struct("n", "title")).alias("m")) \
+        .select("video_url", F.col("m.v").alias("title"))
     return top.join(titles, "video_url", "left").select("video_url", "title", "accounts", "watches")
 
 

@@ -104,9 +104,19 @@ def export_diff(raw: RawExports) -> DataFrame:
 
 
 def duplicate_elements(raw: RawExports) -> DataFrame:
-    """Within each history file, element texts occurring more than once."""
+    """Within each history file, element texts occurring more than once.
+
+    A first pass groups only (export_id, 64-bit hash of the text), so the
+    shuffle carries a few bytes per element instead of the text; the exact
+    texts are then grouped for the candidate elements alone, which keeps
+    the answer exact under hash collisions.
+    """
     def repeats(df: DataFrame, name: str) -> DataFrame:
-        return (df.groupBy("export_id", "account_id", "record")
+        hashed = df.withColumn("_h", F.xxhash64("record"))
+        candidates = (hashed.groupBy("export_id", "_h").agg(F.count(F.lit(1)).alias("_n"))
+                      .where(F.col("_n") >= 2).select("export_id", "_h"))
+        return (hashed.join(candidates, ["export_id", "_h"], "left_semi")
+                .groupBy("export_id", "account_id", "record")
                 .agg(F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("occurrences"))
                 .where(F.col("occurrences") >= 2)
                 .select(F.lit(name).alias("table_name"), "export_id", "account_id", "first_pos",

@@ -14,7 +14,7 @@ from viewtrail.plans import analytics, exports, reports, sketches
 from viewtrail.plans.ingest import video_length_lookup
 from viewtrail.plans.store import default_root, ingest_and_store, stored_tables
 from viewtrail.sources.raw import newest_export_per_account, read_raw_exports
-from viewtrail.sources.tables import read_table, watches_between, write_table
+from viewtrail.sources.tables import read_table, table_columns, watches_between, write_table
 
 
 def tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
@@ -30,19 +30,19 @@ def ingest_exports(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def load_watch_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return tables(spark, raw_dir)["watch_history"]
+    return table_columns(tables(spark, raw_dir)["watch_history"], "watch_history")
 
 
 def load_search_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return tables(spark, raw_dir)["search_history"]
+    return table_columns(tables(spark, raw_dir)["search_history"], "search_history")
 
 
 def load_comments(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return tables(spark, raw_dir)["comments"]
+    return table_columns(tables(spark, raw_dir)["comments"], "comments")
 
 
 def load_subscriptions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return tables(spark, raw_dir)["subscriptions"]
+    return table_columns(tables(spark, raw_dir)["subscriptions"], "subscriptions")
 
 
 def ingest_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -301,7 +301,7 @@ def latest_export_watch_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     df = exports.latest_export_watch_history(read_raw_exports(spark, raw_dir))
     path = f"{default_root(spark, raw_dir)}/latest_export_watch_history"
     write_table(df, path, "watch_history")
-    return read_table(spark, path, "watch_history")
+    return table_columns(read_table(spark, path, "watch_history"), "watch_history")
 
 
 def incremental_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -51,8 +51,32 @@ def write_table(df: DataFrame, path: str, name: str) -> None:
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A stored table with its columns; activity tables keep the month
+    partition column, which lets time filters skip folders (see
+    ``prune_months``)."""
     df = spark.read.parquet(path)
-    return df.select(*TABLE_COLUMNS.get(name, [c for c in df.columns if c != PARTITION_COLUMN]))
+    cols = list(TABLE_COLUMNS.get(name, [c for c in df.columns if c != PARTITION_COLUMN]))
+    if PARTITION_COLUMN in df.columns and PARTITION_COLUMN not in cols:
+        cols.append(PARTITION_COLUMN)
+    return df.select(*cols)
+
+
+def table_columns(df: DataFrame, name: str) -> DataFrame:
+    """Only the table's own columns (drops the partition column)."""
+    return df.select(*TABLE_COLUMNS[name])
+
+
+def prune_months(df: DataFrame, lo=None, hi=None) -> DataFrame:
+    """Add month-folder predicates implied by a time range [lo, hi] on the
+    event time of a stored activity table; a no-op for other frames. The
+    exact time test stays with the caller."""
+    if PARTITION_COLUMN not in df.columns:
+        return df
+    if lo is not None:
+        df = df.where(F.col(PARTITION_COLUMN) >= F.substring(lo.cast("date").cast("string"), 1, 7))
+    if hi is not None:
+        df = df.where(F.col(PARTITION_COLUMN) <= F.substring(hi.cast("date").cast("string"), 1, 7))
+    return df
 
 
 def read_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
