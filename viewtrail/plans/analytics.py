@@ -410,3 +410,55 @@ def account_habit_clusters(watch: DataFrame, search: DataFrame, subs: DataFrame,
     model = pipe.fit(feats)
     return model.transform(feats).select("account_id", "cluster", "shift", "subscribed_share",
                                          "searches_per_watch")
+
+
+# Added analyses -------------------------------------------------------------
+
+def channel_churn(watch: DataFrame) -> DataFrame:
+    """Per account and month with a channel watch: channels watched for the
+    last time that month (lost_channels) and channels watched that month.
+    Channels last seen in an account's final month count as lost there,
+    since later months are not observed."""
+    per = (watch.where(F.col("channel_url").isNotNull())
+           .groupBy("account_id", month_label("watch_ts").alias("month"), "channel_url")
+           .agg(F.lit(1).alias("_one")))
+    last = per.groupBy("account_id", "channel_url").agg(F.max("month").alias("month")) \
+        .groupBy("account_id", "month").agg(F.count(F.lit(1)).alias("lost_channels"))
+    channels = per.groupBy("account_id", "month").agg(F.count(F.lit(1)).alias("channels"))
+    return channels.join(last, ["account_id", "month"], "left").select(
+        "account_id", "month", F.coalesce("lost_channels", F.lit(0)).cast("long").alias("lost_channels"),
+        "channels")
+
+
+def habit_shift_significance(watch: DataFrame, cutoff=DEFAULT_CUTOFF, critical: float = 1.96) -> DataFrame:
+    """Per account, whether daily watching changed across the cutoff by more
+    than day-to-day noise: Welch's t-test on the zero-filled daily counts of
+    the days before the cutoff's day against the days from it on.
+
+    Columns: account_id, days_before, days_after, mean_before, mean_after,
+    t_stat, welch_df, significant (|t| > ``critical``; NULL when a side has
+    fewer than two days). Moments come from plain aggregates, so an
+    account's days are never gathered in one place.
+    """
+    daily = watch.groupBy("account_id", calendar_day("watch_ts").alias("day")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    s = series.daily_series(daily)
+    cut_day = ntz(cutoff).cast("date")
+    side = F.when(F.col("day") < cut_day, F.lit("b")).otherwise(F.lit("a"))
+    m = s.groupBy("account_id").agg(*[
+        agg for p in ("b", "a") for agg in (
+            F.count_if(side == p).alias(f"n_{p}"),
+            F.avg(F.when(side == p, F.col("n"))).alias(f"mean_{p}"),
+            F.var_samp(F.when(side == p, F.col("n"))).alias(f"var_{p}"))])
+    se2_b = F.col("var_b") / F.col("n_b")
+    se2_a = F.col("var_a") / F.col("n_a")
+    enough = (F.col("n_b") >= 2) & (F.col("n_a") >= 2)
+    se = F.sqrt(se2_b + se2_a)
+    t = F.when(enough & (se > 0), (F.col("mean_a") - F.col("mean_b")) / se)
+    dof = F.when(enough & (se > 0), (se2_b + se2_a) ** 2 / (
+        se2_b ** 2 / (F.col("n_b") - 1) + se2_a ** 2 / (F.col("n_a") - 1)))
+    return m.select(
+        "account_id", F.col("n_b").alias("days_before"), F.col("n_a").alias("days_after"),
+        F.col("mean_b").alias("mean_before"), F.col("mean_a").alias("mean_after"),
+        t.alias("t_stat"), dof.alias("welch_df"),
+        F.when(enough, F.coalesce(F.abs(t) > critical, F.lit(False))).alias("significant"))

@@ -325,3 +325,11 @@ def report_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
             .selectExpr(f"'{name}' AS report_name", "count AS rows")
         out = counted if out is None else out.unionByName(counted)
     return out
+
+
+def channel_churn(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.channel_churn(_w(spark, raw_dir))
+
+
+def habit_shift_significance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.habit_shift_significance(_w(spark, raw_dir))
