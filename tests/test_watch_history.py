@@ -102,3 +102,14 @@ def test_stride_sample_keeps_multiples_of_stride(spark):
     df = spark.range(25).select(F.lit(9).cast("long").alias("export_id"), F.lit("a").alias("account_id"),
                                 F.col("id").alias("pos"), F.lit("x").alias("record"))
     assert sorted(r["pos"] for r in stride_sample(df, 10).collect()) == [0, 2, 4, 6, 8, 10, 12, 14, 16, 18, 20, 22, 24]
+
+
+def test_a_row_delivered_twice_is_one_item(spark):
+    rec = '{"title": "Watched a", "titleUrl": "v/a", "time": "2020-05-01T10:00:00Z"}'
+    # The same raw row twice, plus one copy of a rejected element.
+    watch = [(1, "acct", 0, rec), (1, "acct", 0, rec), (1, "acct", 1, rec), (1, "acct", 2, "7"), (1, "acct", 2, "7")]
+    res = _ingest(spark, watch)
+    assert rows(res.watch_history, "video_url") == [("v/a",)]
+    assert rows(res.rejects, "pos", "reason") == [(1, "duplicate_key"), (2, "bad_record")]
+    s = res.summary.first()
+    assert (s["items"], s["kept"], s["rejected"]) == (3, 1, 2)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail import schemas
@@ -64,18 +64,23 @@ def _dedupe(items: DataFrame, exports: DataFrame, key: list[str], order: list[Co
 
     Invalid items are made singleton groups (their export_id and pos join
     the partition key), so valid and invalid items share one shuffle and no
-    NULL key piles up in one task.
+    NULL key piles up in one task. A raw row delivered twice (same export_id
+    and pos) is one item: its copies share the window and sit next to each
+    other in its order, so they are dropped there without another shuffle.
     """
     invalid = F.col("reason").isNotNull() | F.col("filtered")
     with_order = items.join(exports.select("export_id", "exported_at"), "export_id", "left")
     grouped = (with_order
                .withColumn("_g_export", F.when(invalid, F.col("export_id")))
                .withColumn("_g_pos", F.when(invalid, F.col("pos"))))
-    ranked = rank_within_key(grouped, key + ["_g_export", "_g_pos"], order)
-    return (ranked
+    partition = key + ["_g_export", "_g_pos"]
+    ranked = rank_within_key(grouped, partition, order)
+    w = Window.partitionBy(*partition).orderBy(*order)
+    copy = ((F.lag("export_id").over(w) == F.col("export_id")) & (F.lag("pos").over(w) == F.col("pos")))
+    return (ranked.withColumn("_copy", F.coalesce(copy, F.lit(False))).where(~F.col("_copy"))
             .withColumn("reason", F.when(~invalid & (F.col(KEY_RANK) > 1), F.lit("duplicate_key"))
                         .otherwise(F.col("reason")))
-            .drop("_g_export", "_g_pos", KEY_RANK, "exported_at"))
+            .drop("_g_export", "_g_pos", "_copy", KEY_RANK, "exported_at"))
 
 
 def video_length_lookup(video_lengths: DataFrame) -> DataFrame:
