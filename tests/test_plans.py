@@ -25,7 +25,7 @@ def test_reports_run_without_python(spark, data_dir):
 def test_watch_range_prunes_and_pushes_down(spark, data_dir):
     df = jobs.watches_in_range(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(event_month" in plan
+    assert "PartitionFilters: [isnotnull(event_year" in plan
     assert "PushedFilters: [IsNotNull(watch_ts), GreaterThanOrEqual(watch_ts" in plan
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from viewtrail.functions.times import add_months_keep_time, calendar_day
 from viewtrail.operators.asof import watches_at_or_after
 from viewtrail.operators.keyed import top_k_per_group
-from viewtrail.sources.tables import prune_months
+from viewtrail.sources.tables import prune_years
 
 # Moment splitting viewing into before (<=) and after (>).
 DEFAULT_CUTOFF = dt.datetime(2020, 5, 15, 0, 0, 0)
@@ -111,7 +111,7 @@ def recent_searches(search: DataFrame, as_of=DEFAULT_AS_OF, months: int = 12, by
     """
     (s,) = _scoped(by, search)
     bound = F.add_months(ntz(as_of).cast("date"), -(months + 1)).cast("timestamp_ntz")
-    recent = (prune_months(s, lo=bound).where(F.col("search_ts") >= bound)
+    recent = (prune_years(s, lo=bound).where(F.col("search_ts") >= bound)
               .where(add_months_keep_time("search_ts", months) > ntz(as_of)))
     return _unscoped(by, recent.groupBy("account_id", "search_query").agg(
         F.count("search_query").alias("search_count")))
@@ -170,12 +170,12 @@ def _top_videos(watch: DataFrame, k: int, by) -> DataFrame:
 
 def top_videos_before(watch: DataFrame, cutoff=DEFAULT_CUTOFF, k: int = 5, by=ACCOUNT) -> DataFrame:
     """The k most-viewed (title, channel) at or before ``cutoff``."""
-    return _top_videos(prune_months(watch, hi=ntz(cutoff)).where(F.col("watch_ts") <= ntz(cutoff)), k, by)
+    return _top_videos(prune_years(watch, hi=ntz(cutoff)).where(F.col("watch_ts") <= ntz(cutoff)), k, by)
 
 
 def top_videos_after(watch: DataFrame, cutoff=DEFAULT_CUTOFF, k: int = 5, by=ACCOUNT) -> DataFrame:
     """The k most-viewed (title, channel) strictly after ``cutoff``."""
-    return _top_videos(prune_months(watch, lo=ntz(cutoff)).where(F.col("watch_ts") > ntz(cutoff)), k, by)
+    return _top_videos(prune_years(watch, lo=ntz(cutoff)).where(F.col("watch_ts") > ntz(cutoff)), k, by)
 
 
 def all_reports(tables: dict[str, DataFrame], cutoff=DEFAULT_CUTOFF,

@@ -1,9 +1,11 @@
 """Stored tables: the loaded watch, search, comment and subscription tables
 and the rejects table, written as Parquet and read back for reports.
 
-Activity tables are partitioned by calendar month of their event time so
-that time-range queries prune whole folders; inside a file rows are sorted
-by account and time so row-group statistics skip the rest.
+Activity tables are partitioned by calendar year of their event time, so
+time-range queries skip whole folders, and each file is sorted by event
+time, so the row-group statistics of the time column skip most of a year
+too. Year folders keep the number of files per writing task small (a
+handful instead of one per month).
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ TIME_COLUMNS = {
     "search_history": "search_ts",
     "comments": "comment_ts",
 }
-PARTITION_COLUMN = "event_month"
+PARTITION_COLUMN = "event_year"
 
 TABLE_COLUMNS = {
     "watch_history": schemas.WATCH_HISTORY_COLUMNS,
@@ -30,8 +32,10 @@ TABLE_COLUMNS = {
 }
 
 
-def month_of(ts_col: str):
-    return F.substring(F.col(ts_col).cast("date").cast("string"), 1, 7)
+def year_of(ts):
+    """Calendar year of an NTZ timestamp (no zone shift)."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.year(col.cast("date"))
 
 
 def write_table(df: DataFrame, path: str, name: str) -> None:
@@ -41,8 +45,8 @@ def write_table(df: DataFrame, path: str, name: str) -> None:
     ts = TIME_COLUMNS.get(name)
     writer_df = out
     if ts:
-        writer_df = (out.withColumn(PARTITION_COLUMN, month_of(ts))
-                     .sortWithinPartitions(PARTITION_COLUMN, "account_id", ts))
+        writer_df = (out.withColumn(PARTITION_COLUMN, year_of(ts))
+                     .sortWithinPartitions(PARTITION_COLUMN, ts))
         (writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(PARTITION_COLUMN).parquet(path))
     else:
@@ -51,9 +55,9 @@ def write_table(df: DataFrame, path: str, name: str) -> None:
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A stored table with its columns; activity tables keep the month
+    """A stored table with its columns; activity tables keep the year
     partition column, which lets time filters skip folders (see
-    ``prune_months``)."""
+    ``prune_years``)."""
     df = spark.read.parquet(path)
     cols = list(TABLE_COLUMNS.get(name, [c for c in df.columns if c != PARTITION_COLUMN]))
     if PARTITION_COLUMN in df.columns and PARTITION_COLUMN not in cols:
@@ -66,16 +70,16 @@ def table_columns(df: DataFrame, name: str) -> DataFrame:
     return df.select(*TABLE_COLUMNS[name])
 
 
-def prune_months(df: DataFrame, lo=None, hi=None) -> DataFrame:
-    """Add month-folder predicates implied by a time range [lo, hi] on the
+def prune_years(df: DataFrame, lo=None, hi=None) -> DataFrame:
+    """Add year-folder predicates implied by a time range [lo, hi] on the
     event time of a stored activity table; a no-op for other frames. The
     exact time test stays with the caller."""
     if PARTITION_COLUMN not in df.columns:
         return df
     if lo is not None:
-        df = df.where(F.col(PARTITION_COLUMN) >= F.substring(lo.cast("date").cast("string"), 1, 7))
+        df = df.where(F.col(PARTITION_COLUMN) >= year_of(lo))
     if hi is not None:
-        df = df.where(F.col(PARTITION_COLUMN) <= F.substring(hi.cast("date").cast("string"), 1, 7))
+        df = df.where(F.col(PARTITION_COLUMN) <= year_of(hi))
     return df
 
 
@@ -86,17 +90,16 @@ def read_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def watches_between(spark: SparkSession, root: str, start, end) -> DataFrame:
-    """Stored watches with ``start <= watch_ts < end``, pruned by month folder.
+    """Stored watches with ``start <= watch_ts < end``, pruned by year folder.
 
-    The exact test is on ``watch_ts``; the looser test on the month folder is
-    what lets Spark skip whole partitions without reading them.
+    The exact test is on ``watch_ts`` (pushed to the Parquet reader, where
+    row-group statistics skip data); the looser test on the year folder lets
+    Spark skip whole partitions without listing their files.
     """
     path = f"{root.rstrip('/')}/watch_history"
     df = spark.read.parquet(path)
     start_col = F.lit(start).cast("timestamp_ntz")
     end_col = F.lit(end).cast("timestamp_ntz")
-    month_lo = F.substring(start_col.cast("date").cast("string"), 1, 7)
-    month_hi = F.substring(end_col.cast("date").cast("string"), 1, 7)
-    return (df.where((F.col(PARTITION_COLUMN) >= month_lo) & (F.col(PARTITION_COLUMN) <= month_hi))
+    return (prune_years(df, lo=start_col, hi=end_col)
             .where((F.col("watch_ts") >= start_col) & (F.col("watch_ts") < end_col))
             .select(*schemas.WATCH_HISTORY_COLUMNS))
