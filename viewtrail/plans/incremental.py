@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from viewtrail.operators import comments as comment_ops
 from viewtrail.operators import subscriptions as subscription_ops
-from viewtrail.plans.ingest import ingest
+from viewtrail.plans.ingest import ingest, run_concurrently
 from viewtrail.sources.raw import RawExports
 
 ACCOUNT_BUCKET = "account_bucket"
@@ -92,20 +92,24 @@ class IncrementalIngest:
                  .select("export_id"))
         result = ingest(self.raw.only_exports(scope))
         try:
+            result.materialize()
             outputs = {"watch_history": result.watch_history, "search_history": result.search_history,
                        "comments": result.comments, "subscriptions": result.subscriptions,
                        "rejects": result.rejects}
-            for name, df in outputs.items():
-                (df.withColumn(ACCOUNT_BUCKET, account_bucket(self.buckets))
-                 .repartition(ACCOUNT_BUCKET).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(ACCOUNT_BUCKET).parquet(f"{self.root}/{name}"))
+            run_concurrently([(lambda name=name, df=df: self._replace_buckets(name, df))
+                              for name, df in outputs.items()])
         finally:
             result.release()
         items = export_items(self.raw.only_exports(new.select("export_id")))
         (items.withColumn("batch", F.lit(batch_number)).select(*LOG_SCHEMA.fieldNames())
          .coalesce(1).write.mode("append").parquet(self.log_path))
 
+    def _replace_buckets(self, name: str, df: DataFrame) -> None:
+        (df.withColumn(ACCOUNT_BUCKET, account_bucket(self.buckets))
+         .repartition(ACCOUNT_BUCKET).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(ACCOUNT_BUCKET).parquet(f"{self.root}/{name}"))
+
     def run(self, batches: int) -> DataFrame:
         """Process all exports in ``batches`` hash-chosen batches; returns the log."""
         for b in range(batches):

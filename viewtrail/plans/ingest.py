@@ -144,6 +144,19 @@ def watch_table(outcomes: Outcomes, lengths: DataFrame) -> DataFrame:
             .select(*schemas.WATCH_HISTORY_COLUMNS))
 
 
+def run_concurrently(actions, max_workers: int = 6) -> list:
+    """Run independent Spark actions as concurrent jobs (one thread each);
+    small jobs then share the cluster instead of running one after another.
+    Raises the first failure."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not actions:
+        return []
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
+
+
 @dataclass
 class IngestResult:
     watch_history: DataFrame
@@ -159,6 +172,11 @@ class IngestResult:
                 "comments": self.comments, "subscriptions": self.subscriptions,
                 "rejects": self.rejects, "ingest_summary": self.summary}
 
+    def materialize(self) -> None:
+        """Compute the persisted outcomes, one concurrent job per source,
+        so the outputs derived from them never compute a source twice."""
+        run_concurrently([df.count for df in self.persisted])
+
     def release(self) -> None:
         for df in self.persisted:
             df.unpersist()

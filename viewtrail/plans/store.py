@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail import schemas
-from viewtrail.plans.ingest import ingest
+from viewtrail.plans.ingest import ingest, run_concurrently
 from viewtrail.session import shared_dir
 from viewtrail.sources.raw import read_raw_exports, table_path
 from viewtrail.sources.tables import read_table, write_table
@@ -102,8 +102,10 @@ def ingest_and_store(spark: SparkSession, raw_dir: str, root: str | None = None,
     watch_records = stride_sample(raw.watch_records, sample_target) if sample_target else None
     result = ingest(raw, watch_records=watch_records)
     try:
-        for name, df in result.tables().items():
-            write_table(df, f"{root}/{name}", name)
+        result.materialize()
+        run_concurrently([
+            (lambda name=name, df=df: write_table(df, f"{root}/{name}", name))
+            for name, df in result.tables().items()])
     finally:
         result.release()
     (spark.createDataFrame([(True, raw_dir)], "complete boolean, raw_dir string")
