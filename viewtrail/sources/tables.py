@@ -23,6 +23,10 @@ TIME_COLUMNS = {
 }
 PARTITION_COLUMN = "event_year"
 
+TABLE_KEYS = {**schemas.TABLE_KEYS,
+              "rejects": ["table_name", "export_id", "pos"],
+              "ingest_summary": ["account_id", "table_name"]}
+
 TABLE_COLUMNS = {
     "watch_history": schemas.WATCH_HISTORY_COLUMNS,
     "search_history": schemas.SEARCH_HISTORY_COLUMNS,
@@ -45,12 +49,14 @@ def write_table(df: DataFrame, path: str, name: str) -> None:
     ts = TIME_COLUMNS.get(name)
     writer_df = out
     if ts:
+        # A total order (time, then the table key) makes a rerun write the
+        # same rows in the same order.
         writer_df = (out.withColumn(PARTITION_COLUMN, year_of(ts))
-                     .sortWithinPartitions(PARTITION_COLUMN, ts))
+                     .sortWithinPartitions(PARTITION_COLUMN, ts, *TABLE_KEYS[name]))
         (writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(PARTITION_COLUMN).parquet(path))
     else:
-        (writer_df.sortWithinPartitions("account_id").write.mode("overwrite")
+        (writer_df.sortWithinPartitions(*TABLE_KEYS.get(name, columns)).write.mode("overwrite")
          .option("partitionOverwriteMode", "static").parquet(path))
 
 
