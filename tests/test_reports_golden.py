@@ -110,3 +110,9 @@ def test_whole_table_form_matches_single_account(golden):
         got = sorted((tuple(r) for r in whole[name].collect()), key=repr)
         assert got == expected, name
         assert "account_id" not in whole[name].columns
+
+
+def test_whole_table_average_of_nothing_is_null(spark, golden):
+    empty = golden["watch_history"].limit(0)
+    assert [r.avg_per_day for r in reports.avg_watches_per_day(empty, by=()).collect()] == [None]
+    assert reports.avg_watches_per_day(empty).count() == 0

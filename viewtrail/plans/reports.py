@@ -90,8 +90,11 @@ def average_per_active_day(df: DataFrame, ts_col: str, by=ACCOUNT) -> DataFrame:
     """
     (d,) = _scoped(by, df)
     per_day = d.groupBy("account_id", calendar_day(ts_col).alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    return _unscoped(by, per_day.groupBy("account_id").agg(
-        (F.sum("n") / F.count(F.lit(1))).cast("double").alias("avg_per_day")))
+    avg = F.try_divide(F.sum("n"), F.count(F.lit(1))).cast("double").alias("avg_per_day")
+    if tuple(by) != ACCOUNT:
+        # One row for the whole input; NULL when it is empty.
+        return per_day.agg(avg)
+    return per_day.groupBy("account_id").agg(avg)
 
 
 def avg_watches_per_day(watch: DataFrame, by=ACCOUNT) -> DataFrame:

@@ -67,7 +67,11 @@ def spread(df: DataFrame, min_partitions: int) -> DataFrame:
     """Round-robin ``df`` over ``min_partitions`` when its scan yields fewer
     splits. Large inputs arrive as many files and are left as they are;
     a delivery of a few big files would otherwise be parsed by a few tasks."""
-    if df.rdd.getNumPartitions() >= min_partitions:
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= min_partitions:
         return df
     return df.repartition(min_partitions)
 
