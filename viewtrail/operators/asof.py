@@ -61,14 +61,17 @@ def next_watch(searches: DataFrame, watches: DataFrame) -> DataFrame:
         F.lit(None).cast(watch_rows.schema["watch"].dataType).alias("watch"),
         "search_url", "search_query")
     rows = watch_rows.unionByName(search_rows).withColumn("day", calendar_day("ts"))
-    # Same day: min (time, url) over rows at or after this time (RANGE: ties included).
-    same = Window.partitionBy("account_id", "day").orderBy("ts") \
-        .rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    # Same day: min (time, url) over rows at or after this time (RANGE: ties
+    # included). Ordered descending so the frame starts at the partition's
+    # beginning, which Spark evaluates incrementally (a frame running to the
+    # end is re-aggregated for every row).
+    same = Window.partitionBy("account_id", "day").orderBy(F.col("ts").desc()) \
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     with_same = rows.withColumn("same_day_next", F.min("watch").over(same))
     # Later days: the first watch of the next day that has one.
     per_day = rows.groupBy("account_id", "day").agg(F.min("watch").alias("first_watch"))
-    following = Window.partitionBy("account_id").orderBy("day") \
-        .rowsBetween(1, Window.unboundedFollowing)
+    following = Window.partitionBy("account_id").orderBy(F.col("day").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
     per_day = per_day.withColumn("later_next", F.min("first_watch").over(following)) \
         .select("account_id", "day", "later_next")
     found = (with_same.where(F.col("watch").isNull())
