@@ -46,13 +46,14 @@ def with_export_order(records: DataFrame, exports: DataFrame) -> DataFrame:
 def _decoded(records: DataFrame, schema) -> DataFrame:
     """Decode each element once and derive the shared fields once.
 
-    Fields used by several rules (the parsed time, the URL) are computed in
-    their own projection; Spark keeps a projection whose results are used
-    more than once and are not cheap, so each regex and cast runs once per
-    element.
+    The decoded struct comes out of a one-element ``explode`` (a generator):
+    a filter on the parsed fields can then not be pushed below it, where
+    Spark would substitute the decode into the filter and run it once per
+    reference. Fields used by several rules (the parsed time, the URL) get
+    their own projection, so each regex and cast runs once per element.
     """
     j = F.from_json("record", schema, {"columnNameOfCorruptRecord": schemas.CORRUPT})
-    df = records.select("export_id", "account_id", "pos", "record", j.alias("e"))
+    df = records.select("export_id", "account_id", "pos", "record", F.explode(F.array(j)).alias("e"))
     return df.select("export_id", "account_id", "pos", "e",
                      is_json_object(F.col("record"), F.col("e")).alias("_object"),
                      parse_activity_time(F.col("e.time")).alias("_ts"),

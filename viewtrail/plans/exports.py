@@ -81,22 +81,33 @@ def subscription_changes(raw: RawExports) -> DataFrame:
 
 def export_diff(raw: RawExports) -> DataFrame:
     """Per export after an account's first: watch keys added, removed, and
-    added late (watch_ts at or before the previous export's time)."""
+    added late (watch_ts at or before the previous export's time).
+
+    One scan and JSON decode of the watch elements: a small roles table
+    (two rows per compared pair of exports, joined by broadcast when small)
+    tags each valid element as belonging to the later and/or the earlier
+    export of a comparison; one aggregation per (comparison, key), combined
+    map side, then says on which side(s) each key is.
+    """
     valid = (history.parse_watch_elements(raw.watch_records).where(F.col("reason").isNull())
-             .groupBy("export_id", "video_url", "watch_ts").agg(F.lit(True).alias("_k")))
+             .select("export_id", "video_url", "watch_ts"))
     pairs = _previous_export(raw.exports)
-    cur = pairs.join(valid, "export_id").select(
-        "export_id", "video_url", "watch_ts", "previous_exported_at", F.lit(True).alias("in_cur"))
-    prev = pairs.join(valid.withColumnRenamed("export_id", "previous_export_id"), "previous_export_id") \
-        .select("export_id", "video_url", "watch_ts", F.lit(True).alias("in_prev"))
-    both = cur.drop("previous_exported_at").join(prev, ["export_id", "video_url", "watch_ts"], "full")
-    late_at = pairs.select("export_id", "previous_exported_at")
-    counts = (both.join(late_at, "export_id")
-              .groupBy("export_id")
-              .agg(F.count_if(F.col("in_prev").isNull()).alias("added"),
-                   F.count_if(F.col("in_cur").isNull()).alias("removed"),
-                   F.count_if(F.col("in_prev").isNull() &
-                              (F.col("watch_ts") <= F.col("previous_exported_at"))).alias("late")))
+    roles = (pairs.select("export_id", F.col("export_id").alias("pair"), F.lit(1).alias("cur"),
+                          F.lit(0).alias("prev"))
+             .unionByName(pairs.select(F.col("previous_export_id").alias("export_id"),
+                                       F.col("export_id").alias("pair"), F.lit(0).alias("cur"),
+                                       F.lit(1).alias("prev"))))
+    sides = (valid.join(roles, "export_id")
+             .groupBy("pair", "video_url", "watch_ts")
+             .agg(F.max("cur").alias("in_cur"), F.max("prev").alias("in_prev")))
+    late_at = pairs.select(F.col("export_id").alias("pair"), "previous_exported_at")
+    added = (F.col("in_cur") == 1) & (F.col("in_prev") == 0)
+    counts = (sides.join(late_at, "pair")
+              .groupBy("pair")
+              .agg(F.count_if(added).alias("added"),
+                   F.count_if((F.col("in_cur") == 0) & (F.col("in_prev") == 1)).alias("removed"),
+                   F.count_if(added & (F.col("watch_ts") <= F.col("previous_exported_at"))).alias("late"))
+              .withColumnRenamed("pair", "export_id"))
     zero = F.lit(0).cast("long")
     return pairs.join(counts, "export_id", "left").select(
         "account_id", "export_id", "previous_export_id",
