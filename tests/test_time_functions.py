@@ -31,11 +31,12 @@ def test_activity_time_shapes(spark):
 
 def test_embedded_time(spark):
     vals = ["at 2020-05-14 09:05:00 UTC.", "at 2020-05-15T10:00:00.789Z.", "x2020-05-1610:00:00y",
-            "at 2020-05-16   10:00:01", "no date", "2020-13-01 10:00:00", "2020-01-01 10:60:00"]
+            "at 2020-05-16   10:00:01", "no date", "2020-13-01 10:00:00", "2020-01-01 10:60:00",
+            "at 2020-05-17\u00a010:00:02"]
     df = spark.createDataFrame([(v,) for v in vals], "s string")
     got = [r[0] for r in df.select(extract_embedded_time("s")).collect()]
     assert got == [dt.datetime(2020, 5, 14, 9, 5), dt.datetime(2020, 5, 15, 10), dt.datetime(2020, 5, 16, 10),
-                   dt.datetime(2020, 5, 16, 10, 0, 1), None, None, None]
+                   dt.datetime(2020, 5, 16, 10, 0, 1), None, None, None, dt.datetime(2020, 5, 17, 10, 0, 2)]
 
 
 def test_normal_query_ignores_case_and_spacing(spark):

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 # Activity time as exported: date, 'T', time, optional fraction, final 'Z'.
 ACTIVITY_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"
 
-# A time embedded in comment text: date, optional white space or 'T', time.
-EMBEDDED_TIME_PATTERN = r"(\d{4})-(\d{2})-(\d{2})(?:\s*|T)(\d{2}):(\d{2}):(\d{2})"
+# A time embedded in comment text: date, optional (Unicode) white space or
+# 'T', time.
+EMBEDDED_TIME_PATTERN = r"([0-9]{4})-([0-9]{2})-([0-9]{2})(?:\p{IsWhite_Space}*|T)([0-9]{2}):([0-9]{2}):([0-9]{2})"
 
 
 def _col(c) -> Column:
