@@ -4,6 +4,7 @@ from helpers import raw_exports, rows
 from viewtrail.functions.html_items import list_items
 from viewtrail.plans.ingest import ingest
 
+# A made-up comment page for the test, with deliberately broken items.
 PAGE = """<ul>
 <li>You added a <a href="v/a?x=1&amp;lc=1">comment</a> on <a href="v/a">a video</a> at 2020-05-14 09:05:00 UTC.<br/> Tom &amp; <b>Jerry</b> </li>
 <li>You <a href="v/b?lc=3">replied</a> to a <a href="v/b?lc=2">comment</a> on <a href="v/b">a video</a> at 2020-05-15T10:00:00.789Z.<br>see <a href="v/z">this</a><br></li>

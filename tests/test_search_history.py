@@ -3,6 +3,7 @@ import datetime as dt
 from helpers import raw_exports, rows
 from viewtrail.plans.ingest import ingest
 
+# Made-up search elements for the test, some deliberately broken.
 SEARCH_FILE = [
     '{"title": "Searched for rock \'n\' roll & blues", "titleUrl": "s/1", "time": "2020-05-14T08:59:00Z"}',
     '{"title": "Watched Some advert", "titleUrl": "v/ad", "time": "2020-05-14T08:58:00Z"}',

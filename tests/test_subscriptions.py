@@ -3,6 +3,7 @@ import datetime as dt
 from helpers import raw_exports, rows
 from viewtrail.plans.ingest import ingest
 
+# A made-up subscriptions file for the test, with a repeated and a missing id.
 CSV = ('Channel Id,Channel Url,Channel Title\n'
        'c1,c/red,"Red, ""the"" channel"\n'
        'c2,c/na,NA\n'

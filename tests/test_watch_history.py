@@ -6,6 +6,7 @@ from helpers import raw_exports, rows
 from viewtrail.operators.history import stride_sample
 from viewtrail.plans.ingest import ingest
 
+# Made-up watch elements for the test, some deliberately broken.
 WATCH_FILE = [
     '{"title": "Watched Café tour", "titleUrl": "v/a", "time": "2020-05-14T09:00:00.123Z", '
     '"subtitles": [{"name": "Red", "url": "c/red"}, {"name": "Other", "url": "c/x"}]}',
@@ -53,6 +54,7 @@ def test_bad_times_are_rejected(spark):
 
 
 def test_titles_prefixes_and_empty_strings(spark):
+    # Made-up elements, including truncated and non-object ones.
     recs = [
         '{"title": "Watched ", "titleUrl": "v/1", "time": "2021-01-01T10:00:00Z"}',
         '{"title": "Visited a page", "titleUrl": "v/2", "time": "2021-01-01T10:00:00Z"}',
