@@ -41,3 +41,32 @@ def test_one_sided_account_has_no_test(spark):
     rows = [("a", "t", "v", "c", "c", dt.datetime(2021, 1, d, 10), None) for d in range(1, 9)]
     got = analytics.habit_shift_significance(spark.createDataFrame(rows, SCHEMA)).first()
     assert got.days_before == 0 and got.t_stat is None and got.significant is None
+
+
+def test_session_channel_mix_matches_brute_force(spark, data_dir):
+    from collections import Counter, defaultdict
+
+    from viewtrail.plans import jobs
+
+    sf = f"{data_dir}/sf0.001"
+    w = [r.asDict() for r in jobs.load_watch_history(spark, sf).collect()]
+    by_acct = defaultdict(list)
+    for r in w:
+        by_acct[r["account_id"]].append(r)
+    expected = {}
+    for acct, rows in by_acct.items():
+        rows.sort(key=lambda r: (r["watch_ts"], r["video_url"]))
+        start, chans = None, Counter()
+        prev = None
+        for r in rows:
+            if prev is None or (r["watch_ts"] - prev).total_seconds() > 1800:
+                if start is not None:
+                    expected[(acct, start)] = chans
+                start, chans = r["watch_ts"], Counter()
+            chans[r["channel_url"]] += 1
+            prev = r["watch_ts"]
+        expected[(acct, start)] = chans
+    got = {(r.account_id, r.session_start): (r.watches, r.channels, round(r.top_channel_share, 9))
+           for r in jobs.session_channel_mix(spark, sf).collect()}
+    assert got == {k: (sum(c.values()), sum(1 for u in c if u is not None), round(max(c.values()) / sum(c.values()), 9))
+                   for k, c in expected.items()}

@@ -462,3 +462,16 @@ def habit_shift_significance(watch: DataFrame, cutoff=DEFAULT_CUTOFF, critical:
         F.col("mean_b").alias("mean_before"), F.col("mean_a").alias("mean_after"),
         t.alias("t_stat"), dof.alias("welch_df"),
         F.when(enough, F.coalesce(F.abs(t) > critical, F.lit(False))).alias("significant"))
+
+
+def session_channel_mix(watch: DataFrame) -> DataFrame:
+    """Per watch session (thirty-minute gaps, as in watch_sessions): watches,
+    distinct channels (non-null channel_url) and the share of the session's
+    watches on its most-watched channel (NULL channels count as their own
+    group), showing whether a session stayed on one channel or wandered."""
+    s = sessions.assign_sessions(watch)
+    per = s.groupBy("account_id", "session_start", "channel_url").agg(F.count(F.lit(1)).alias("n"))
+    return (per.groupBy("account_id", "session_start")
+            .agg(F.sum("n").cast("long").alias("watches"),
+                 F.count("channel_url").alias("channels"),
+                 (F.max("n") / F.sum("n")).alias("top_channel_share")))

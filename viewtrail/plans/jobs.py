@@ -333,3 +333,7 @@ def channel_churn(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def habit_shift_significance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.habit_shift_significance(_w(spark, raw_dir))
+
+
+def session_channel_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.session_channel_mix(_w(spark, raw_dir))
