@@ -30,7 +30,7 @@ from viewtrail import schemas
 from viewtrail.functions.times import calendar_day
 from viewtrail.operators import history
 from viewtrail.operators.keyed import KEY_RANK, newest_export_first, rank_within_key
-from viewtrail.plans.ingest import video_length_lookup
+from viewtrail.plans.ingest import run_concurrently, video_length_lookup
 from viewtrail.sources.raw import table_path
 from viewtrail.streaming.buckets import BUCKET, BucketedTable, bucket_of
 
@@ -132,16 +132,17 @@ def make_batch_handler(tables: HistoryStreamTables, exports: DataFrame, video_le
                       .repartition(BUCKET).checkpoint(eager=True))
         finally:
             items.unpersist()
-        tables.items.replace_buckets(merged, clustered=True)
         winners = merged.where(F.col("reason").isNull())
         if lookup is not None:
             winners = winners.join(lookup, "video_url", "left")
-        tables.table.replace_buckets(winners, clustered=True)
-        tables.rejects.replace_buckets(
-            merged.where(F.col("reason").isNotNull()).withColumn("table_name", F.lit(kind.table_name)),
-            clustered=True)
-        for table, fn in tables.derived.values():
-            table.replace_buckets(fn(winners))
+        rejects = merged.where(F.col("reason").isNotNull()).withColumn("table_name", F.lit(kind.table_name))
+        # All outputs derive from the checkpointed merge, so they are
+        # written as concurrent jobs; each replaces only the touched buckets.
+        run_concurrently(
+            [lambda: tables.items.replace_buckets(merged, clustered=True),
+             lambda: tables.table.replace_buckets(winners, clustered=True),
+             lambda: tables.rejects.replace_buckets(rejects, clustered=True)] +
+            [(lambda t=table, f=fn: t.replace_buckets(f(winners))) for table, fn in tables.derived.values()])
 
     return handle
 
