@@ -49,7 +49,7 @@ def _decoded(records: DataFrame, schema) -> DataFrame:
     The decoded struct comes out of a one-element ``explode`` (a generator):
     a filter on the parsed fields can then not be pushed below it, where
     Spark would substitute the decode into the filter and run it once per
-    reference. Fields used by several rules (the parsed time, the URL) get
+    use. Fields used by several rules (the parsed time, the URL) get
     their own projection, so each regex and cast runs once per element.
     """
     j = F.from_json("record", schema, {"columnNameOfCorruptRecord": schemas.CORRUPT})
