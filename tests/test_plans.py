@@ -47,3 +47,17 @@ def test_sessions_window_is_per_account_day(spark, data_dir):
     plan = plan_text(analytics.watch_sessions(t["watch_history"]))
     assert "hashpartitioning(account_id" in plan
     assert "hashpartitioning(account_id#" in plan and "_day" in plan
+
+
+def test_read_tables_with_a_time_range(spark, data_dir):
+    from viewtrail.plans.store import default_root
+    from viewtrail.sources.tables import read_tables
+
+    sf = f"{data_dir}/sf0.001"
+    jobs.tables(spark, sf)
+    t = read_tables(spark, default_root(spark, sf), "2020-03-01 00:00:00", "2020-07-01 00:00:00")
+    w = t["watch_history"]
+    plan = plan_text(w)
+    assert "PartitionFilters: [isnotnull(event_year" in plan
+    assert w.where("watch_ts < '2020-03-01' OR watch_ts >= '2020-07-01'").count() == 0
+    assert w.count() == jobs.watches_in_range(spark, sf).count()

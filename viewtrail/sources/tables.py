@@ -89,10 +89,26 @@ def prune_years(df: DataFrame, lo=None, hi=None) -> DataFrame:
     return df
 
 
-def read_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Read every stored table below ``root`` (one folder per table)."""
-    return {name: read_table(spark, f"{root.rstrip('/')}/{name}", name)
-            for name in TABLE_COLUMNS}
+def read_tables(spark: SparkSession, root: str, start=None, end=None) -> dict[str, DataFrame]:
+    """Read every stored table below ``root`` (one folder per table).
+
+    With ``start`` and/or ``end`` (timestamps without zone, start inclusive,
+    end exclusive) the activity tables keep only events in that range; the
+    implied year-folder predicate lets Spark skip whole partitions.
+    """
+    tables = {name: read_table(spark, f"{root.rstrip('/')}/{name}", name) for name in TABLE_COLUMNS}
+    if start is None and end is None:
+        return tables
+    lo = F.lit(str(start)).cast("timestamp_ntz") if start is not None else None
+    hi = F.lit(str(end)).cast("timestamp_ntz") if end is not None else None
+    for name, ts in TIME_COLUMNS.items():
+        df = prune_years(tables[name], lo=lo, hi=hi)
+        if lo is not None:
+            df = df.where(F.col(ts) >= lo)
+        if hi is not None:
+            df = df.where(F.col(ts) < hi)
+        tables[name] = df
+    return tables
 
 
 def watches_between(spark: SparkSession, root: str, start, end) -> DataFrame:
