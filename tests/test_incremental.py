@@ -21,3 +21,14 @@ def test_batches_equal_full_ingest_and_rerun_adds_nothing(spark, data_dir, scrat
                      ("comments", full.comments), ("subscriptions", full.subscriptions),
                      ("rejects", full.rejects)):
         assert _same(inc.table(name).select(*df.columns), df), name
+
+
+def test_logged_items_equal_the_export_inventory(spark, data_dir, scratch):
+    from viewtrail.plans.exports import export_inventory
+
+    raw = read_raw_exports(spark, f"{data_dir}/sf0.001")
+    log = {r.export_id: r.items for r in IncrementalIngest(spark, raw, f"{scratch}/inc2", buckets=4)
+           .run(batches=2).collect()}
+    inv = {r.export_id: r.watch_elements + r.search_elements + r.comment_items + r.subscription_records
+           for r in export_inventory(raw).collect()}
+    assert log == inv

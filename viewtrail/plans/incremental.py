@@ -38,13 +38,18 @@ def account_bucket(buckets: int):
     return F.pmod(F.xxhash64("account_id"), F.lit(buckets)).cast("int")
 
 
-def export_items(raw: RawExports) -> DataFrame:
+def export_items(raw: RawExports, comment_items: DataFrame | None = None) -> DataFrame:
     """Per export: watch elements + search elements + comment <li> items +
-    CSV data records of its subscriptions file."""
+    CSV data records of its subscriptions file.
+
+    ``comment_items`` (export_id, one row per item) saves walking the pages
+    again when an ingest has already expanded them.
+    """
     def per(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("export_id").agg(F.count(F.lit(1)).alias(name))
 
-    li = comment_ops.explode_list_items(raw.comment_pages, raw.exports)
+    li = comment_items if comment_items is not None else \
+        comment_ops.explode_list_items(raw.comment_pages, raw.exports)
     recs = subscription_ops.record_count(raw.subscription_files).groupBy("export_id") \
         .agg(F.sum("subscription_records").alias("s"))
     out = (raw.exports.select("export_id", "account_id")
@@ -98,11 +103,14 @@ class IncrementalIngest:
                        "rejects": result.rejects}
             run_concurrently([(lambda name=name, df=df: self._replace_buckets(name, df))
                               for name, df in outputs.items()])
+            # The log is appended only after every table of the batch is
+            # written, so a stop before this line redoes the batch.
+            batch_raw = self.raw.only_exports(new.select("export_id"))
+            items = export_items(batch_raw, result.outcomes["comments"].rows.select("export_id"))
+            (items.withColumn("batch", F.lit(batch_number)).select(*LOG_SCHEMA.fieldNames())
+             .coalesce(1).write.mode("append").parquet(self.log_path))
         finally:
             result.release()
-        items = export_items(self.raw.only_exports(new.select("export_id")))
-        (items.withColumn("batch", F.lit(batch_number)).select(*LOG_SCHEMA.fieldNames())
-         .coalesce(1).write.mode("append").parquet(self.log_path))
 
     def _replace_buckets(self, name: str, df: DataFrame) -> None:
         (df.withColumn(ACCOUNT_BUCKET, account_bucket(self.buckets))

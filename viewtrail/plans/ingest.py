@@ -166,6 +166,7 @@ class IngestResult:
     rejects: DataFrame
     summary: DataFrame
     persisted: list
+    outcomes: dict
 
     def tables(self) -> dict[str, DataFrame]:
         return {"watch_history": self.watch_history, "search_history": self.search_history,
@@ -221,4 +222,5 @@ def ingest(raw: RawExports, watch_records: DataFrame | None = None,
         rejects=rejects,
         summary=summary,
         persisted=persisted,
+        outcomes=by_name,
     )
