@@ -14,7 +14,8 @@ from viewtrail.session import build_session  # noqa: E402
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[4]", app_name="viewtrail-tests", shuffle_partitions=8,
-                            extra_conf={"spark.sql.session.timeZone": "America/New_York"})
+                            extra_conf={"spark.sql.session.timeZone": "America/New_York",
+                                        "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     sc = session.sparkContext
     if not sc.getConf().get("spark.checkpoint.dir", None) and sc.getCheckpointDir() is None:

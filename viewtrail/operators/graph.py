@@ -94,6 +94,9 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_iter: int =
         jumped = _cut(jumped, i)
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "v")
                    .where(F.col("label") != F.col("old")).limit(1).count())
+        # The new labels are materialized (cached or checkpointed); the
+        # previous step's cache is no longer needed.
+        labels.unpersist()
         labels = jumped
         if changed == 0:
             break
