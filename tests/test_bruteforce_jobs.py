@@ -202,3 +202,32 @@ def test_transition_rank(spark, sf, loaded):
     got = {row.channel_url: row.rank for row in jobs.channel_transition_rank(spark, sf).collect()}
     assert set(got) == set(nodes)
     assert all(math.isclose(got[c], r[idx[c]], rel_tol=1e-6) for c in nodes)
+
+
+def test_daily_watch_forecast(spark, sf, loaded):
+    import datetime as dt
+
+    exports = spark.read.parquet(f"{sf}/exports.parquet").collect()
+    origin = {}
+    for e in exports:
+        origin[e.account_id] = max(origin.get(e.account_id, e.exported_at.date()), e.exported_at.date())
+    daily = Counter((w["account_id"], w["watch_ts"].date()) for w in loaded["watch_history"])
+    expected = {}
+    for acct in {a for a, _ in daily}:
+        o = origin[acct]
+        hist = defaultdict(int)
+        for (a, d), n in daily.items():
+            if a == acct and o - dt.timedelta(days=56) < d <= o:
+                hist[d.weekday()] += n
+        for i in range(1, 29):
+            day = o + dt.timedelta(days=i)
+            expected[(acct, day)] = hist[day.weekday()] / 8.0
+    got = {(r.account_id, r.forecast_day): r.expected_watches for r in jobs.daily_watch_forecast(spark, sf).collect()}
+    assert got == expected
+
+
+def test_habit_clusters_cover_every_account(spark, sf, loaded):
+    got = jobs.account_habit_clusters(spark, sf).collect()
+    accounts = {w["account_id"] for w in loaded["watch_history"]}
+    assert {r.account_id for r in got} == accounts
+    assert all(0 <= r.cluster < 4 for r in got)
