@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtrail.llm import byte_bpe, language_id
+from viewtrail.llm import byte_bpe, language_id, substring_dedup
 from viewtrail.llm.tables import read_table
 
 
@@ -22,3 +22,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document's ids and decoded bytes."""
     return byte_bpe.round_trip_digests(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many words lie in passages of 13 words that a
+    document with a smaller id has too, and a digest of the other words."""
+    return (substring_dedup.remove_repeats(read_table(spark, folder, "documents"))
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
