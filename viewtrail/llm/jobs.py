@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtrail.llm import byte_bpe, language_id, substring_dedup
+from viewtrail.llm import byte_bpe, language_id, near_duplicates, substring_dedup
 from viewtrail.llm.tables import read_table
 
 
@@ -29,3 +29,10 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     document with a smaller id has too, and a digest of the other words."""
     return (substring_dedup.remove_repeats(read_table(spark, folder, "documents"))
             .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, named by its smallest
+    doc_id, and whether the document is the one to keep."""
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
+    return groups.select("doc_id", "group_id", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("keep"))
