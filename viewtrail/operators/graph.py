@@ -71,33 +71,33 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
     return ranks.select("node", "rank")
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame, max_iter: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Smallest vertex of each vertex's connected component.
 
-    ``edges`` has a, b (undirected); ``vertices`` has v. Min-label
-    propagation along edges alternated with pointer jumping (each vertex
-    adopts its label's label), which shortens long chains quickly. Returns
-    v, component.
+    ``edges`` has a, b (undirected); ``vertices`` has v. Edges are rewired in
+    two alternating steps until every component is a star around its smallest
+    vertex: first each vertex ties its larger neighbours to the smallest one
+    it knows, then each vertex ties itself and its smaller neighbours to the
+    smallest of them. Both are a minimum by vertex and a join, so a vertex
+    with very many edges is reduced before the shuffle and its join can be
+    split. The number of steps grows with the logarithm of the longest
+    chain, and the loop only ends when nothing changes. Returns v, component.
     """
-    und = (edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-           .where(F.col("a") != F.col("b")).distinct())
-    und = und.checkpoint(eager=True)
-    labels = vertices.select("v").distinct().withColumn("label", F.col("v"))
-    labels = labels.checkpoint(eager=True)
-    for i in range(1, max_iter + 1):
-        nbr = (und.join(labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), "b")
-               .groupBy("a").agg(F.min("nl").alias("nl")))
-        step = (labels.join(nbr.withColumnRenamed("a", "v"), "v", "left")
-                .select("v", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (step.join(step.select(F.col("v").alias("label"), F.col("label").alias("ll")), "label", "left")
-                  .select("v", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jumped = _cut(jumped, i)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "v")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        # The new labels are materialized (cached or checkpointed); the
-        # previous step's cache is no longer needed.
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
+    links = (edges.where("a != b")
+             .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    state = None
+    while True:
+        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = (both.join(least, "u").where("v > u")
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        links = (large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .union(least.select("u", F.col("m").alias("v"))).distinct()).checkpoint(eager=True)
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
             break
-    return labels.select("v", F.col("label").alias("component"))
+        state = now
+    return (vertices.select("v").distinct()
+            .join(links.select(F.col("u").alias("v"), F.col("v").alias("component")), "v", "left")
+            .select("v", F.coalesce("component", "v").alias("component")))
