@@ -37,7 +37,7 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
 #: Remembered chunks per task; beyond this the memory starts afresh.
-REMEMBERED_CHUNKS = 600_000
+REMEMBERED_CHUNKS = 350_000
 
 
 def default_vocabulary() -> str:
@@ -188,7 +188,7 @@ class Encoder:
         for text in texts:
             group.append(text)
             size += len(text)
-            if size > 4_000_000:
+            if size > 3_000_000:
                 yield from self._encode_group(group)
                 group, size = [], 0
         yield from self._encode_group(group)

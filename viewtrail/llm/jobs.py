@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtrail.llm import byte_bpe, language_id, near_duplicates, substring_dedup
+from viewtrail.llm import (
+    byte_bpe,
+    decontamination,
+    language_id,
+    line_dedup,
+    near_duplicates,
+    substring_dedup,
+    vector_search,
+)
 from viewtrail.llm.tables import read_table
 
 
@@ -36,3 +44,20 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     doc_id, and whether the document is the one to keep."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.select("doc_id", "group_id", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("keep"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that stand elsewhere before, equal or
+    within two edits."""
+    return line_dedup.remove_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items stand in which documents."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of the highest inner product with every twentieth one."""
+    vectors = vector_search.integer_vectors(read_table(spark, folder, "embeddings"))
+    return vector_search.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
