@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.llm import (
@@ -11,10 +13,14 @@ from viewtrail.llm import (
     language_id,
     line_dedup,
     near_duplicates,
+    page_text,
+    personal_data,
     substring_dedup,
     vector_search,
+    web_archive,
 )
 from viewtrail.llm.tables import read_table
+from viewtrail.session import shared_dir
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +67,41 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors of the highest inner product with every twentieth one."""
     vectors = vector_search.integer_vectors(read_table(spark, folder, "embeddings"))
     return vector_search.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, then read each back through the capture index."""
+    pages = read_table(spark, folder, "pages")
+    target = f"{shared_dir(spark)}/web-archive-{uuid.uuid4().hex}"
+    shards = web_archive.archive_pages(pages, target)
+    return (web_archive.read_captures(pages, target, shards)
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+def written_spans(spans: Column) -> Column:
+    """``kind:start:end`` of every span, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def documents_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: how many spans the fixed patterns
+    find of each kind, a digest of them, and all spans with the model's."""
+    docs = read_table(spark, folder, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.train(docs))
+    order = F.array(*(F.lit(k) for k in personal_data.KINDS))
+    every = F.array_sort(F.transform(F.concat("base", "added"), lambda s: F.struct(
+        s["start"].alias("start"), F.array_position(order, s["kind"]).alias("n"), s["kind"].alias("kind"),
+        s["end"].alias("end"))))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(written_spans(F.col("base")), 256).alias("base_sha256"),
+                        written_spans(every).alias("spans"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, and its length in characters."""
+    return (page_text.main_text(read_table(spark, folder, "pages"))
+            .withColumn("n_chars", F.char_length("text").cast("long")))
