@@ -29,7 +29,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.llm.tables import string_column
+from viewtrail.llm.tables import slices, string_column
 
 # Split pattern of the rank files. \s of the vocabulary's own library is the
 # Unicode property White_Space, which Python's \s exceeds.
@@ -229,7 +229,7 @@ def encode_texts(df: DataFrame, vocabulary: str | None = None, text_col: str = "
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(parse_ranks(content.value))
-        for batch in batches:
+        for batch in slices(batches):
             ids = pa.array(encoder.encode(string_column(batch, text_col)), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "token_ids"])
 
@@ -245,7 +245,7 @@ def decode_ids(df: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {i: t for t, i in parse_ranks(content.value).items()}
-        for batch in batches:
+        for batch in slices(batches):
             texts = [b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
                      for ids in batch.column("token_ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],

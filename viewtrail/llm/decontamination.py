@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.llm.tables import id_and_text
+from viewtrail.llm.tables import id_and_text, slices
 
 Q = 12
 BUDGET = 0.05
@@ -132,7 +132,7 @@ def find_leaks(df: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = Benchmark(shared.value)
-            for batch in batches:
+            for batch in slices(batches):
                 found = [(i, *match) for i, text in enumerate(batch.column("text").to_pylist())
                          for match in index.search(text)]
                 yield pa.RecordBatch.from_arrays(

@@ -28,14 +28,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtrail.llm.tables import string_column
+from viewtrail.llm.tables import slices, string_column
 
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 ORDERS = (1, 2, 3, 4)
 BUCKETS = 1 << 15
 #: Remembered words per task; beyond this the memory starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 
 def words_of(text: str) -> list[str]:
@@ -138,7 +138,7 @@ class LanguageModel:
         for text in texts:
             group.append(words_of(text))
             size += len(group[-1])
-            if size > 1_000_000:
+            if size > 400_000:
                 yield from self._predict(group)
                 group, size = [], 0
         yield from self._predict(group)
@@ -169,7 +169,8 @@ def labelled_segments(df: DataFrame, per_language: int, words: int) -> DataFrame
               .where(F.col("n") <= per_language).select("doc_id").distinct())
     parts = F.split(F.col("text"), r"\s+")
     start = F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(F.size(parts) - words, F.lit(0)) + 1)
-    return (labelled.join(chosen, "doc_id", "left_semi")
+    # The chosen ids are few by their definition, so the texts need no shuffle.
+    return (labelled.join(F.broadcast(chosen), "doc_id", "left_semi")
             .select("doc_id", "lang", F.array_join(F.slice(parts, start.cast("int") + 1, words), " ").alias("text"))
             .orderBy("doc_id", "lang", "text"))
 
@@ -250,7 +251,7 @@ def identify(df: DataFrame, model: LanguageModel, text_col: str = "text") -> Dat
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             found = list(own.predict(string_column(batch, text_col)))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([f[0] for f in found], pa.string()),

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.llm.linking import group_similar, shared_buckets
-from viewtrail.llm.tables import cut, id_and_text
+from viewtrail.llm.tables import cut, id_and_text, slices
 from viewtrail.llm.windows import WordHashes, mix, starts_inside, window_hashes, word_groups
 
 BANDS, ROWS = 48, 10
@@ -102,7 +102,7 @@ def text_bands(texts: DataFrame) -> DataFrame:
     """``texts`` (item, text) as item, bands: the hash of every band."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             for first, words, lengths in word_groups(batch.column("text").to_pylist(), memory, 200_000):
                 elements, weights, counts = shingles(words, lengths)
                 full = np.flatnonzero(counts)
@@ -129,7 +129,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataF
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             keep = []
             sets: dict[str, dict[int, float]] = {}
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.llm.language_id import forward_backward, pair_expectation
-from viewtrail.llm.tables import id_and_text
+from viewtrail.llm.tables import id_and_text, slices
 
 KINDS = ("email", "ip", "card", "phone")
 # What follows the name in an e-mail address; the name is read backwards from
@@ -304,7 +304,7 @@ def find_personal_data(df: DataFrame, tagger: Tagger) -> DataFrame:
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             base = [pattern_spans(t) for t in texts]
             added = [reconcile(b, more) for b, more in zip(base, model_spans(texts, shared.value))]

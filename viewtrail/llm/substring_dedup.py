@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.llm.tables import id_and_text
+from viewtrail.llm.tables import id_and_text, slices
 from viewtrail.llm.windows import WordHashes, starts_inside, window_hashes, word_groups
 
 
@@ -62,7 +62,7 @@ def repeated_passages(df: DataFrame, length: int = 13) -> DataFrame:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             for first, words, lengths in word_groups(batch.column("text").to_pylist(), memory):
                 found, at = chosen_windows(words, lengths, short, length)
                 row = np.searchsorted(np.cumsum(lengths), at, "right")
@@ -75,7 +75,7 @@ def repeated_passages(df: DataFrame, length: int = 13) -> DataFrame:
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             alive = batch.column("alive").to_pylist()
             for first, words, lengths in word_groups(batch.column("text").to_pylist(), memory):
                 offsets = np.cumsum(lengths) - lengths
@@ -116,7 +116,7 @@ def remove_repeats(df: DataFrame, length: int = 13) -> DataFrame:
              .join(repeated_passages(docs, length), ["doc_id", "version"], "left"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             n_words, n_removed, kept = [], [], []
             for text, starts in zip(batch.column("text").to_pylist(), batch.column("starts").to_pylist()):
                 words = (text or "").encode().split()

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtrail.llm.tables import cut
+from viewtrail.llm.tables import cut, slices
 
 SCALE = 64
 #: Rows of data that are compared with a group of queries at once.
@@ -89,7 +89,7 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = 20, n_pivots: int = 64)
 
     def to_cell(query: bool):
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in slices(batches):
                 if batch.num_rows:
                     away = distances(lift(matrix(batch.column("v")), longest, query), pivots)
                     yield pa.RecordBatch.from_arrays(
@@ -115,7 +115,7 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = 20, n_pivots: int = 64)
     reach = certain_distance(radius, between, nearest, k + 1) + 1e-3  # room for rounding
 
     def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             cell, away = (batch.column(c).to_numpy() for c in ("cell", "away"))
             # A vector at distance d from its pivot is at least |pivots' distance - d| - radius from the queries.
             apart = np.abs(between[:, cell] - away) - radius[:, None]

@@ -34,7 +34,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.llm.tables import cut
+from viewtrail.llm.tables import cut, slices
 
 BLOCK_LINES = 1000
 ARCHIVE_BYTES = 1 << 30
@@ -111,7 +111,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
         store, base = fs.FileSystem.from_uri(folder)
         store.create_dir(base)
         out, name, at = None, "", 0
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for r in batch.to_pylist():
                 if out is None or at >= ARCHIVE_BYTES:
@@ -148,7 +148,7 @@ def write_index(captures: DataFrame, folder: str) -> list[tuple[str, str]]:
             directory.append(f"{lines[0].split(chr(9))[0]}\t{at}\t{len(raw)}")
             at, lines = at + len(raw), []
 
-        for batch in batches:
+        for batch in slices(batches):
             for r in batch.to_pylist():
                 out = out or store.open_output_stream(f"{base}/{name}.blocks", compression=None)
                 lines.append(f"{r['key']}\t{r['file']}\t{r['start']}\t{r['size']}")
@@ -211,7 +211,7 @@ def read_captures(wanted: DataFrame, folder: str, shards: list[tuple[str, str]])
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()),
                             ("payload_digest", pa.string()), ("record_type", pa.string()),
                             ("refers_to", pa.int64()), ("payload", pa.binary())])
-        for batch in batches:
+        for batch in slices(batches):
             rows, size = [], 0
             for key in batch.column("key").to_pylist():
                 if (raw := index.find(key)) is not None:

@@ -13,7 +13,7 @@ _ODD = np.array([xxhash.xxh3_64_intdigest(b"place", seed) | 1 for seed in range(
 class WordHashes(dict):
     """64-bit hash of each word, remembered up to a number of words."""
 
-    def __init__(self, remembered: int = 1_000_000):
+    def __init__(self, remembered: int = 400_000):
         super().__init__()
         self.remembered = remembered
 
@@ -51,7 +51,7 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 
 def word_groups(texts: list[str | None], hashes: WordHashes,
-                size: int = 1_000_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+                size: int = 500_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Word hashes of consecutive texts, joined up to about ``size`` words:
     the first text's index, the hashes, and each text's number of words."""
     first, words, lengths = 0, [], []
