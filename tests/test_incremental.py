@@ -1,3 +1,6 @@
+import datetime as dt
+
+from helpers import raw_exports
 from viewtrail.plans.incremental import IncrementalIngest
 from viewtrail.plans.ingest import ingest
 from viewtrail.sources.raw import read_raw_exports
@@ -10,7 +13,7 @@ def _same(a, b):
 def test_batches_equal_full_ingest_and_rerun_adds_nothing(spark, data_dir, scratch):
     raw = read_raw_exports(spark, f"{data_dir}/sf0.001")
     full = ingest(raw, persist=False)
-    inc = IncrementalIngest(spark, raw, f"{scratch}/inc", buckets=4)
+    inc = IncrementalIngest(spark, raw, f"{scratch}/inc")
     first_half = raw.exports.where("export_id % 2 = 0")
     inc.process(first_half, 0)
     inc.process(first_half, 1)
@@ -23,11 +26,26 @@ def test_batches_equal_full_ingest_and_rerun_adds_nothing(spark, data_dir, scrat
         assert _same(inc.table(name).select(*df.columns), df), name
 
 
+def test_newer_empty_subscriptions_clear_the_account(spark, scratch):
+    exports = [(1, "a", dt.datetime(2021, 1, 1)), (2, "b", dt.datetime(2021, 1, 1)), (3, "a", dt.datetime(2022, 1, 1))]
+    header = "Channel Id,Channel Url,Channel Title\n"
+    raw = raw_exports(spark, exports=exports, subs=[(1, "a", "s.csv", header + "c1,u,T\n"), (2, "b", "s.csv", header + "c2,u,T\n"),
+                                                    (3, "a", "s.csv", header)])
+    inc = IncrementalIngest(spark, raw, f"{scratch}/inc3")
+    inc.process(raw.exports.where("export_id < 3"), 0)
+    assert inc.table("subscriptions").count() == 2
+    # A batch that stopped before its log line leaves rows that nobody reads.
+    inc.table("subscriptions").write.parquet(f"{scratch}/inc3/subscriptions/version=stopped")
+    again = IncrementalIngest(spark, raw, f"{scratch}/inc3")
+    again.process(raw.exports, 1)
+    assert [r.account_id for r in again.table("subscriptions").collect()] == ["b"]
+
+
 def test_logged_items_equal_the_export_inventory(spark, data_dir, scratch):
     from viewtrail.plans.exports import export_inventory
 
     raw = read_raw_exports(spark, f"{data_dir}/sf0.001")
-    log = {r.export_id: r.items for r in IncrementalIngest(spark, raw, f"{scratch}/inc2", buckets=4)
+    log = {r.export_id: r.items for r in IncrementalIngest(spark, raw, f"{scratch}/inc2")
            .run(batches=2).collect()}
     inv = {r.export_id: r.watch_elements + r.search_elements + r.comment_items + r.subscription_records
            for r in export_inventory(raw).collect()}

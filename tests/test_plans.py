@@ -50,12 +50,12 @@ def test_sessions_window_is_per_account_day(spark, data_dir):
 
 
 def test_read_tables_with_a_time_range(spark, data_dir):
-    from viewtrail.plans.store import default_root
+    from viewtrail.plans.store import stored_folder
     from viewtrail.sources.tables import read_tables
 
     sf = f"{data_dir}/sf0.001"
     jobs.tables(spark, sf)
-    t = read_tables(spark, default_root(spark, sf), "2020-03-01 00:00:00", "2020-07-01 00:00:00")
+    t = read_tables(spark, stored_folder(spark, sf), "2020-03-01 00:00:00", "2020-07-01 00:00:00")
     w = t["watch_history"]
     plan = plan_text(w)
     assert "PartitionFilters: [isnotnull(event_year" in plan

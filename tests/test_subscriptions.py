@@ -34,3 +34,12 @@ def test_header_order_crlf_and_newest_file(spark):
         ("acct", "c1", "Quoted, title", "c/1"), ("acct", "c2", "Two", "c/2")]
     items = {(r["account_id"], r["table_name"]): r["items"] for r in res.summary.collect()}
     assert items == {("acct", "subscriptions"): 2}
+
+
+def test_many_columns_and_quoted_line_breaks(spark):
+    text = ('a,b,c,d,e,f,g,h,Channel Id,Channel Url,Channel Title\r\n'
+            '1,2,3,4,5,6,7,8,c1,c/one,"two\nlines, ""quoted"""\r\n\r\n')
+    raw = raw_exports(spark, subs=[(1, "acct", "s.csv", text)])
+    res = ingest(raw, persist=False)
+    assert rows(res.subscriptions, "channel_id", "channel_name", "channel_url") == [
+        ("c1", 'two\nlines, "quoted"', "c/one")]

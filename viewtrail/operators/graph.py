@@ -9,6 +9,8 @@ convergence measure) travels to the Spark driver.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +24,7 @@ def _cut(df: DataFrame, i: int) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
-             max_iter: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8) -> DataFrame:
     """Stationary PageRank of a weighted directed graph.
 
     ``edges`` has src, dst, weight. Each step a node passes ``damping`` of
@@ -51,7 +52,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
     ranks = ranks.withColumn("rank", F.lit(1.0 / n))
     dangling = ranks.where(~F.col("has_out")).count() / n
     previous = None
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         base = (1.0 - damping) / n + damping * dangling / n
         flow = (e.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                 .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))

@@ -28,14 +28,19 @@ def _first_reason(*rules: tuple[Column, str]) -> Column:
 
 
 def is_json_object(record: Column, parsed: Column) -> Column:
-    """True when the element text is a JSON object.
+    """True when the whole element text is one JSON object.
 
-    A clean parse leaves the corrupt-record field empty; only when it is set
-    is the text parsed again to tell a malformed or non-object element from
-    an object with one mistyped field.
+    The decoder stops after the first value and ignores what follows. Put
+    inside an array and inside an object, text after the value can close at
+    most one of the two, so both must hold exactly one value. Only when the
+    decoder found a fault is the text parsed again, to tell a malformed or
+    non-object element from an object with one mistyped field.
     """
-    return F.when(parsed[schemas.CORRUPT].isNull(), F.lit(True)).otherwise(
-        F.json_object_keys(record).isNotNull())
+    single = ((F.json_array_length(F.concat(F.lit("["), record, F.lit("]"))) == 1)
+              & (F.size(F.json_object_keys(F.concat(F.lit('{"x":'), record, F.lit("}")))) == 1))
+    entries = F.from_json(record, "map<string,string>", {"allowSingleQuotes": "false"})
+    well_formed = F.when(parsed[schemas.CORRUPT].isNull(), F.lit(True)).otherwise(entries.isNotNull())
+    return F.coalesce(single & parsed.isNotNull() & well_formed, F.lit(False))
 
 
 def with_export_order(records: DataFrame, exports: DataFrame) -> DataFrame:
@@ -52,7 +57,7 @@ def _decoded(records: DataFrame, schema) -> DataFrame:
     use. Fields used by several rules (the parsed time, the URL) get
     their own projection, so each regex and cast runs once per element.
     """
-    j = F.from_json("record", schema, {"columnNameOfCorruptRecord": schemas.CORRUPT})
+    j = F.from_json("record", schema, {"columnNameOfCorruptRecord": schemas.CORRUPT, "allowSingleQuotes": "false"})
     df = records.select("export_id", "account_id", "pos", "record", F.explode(F.array(j)).alias("e"))
     return df.select("export_id", "account_id", "pos", "e",
                      is_json_object(F.col("record"), F.col("e")).alias("_object"),

@@ -61,7 +61,8 @@ def weekday_mean_forecast(series: DataFrame, origin: DataFrame, weeks: int = 8,
     ``origin`` gives per account the last day the data covers (origin_day).
     The forecast for each of the ``horizon_days`` days after it is the mean
     count of the same weekday over the ``weeks`` weeks up to origin_day,
-    days without watches counting 0. Returns account_id, forecast_day,
+    days without watches counting 0. An account whose first watch is more
+    recent is averaged over the weeks since then only. Returns account_id, forecast_day,
     expected_watches.
     """
     window_days = 7 * weeks
@@ -70,9 +71,13 @@ def weekday_mean_forecast(series: DataFrame, origin: DataFrame, weeks: int = 8,
                    (F.col("day") > F.date_sub(F.col("origin_day"), window_days)))
             .groupBy("account_id", F.weekday("day").alias("wd"))
             .agg(F.sum("n").alias("total")))
+    # Weeks of history, counted back from the last day of the data.
+    known = (series.join(origin, "account_id").where(F.col("day") <= F.col("origin_day"))
+             .groupBy("account_id").agg(F.least(F.lit(float(weeks)), F.ceil(
+                 (F.datediff(F.first("origin_day"), F.min("day")) + 1) / 7).cast("double")).alias("known_weeks")))
     days = origin.select("account_id", F.explode(F.sequence(
         F.date_add("origin_day", 1), F.date_add("origin_day", horizon_days))).alias("forecast_day"))
     return (days.withColumn("wd", F.weekday("forecast_day"))
-            .join(hist, ["account_id", "wd"], "left")
+            .join(hist, ["account_id", "wd"], "left").join(known, "account_id", "left")
             .select("account_id", "forecast_day",
-                    (F.coalesce("total", F.lit(0.0)) / F.lit(float(weeks))).alias("expected_watches")))
+                    (F.coalesce("total", F.lit(0.0)) / F.coalesce("known_weeks", F.lit(1.0))).alias("expected_watches")))

@@ -1,13 +1,17 @@
 """Subscription CSV files to typed, validated subscription rows.
 
-The CSV is parsed with Spark's own CSV reader expression (``from_csv``) one
-record per line, after locating the three columns by header name, so files
-with either column order line up. Quoted fields with commas and doubled
-quotes are handled by the reader; empty cells are NULL and ``NA`` stays text.
+A file is small and arrives whole, so a worker reads it with a CSV reader:
+any number of columns in any order, quoted commas, quotes and line breaks.
+Columns are found by header name; empty cells are NULL and ``NA`` stays text.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,53 +20,41 @@ CHANNEL_ID_HEADER = "Channel Id"
 CHANNEL_URL_HEADER = "Channel Url"
 CHANNEL_TITLE_HEADER = "Channel Title"
 
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_FIELDS = 8
-_ROW_SCHEMA = ", ".join(f"c{i} STRING" for i in range(_FIELDS))
+COLUMNS = (CHANNEL_ID_HEADER, CHANNEL_TITLE_HEADER, CHANNEL_URL_HEADER)
 
 
-def _records(csv_text):
-    """Non-empty lines of a CSV text (LF or CRLF), header first."""
-    lines = F.split(csv_text, r"\r?\n")
-    return F.filter(lines, lambda x: x != "")
+def _parse(csv_text: str | None) -> list[tuple[str | None, ...]]:
+    """The named columns of every data record; empty cells are None."""
+    rows = [r for r in csv.reader(io.StringIO((csv_text or "").removeprefix("\ufeff"), newline="")) if r]
+    if not rows:
+        return []
+    places = [rows[0].index(c) if c in rows[0] else None for c in COLUMNS]
+    return [tuple((r[p] or None) if p is not None and p < len(r) else None for p in places) for r in rows[1:]]
 
 
 def csv_records(files: DataFrame) -> DataFrame:
     """One row per CSV data record: export_id, account_id, pos (0-based
     record number after the header), channel_id, channel_name, channel_url."""
-    recs = files.select("export_id", "account_id", _records(F.col("csv_text")).alias("recs"))
-    header = F.from_csv(F.get(F.col("recs"), 0), _ROW_SCHEMA, _CSV_OPTIONS)
-    header_arr = F.array(*[header[f"c{i}"] for i in range(_FIELDS)])
-
-    def index_of(name: str):
-        return F.array_position(header_arr, F.lit(name))
-
-    with_idx = recs.select(
-        "export_id", "account_id", "recs",
-        index_of(CHANNEL_ID_HEADER).alias("i_id"),
-        index_of(CHANNEL_URL_HEADER).alias("i_url"),
-        index_of(CHANNEL_TITLE_HEADER).alias("i_title"))
-    exploded = with_idx.select(
-        "export_id", "account_id", "i_id", "i_url", "i_title",
-        F.posexplode(F.slice(F.col("recs"), 2, 1 << 30)).alias("pos", "line"))
-    parsed = F.from_csv(F.col("line"), _ROW_SCHEMA, _CSV_OPTIONS)
-    values = F.array(*[parsed[f"c{i}"] for i in range(_FIELDS)])
-
-    def field(idx: str):
-        return F.when(F.col(idx) > 0, F.get(values, F.col(idx).cast("int") - 1))
-
-    return exploded.select(
-        "export_id", "account_id", F.col("pos").cast("long").alias("pos"),
-        field("i_id").alias("channel_id"),
-        field("i_title").alias("channel_name"),
-        field("i_url").alias("channel_url"))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(i, pos, *cells) for i, text in enumerate(batch.column("csv_text").to_pylist())
+                     for pos, cells in enumerate(_parse(text))]
+            rows = pa.array([f[0] for f in found], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("export_id").take(rows), batch.column("account_id").take(rows),
+                 pa.array([f[1] for f in found], pa.int64()),
+                 *(pa.array([f[c] for f in found], pa.string()) for c in (2, 3, 4))],
+                ["export_id", "account_id", "pos", "channel_id", "channel_name", "channel_url"])
+
+    return files.select("export_id", "account_id", "csv_text").mapInArrow(
+        read, "export_id long, account_id string, pos long, channel_id string, channel_name string, channel_url string")
 
 
 def record_count(files: DataFrame) -> DataFrame:
     """Per subscriptions file, its number of CSV data records."""
-    return files.select("export_id",
-                        F.greatest(F.size(_records(F.col("csv_text"))) - 1, F.lit(0))
-                        .cast("long").alias("subscription_records"))
+    counts = csv_records(files).groupBy("export_id").agg(F.count("*").alias("n"))
+    return (files.select("export_id").distinct().join(counts, "export_id", "left")
+            .select("export_id", F.coalesce("n", F.lit(0)).cast("long").alias("subscription_records")))
 
 
 def newest_subscription_file(files: DataFrame, exports: DataFrame) -> DataFrame:

@@ -6,16 +6,17 @@ account are a function of that account's exports alone. A batch therefore
 recomputes only the accounts it touches, from all of their processed
 exports, and replaces those accounts' rows.
 
-Tables are partitioned by ``account_bucket`` (hash of account_id); a batch
-rewrites the buckets of its accounts with dynamic partition overwrite,
-recomputing the other accounts of those buckets unchanged. The log of
-processed exports is appended only after the tables are written, so a run
-that stops half-way redoes its last batch on restart, which rewrites the
-same rows: nothing is lost or duplicated.
+Each batch writes its accounts' rows to a folder of its own and enters the
+log last. A table's rows for an account are those of the account's newest
+logged batch. So a batch touches no other account, an account whose rows
+vanish is empty afterwards, and a run that stops half-way leaves files that
+no log line names: nothing is lost, duplicated or overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,19 +24,17 @@ from pyspark.sql import types as T
 from viewtrail.operators import comments as comment_ops
 from viewtrail.operators import subscriptions as subscription_ops
 from viewtrail.plans.ingest import ingest, run_concurrently
+from viewtrail.session import path_exists
 from viewtrail.sources.raw import RawExports
+from viewtrail.sources.tables import TABLE_COLUMNS, table_schema
 
-ACCOUNT_BUCKET = "account_bucket"
-DEFAULT_ACCOUNT_BUCKETS = 64
 TABLES = ("watch_history", "search_history", "comments", "subscriptions", "rejects")
 LOG_SCHEMA = T.StructType([T.StructField("export_id", T.LongType()),
                            T.StructField("account_id", T.StringType()),
                            T.StructField("items", T.LongType()),
-                           T.StructField("batch", T.IntegerType())])
-
-
-def account_bucket(buckets: int):
-    return F.pmod(F.xxhash64("account_id"), F.lit(buckets)).cast("int")
+                           T.StructField("batch", T.IntegerType()),
+                           T.StructField("version", T.StringType()),
+                           T.StructField("step", T.LongType())])
 
 
 def export_items(raw: RawExports, comment_items: DataFrame | None = None) -> DataFrame:
@@ -62,62 +61,52 @@ def export_items(raw: RawExports, comment_items: DataFrame | None = None) -> Dat
 
 
 class IncrementalIngest:
-    def __init__(self, spark: SparkSession, raw: RawExports, root: str,
-                 buckets: int = DEFAULT_ACCOUNT_BUCKETS):
+    def __init__(self, spark: SparkSession, raw: RawExports, root: str):
         self.spark = spark
         self.raw = raw
         self.root = root.rstrip("/")
-        self.buckets = buckets
         self.log_path = f"{self.root}/_processed_exports"
 
     def processed(self) -> DataFrame:
-        try:
-            df = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-            df.limit(0).collect()
-            return df
-        except Exception:
+        if not path_exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}").drop(ACCOUNT_BUCKET)
+        """Every account's rows as its newest batch left them."""
+        if not path_exists(self.spark, f"{self.root}/{name}"):
+            return self.spark.createDataFrame([], table_schema(name)).select(*TABLE_COLUMNS[name])
+        newest = self.processed().groupBy("account_id").agg(F.max_by("version", "step").alias("version"))
+        return (self.spark.read.schema(f"{table_schema(name)}, version string").parquet(f"{self.root}/{name}")
+                .join(newest, ["account_id", "version"], "left_semi").select(*TABLE_COLUMNS[name]))
 
     def process(self, batch_exports: DataFrame, batch_number: int) -> None:
         """Ingest the exports listed in ``batch_exports`` (an export_id
         column); exports already processed are skipped."""
+        done = self.processed()
         new = (self.raw.exports.join(batch_exports.select("export_id"), "export_id", "left_semi")
-               .join(self.processed().select("export_id"), "export_id", "left_anti")
-               .withColumn(ACCOUNT_BUCKET, account_bucket(self.buckets)))
-        touched = sorted(r[0] for r in new.select(ACCOUNT_BUCKET).distinct().collect())
-        if not touched:
+               .join(done.select("export_id"), "export_id", "left_anti").select("export_id", "account_id"))
+        if new.isEmpty():
             return
-        done = self.processed().select("export_id")
-        scope = (self.raw.exports.withColumn(ACCOUNT_BUCKET, account_bucket(self.buckets))
-                 .where(F.col(ACCOUNT_BUCKET).isin(touched))
-                 .join(done.unionByName(new.select("export_id")), "export_id", "left_semi")
+        step = (done.agg(F.max("step")).first()[0] or 0) + 1
+        version = uuid.uuid4().hex
+        scope = (self.raw.exports.join(new.select("account_id").distinct(), "account_id", "left_semi")
+                 .join(done.select("export_id").unionByName(new.select("export_id")), "export_id", "left_semi")
                  .select("export_id"))
         result = ingest(self.raw.only_exports(scope))
         try:
             result.materialize()
-            outputs = {"watch_history": result.watch_history, "search_history": result.search_history,
-                       "comments": result.comments, "subscriptions": result.subscriptions,
-                       "rejects": result.rejects}
-            run_concurrently([(lambda name=name, df=df: self._replace_buckets(name, df))
+            outputs = {name: getattr(result, name) for name in TABLES}
+            run_concurrently([(lambda name=name, df=df: df.write.parquet(f"{self.root}/{name}/version={version}"))
                               for name, df in outputs.items()])
-            # The log is appended only after every table of the batch is
-            # written, so a stop before this line redoes the batch.
-            batch_raw = self.raw.only_exports(new.select("export_id"))
-            items = export_items(batch_raw, result.outcomes["comments"].rows.select("export_id"))
-            (items.withColumn("batch", F.lit(batch_number)).select(*LOG_SCHEMA.fieldNames())
+            items = export_items(self.raw.only_exports(new.select("export_id")),
+                                 result.outcomes["comments"].rows.select("export_id"))
+            (items.withColumn("batch", F.lit(batch_number)).withColumn("version", F.lit(version))
+             .withColumn("step", F.lit(step).cast("long")).select(*LOG_SCHEMA.fieldNames())
              .coalesce(1).write.mode("append").parquet(self.log_path))
         finally:
             result.release()
 
-    def _replace_buckets(self, name: str, df: DataFrame) -> None:
-        (df.withColumn(ACCOUNT_BUCKET, account_bucket(self.buckets))
-         .repartition(ACCOUNT_BUCKET).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(ACCOUNT_BUCKET).parquet(f"{self.root}/{name}"))
-
     def run(self, batches: int) -> DataFrame:
         """Process all exports in ``batches`` hash-chosen batches; returns the log."""
         for b in range(batches):

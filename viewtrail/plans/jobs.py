@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewtrail.plans import analytics, exports, reports, sketches
 from viewtrail.plans.ingest import video_length_lookup
-from viewtrail.plans.store import default_root, ingest_and_store, stored_tables
+from viewtrail.plans import store
+from viewtrail.plans.store import default_root, ingest_and_store, stored_folder, stored_tables
+from viewtrail.session import state_dir
 from viewtrail.sources.raw import newest_export_per_account, read_raw_exports
 from viewtrail.sources.tables import read_table, table_columns, watches_between, write_table
 
@@ -195,12 +197,32 @@ def longest_watch_streak(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.longest_watch_streak(_w(spark, raw_dir))
 
 
-def watches_in_range(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Stored watches of all accounts in the default range (start inclusive,
-    end exclusive), read from the stored table with month-folder pruning."""
-    tables(spark, raw_dir)
-    start, end = analytics.DEFAULT_RANGE
-    return watches_between(spark, default_root(spark, raw_dir), start, end)
+def watches_in_range(spark: SparkSession, raw_dir: str, start: str = analytics.DEFAULT_RANGE[0],
+                     end: str = analytics.DEFAULT_RANGE[1]) -> DataFrame:
+    """Stored watches of all accounts in a range (start inclusive, end
+    exclusive), read from the stored table with year-folder pruning."""
+    return watches_between(spark, stored_folder(spark, raw_dir), start, end)
+
+
+# Which channels each account comments on: comments paired with the watches
+# of the same video, counted once each.
+COMMENTED_CHANNELS = """
+WITH paired AS (
+  SELECT c.account_id, w.channel_url, count(DISTINCT c.comment_url) AS comments, max(c.comment_ts) AS last_comment
+  FROM comments c
+  JOIN (SELECT DISTINCT account_id, video_url, channel_url FROM watch_history WHERE channel_url IS NOT NULL) w
+    ON c.account_id = w.account_id AND c.video_url = w.video_url
+  GROUP BY c.account_id, w.channel_url)
+SELECT p.*, s.channel_url IS NOT NULL AS subscribed
+FROM paired p
+LEFT JOIN (SELECT DISTINCT account_id, channel_url FROM subscriptions) s
+  ON p.account_id = s.account_id AND p.channel_url = s.channel_url
+"""
+
+
+def sql_on_tables(spark: SparkSession, raw_dir: str, statement: str = COMMENTED_CHANNELS) -> DataFrame:
+    """Answer any SELECT over the stored tables by name."""
+    return store.sql_on_tables(spark, raw_dir, statement)
 
 
 def unknown_length_videos(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -309,7 +331,7 @@ def incremental_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
     row per processed export with its raw item count."""
     from viewtrail.plans.incremental import IncrementalIngest
 
-    root = f"{default_root(spark, raw_dir)}/incremental"
+    root = f"{state_dir(spark, raw_dir)}/incremental"
     return IncrementalIngest(spark, read_raw_exports(spark, raw_dir), root).run(batches=4)
 
 

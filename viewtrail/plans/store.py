@@ -3,14 +3,16 @@
 ``ingest_and_store`` always rebuilds (a rerun replaces every table, never
 appends). ``stored_tables`` reuses the tables of an earlier complete ingest
 of the same raw files, recognised by a fingerprint of the file listing
-(paths, sizes, modification times), and ingests otherwise. A completed
-ingest is marked by a small manifest written last, so a run that stopped
-half-way is never mistaken for a complete one.
+(paths, sizes, modification times), and ingests otherwise. Each ingest writes
+to a folder of its own and is entered in a manifest last, so a run that
+stopped half-way is never read and never harms earlier tables.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,34 +20,15 @@ from pyspark.sql import functions as F
 
 from viewtrail import schemas
 from viewtrail.plans.ingest import ingest, run_concurrently
-from viewtrail.session import shared_dir
+from viewtrail.session import path_exists, shared_dir
 from viewtrail.sources.raw import read_raw_exports, table_path
-from viewtrail.sources.tables import read_table, write_table
-
-# Resolved table handles and raw fingerprints of this process, so repeated
-# jobs in one session neither list files nor read footers again. Raw
-# deliveries are immutable, and a rebuild replaces the handles it wrote.
-_HANDLES: dict[tuple[int, str], dict[str, DataFrame]] = {}
-_FINGERPRINTS: dict[tuple[int, str], str] = {}
+from viewtrail.sources.tables import read_table, table_columns, write_table
 
 STORED = ("watch_history", "search_history", "comments", "subscriptions", "rejects",
           "ingest_summary")
 MANIFEST = "_manifest"
 
 
-def _session_key(spark: SparkSession, path: str) -> tuple[int, str]:
-    return (id(spark.sparkContext), path.rstrip("/"))
-
-
-def raw_fingerprint(spark: SparkSession, raw_dir: str) -> str:
-    """Hash of the raw tables' file listing and of this library's code;
-    changes when any raw file or the code changes."""
-    key = _session_key(spark, raw_dir)
-    if key not in _FINGERPRINTS:
-        _FINGERPRINTS[key] = _listing_hash(spark, raw_dir)
-    return _FINGERPRINTS[key]
-
-
 def code_digest() -> str:
     """Digest of this library's source, so tables built by other code are
     never reused."""
@@ -58,67 +41,79 @@ def code_digest() -> str:
     return h.hexdigest()
 
 
-def _listing_hash(spark: SparkSession, raw_dir: str) -> str:
+def raw_fingerprint(spark: SparkSession, raw_dir: str) -> str:
+    """Hash of the raw tables' file listing and of this library's code. Taken
+    anew by every job, so new files are seen; the listing is reduced to one
+    row inside Spark."""
     paths = [table_path(raw_dir, name) for name in schemas.RAW_TABLES]
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .load(paths).select("path", "length", "modificationTime")
-               .orderBy("path").collect())
-    h = hashlib.sha1(raw_dir.rstrip("/").encode())
-    h.update(code_digest().encode())
-    for row in listing:
-        h.update(f"{row.path}|{row.length}|{row.modificationTime}".encode())
-    return h.hexdigest()[:16]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
+             .agg(F.count("*"), F.sum("h")).first())
+    return hashlib.sha1(f"{raw_dir.rstrip('/')}|{code_digest()}|{files[0]}|{files[1]}".encode()).hexdigest()[:16]
 
 
 def default_root(spark: SparkSession, raw_dir: str) -> str:
     return f"{shared_dir(spark)}/viewtrail/ingest-{raw_fingerprint(spark, raw_dir)}"
 
 
-def _read_stored(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    handles = {name: read_table(spark, f"{root}/{name}", name) for name in STORED}
-    _HANDLES[_session_key(spark, root)] = handles
-    return handles
+def current_folder(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest complete set of tables below ``root``, if any."""
+    if not path_exists(spark, f"{root}/{MANIFEST}"):
+        return None
+    newest = (spark.read.schema("version string, finished long").json(f"{root}/{MANIFEST}")
+              .orderBy(F.desc("finished")).first())
+    return f"{root}/{newest.version}" if newest else None
 
 
-def _is_complete(spark: SparkSession, root: str) -> bool:
-    try:
-        manifest = spark.read.schema("complete boolean, raw_dir string").json(f"{root}/{MANIFEST}")
-        return manifest.where(F.col("complete")).limit(1).count() > 0
-    except Exception:
-        return False
+def _read_stored(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, f"{folder}/{name}", name) for name in STORED}
 
 
 def ingest_and_store(spark: SparkSession, raw_dir: str, root: str | None = None,
                      sample_target: int | None = None) -> dict[str, DataFrame]:
     """Ingest every export in ``raw_dir`` and write the tables below ``root``.
 
-    Returns the stored tables, read back from Parquet.
+    The tables go to a new folder, which becomes the current one by a line
+    added to the manifest at the end. A run that stops before leaves the
+    earlier tables in use. Returns the stored tables, read back from Parquet.
     """
     from viewtrail.operators.history import stride_sample
 
     root = (root or default_root(spark, raw_dir)).rstrip("/")
-    _HANDLES.pop(_session_key(spark, root), None)
+    folder = f"{root}/{uuid.uuid4().hex}"
     raw = read_raw_exports(spark, raw_dir)
     watch_records = stride_sample(raw.watch_records, sample_target) if sample_target else None
     result = ingest(raw, watch_records=watch_records)
     try:
         result.materialize()
         run_concurrently([
-            (lambda name=name, df=df: write_table(df, f"{root}/{name}", name))
+            (lambda name=name, df=df: write_table(df, f"{folder}/{name}", name))
             for name, df in result.tables().items()])
     finally:
         result.release()
-    (spark.createDataFrame([(True, raw_dir)], "complete boolean, raw_dir string")
-     .coalesce(1).write.mode("overwrite").json(f"{root}/{MANIFEST}"))
-    return _read_stored(spark, root)
+    (spark.createDataFrame([(folder.rsplit("/", 1)[1], time.time_ns())], "version string, finished long")
+     .coalesce(1).write.mode("append").json(f"{root}/{MANIFEST}"))
+    return _read_stored(spark, folder)
+
+
+def stored_folder(spark: SparkSession, raw_dir: str, root: str | None = None) -> str:
+    """Folder of the stored tables for ``raw_dir``, ingesting first when none
+    are complete."""
+    root = (root or default_root(spark, raw_dir)).rstrip("/")
+    if current_folder(spark, root) is None:
+        ingest_and_store(spark, raw_dir, root)
+    return current_folder(spark, root)
 
 
 def stored_tables(spark: SparkSession, raw_dir: str, root: str | None = None) -> dict[str, DataFrame]:
     """The stored tables for ``raw_dir``, ingesting first when none exist."""
-    root = (root or default_root(spark, raw_dir)).rstrip("/")
-    cached = _HANDLES.get(_session_key(spark, root))
-    if cached is not None:
-        return cached
-    if _is_complete(spark, root):
-        return _read_stored(spark, root)
-    return ingest_and_store(spark, raw_dir, root)
+    return _read_stored(spark, stored_folder(spark, raw_dir, root))
+
+
+def sql_on_tables(spark: SparkSession, raw_dir: str, statement: str) -> DataFrame:
+    """Answer a SELECT over the stored tables, named watch_history,
+    search_history, comments and subscriptions."""
+    stored = stored_tables(spark, raw_dir)
+    for name in ("watch_history", "search_history", "comments", "subscriptions"):
+        table_columns(stored[name], name).createOrReplaceTempView(name)
+    return spark.sql(statement)

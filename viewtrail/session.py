@@ -7,6 +7,8 @@ machine-local temporary folder unless the caller configured one.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins from
@@ -67,6 +69,21 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
-        return current.rstrip("/")
+        # Spark adds a folder of its own for each session; what lies above it
+        # is the folder that was named, and stays the same.
+        return current.rstrip("/").rsplit("/", 1)[0]
     raise RuntimeError(
         "no shared folder: set spark.checkpoint.dir or SparkContext.setCheckpointDir")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; any other trouble raises."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def state_dir(spark: SparkSession, raw_dir: str) -> str:
+    """Folder for the progress of jobs that resume: it depends on the raw
+    folder's path alone, so new files and new sessions find it again."""
+    name = hashlib.sha1(raw_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/viewtrail/state-{name}"

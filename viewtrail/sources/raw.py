@@ -52,38 +52,14 @@ def table_path(raw_dir: str, name: str) -> str:
     return f"{raw_dir.rstrip('/')}/{name}.parquet"
 
 
-# Raw tables whose rows carry parse work (JSON elements, HTML pages, CSV
-# files); their scans are spread over all cores when the files are too few
-# to give every core a split.
-PARSED_TABLES = ("watch_records", "search_records", "comment_pages", "subscription_files")
-
-
 def read_raw_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     schema = schemas.RAW_TABLES[name]
     return spark.read.schema(schema).parquet(table_path(raw_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """Round-robin ``df`` over ``min_partitions`` when its scan yields fewer
-    splits. Large inputs arrive as many files and are left as they are;
-    a delivery of a few big files would otherwise be parsed by a few tasks."""
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if splits >= min_partitions:
-        return df
-    return df.repartition(min_partitions)
-
-
 def read_raw_exports(spark: SparkSession, raw_dir: str) -> RawExports:
     """Read the six raw export tables found in ``raw_dir``."""
-    parallelism = spark.sparkContext.defaultParallelism
-    tables = {}
-    for name in schemas.RAW_TABLES:
-        df = read_raw_table(spark, raw_dir, name)
-        tables[name] = spread(df, parallelism) if name in PARSED_TABLES else df
-    return RawExports(**tables)
+    return RawExports(**{name: read_raw_table(spark, raw_dir, name) for name in schemas.RAW_TABLES})
 
 
 def export_order(exports: DataFrame) -> DataFrame:

@@ -33,9 +33,20 @@ TABLE_COLUMNS = {
     "comments": schemas.COMMENTS_COLUMNS,
     "subscriptions": schemas.SUBSCRIPTIONS_COLUMNS,
     "rejects": schemas.REJECTS_COLUMNS,
+    "ingest_summary": ["account_id", "table_name", "items", "kept", "rejected", "filtered"],
 }
 
 
+_TYPES = {"watch_ts": "timestamp_ntz", "search_ts": "timestamp_ntz", "comment_ts": "timestamp_ntz",
+          **dict.fromkeys(["length_s", "export_id", "pos", "items", "kept", "rejected", "filtered"], "bigint")}
+
+
+def table_schema(name: str) -> str:
+    """Declared schema of a stored table, so that one without rows reads too."""
+    columns = [*TABLE_COLUMNS[name], *([PARTITION_COLUMN] if name in TIME_COLUMNS else [])]
+    return ", ".join(f"{c} {'int' if c == PARTITION_COLUMN else _TYPES.get(c, 'string')}" for c in columns)
+
+
 def year_of(ts):
     """Calendar year of an NTZ timestamp (no zone shift)."""
     col = F.col(ts) if isinstance(ts, str) else ts
@@ -64,11 +75,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A stored table with its columns; activity tables keep the year
     partition column, which lets time filters skip folders (see
     ``prune_years``)."""
-    df = spark.read.parquet(path)
-    cols = list(TABLE_COLUMNS.get(name, [c for c in df.columns if c != PARTITION_COLUMN]))
-    if PARTITION_COLUMN in df.columns and PARTITION_COLUMN not in cols:
-        cols.append(PARTITION_COLUMN)
-    return df.select(*cols)
+    return spark.read.schema(table_schema(name)).parquet(path)
 
 
 def table_columns(df: DataFrame, name: str) -> DataFrame:
@@ -119,7 +126,7 @@ def watches_between(spark: SparkSession, root: str, start, end) -> DataFrame:
     Spark skip whole partitions without listing their files.
     """
     path = f"{root.rstrip('/')}/watch_history"
-    df = spark.read.parquet(path)
+    df = read_table(spark, path, "watch_history")
     start_col = F.lit(start).cast("timestamp_ntz")
     end_col = F.lit(end).cast("timestamp_ntz")
     return (prune_years(df, lo=start_col, hi=end_col)

@@ -139,10 +139,10 @@ def make_batch_handler(tables: HistoryStreamTables, exports: DataFrame, video_le
         # All outputs derive from the checkpointed merge, so they are
         # written as concurrent jobs; each replaces only the touched buckets.
         run_concurrently(
-            [lambda: tables.items.replace_buckets(merged, clustered=True),
-             lambda: tables.table.replace_buckets(winners, clustered=True),
-             lambda: tables.rejects.replace_buckets(rejects, clustered=True)] +
-            [(lambda t=table, f=fn: t.replace_buckets(f(winners))) for table, fn in tables.derived.values()])
+            [lambda: tables.items.replace_buckets(merged, touched, clustered=True),
+             lambda: tables.table.replace_buckets(winners, touched, clustered=True),
+             lambda: tables.rejects.replace_buckets(rejects, touched, clustered=True)] +
+            [(lambda t=table, f=fn: t.replace_buckets(f(winners), touched)) for table, fn in tables.derived.values()])
 
     return handle
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtrail.plans.store import default_root
+from viewtrail.session import state_dir
 from viewtrail.sources.raw import read_raw_exports
 from viewtrail.streaming import aggregates
 from viewtrail.streaming.history import SEARCH, WATCH, history_stream, run_history_stream
@@ -20,7 +20,7 @@ from viewtrail.streaming.history import SEARCH, WATCH, history_stream, run_histo
 def watch_stream(spark: SparkSession, raw_dir: str, root: str | None = None,
                  max_files_per_trigger: int | None = None):
     raw = read_raw_exports(spark, raw_dir)
-    root = root or f"{default_root(spark, raw_dir)}/stream_watch"
+    root = root or f"{state_dir(spark, raw_dir)}/stream_watch"
     return run_history_stream(
         spark, WATCH, history_stream(spark, raw_dir, "watch_records", max_files_per_trigger),
         raw.exports, raw.video_lengths, root,
@@ -31,7 +31,7 @@ def watch_stream(spark: SparkSession, raw_dir: str, root: str | None = None,
 def search_stream(spark: SparkSession, raw_dir: str, root: str | None = None,
                   max_files_per_trigger: int | None = None):
     raw = read_raw_exports(spark, raw_dir)
-    root = root or f"{default_root(spark, raw_dir)}/stream_search"
+    root = root or f"{state_dir(spark, raw_dir)}/stream_search"
     return run_history_stream(
         spark, SEARCH, history_stream(spark, raw_dir, "search_records", max_files_per_trigger),
         raw.exports, None, root,
