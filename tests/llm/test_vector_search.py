@@ -36,6 +36,7 @@ def test_equals_brute_force_with_odd_vectors(spark, monkeypatch):
     expected = brute_force(rows, 7, lambda q: q % 5 == 0)
     assert searched(spark, rows, 7) == expected
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(vector_search, "GROUP_QUERIES", 10)
     assert searched(spark, rows, 7) == expected
 
 

@@ -5,9 +5,10 @@ largest inner product becomes the smallest distance. Pivots cut the space
 into cells. Every query and every data vector goes to its nearest pivot, and
 each cell is summarised: its size, how far its vectors lie from the pivot,
 and the k smallest of these distances. From the summaries follows, for each
-group of queries, a distance within which k vectors are certain. A data
-vector is sent only to groups it could serve by the triangle inequality, and
-each group is solved by itself.
+group of queries, a distance within which k vectors are certain. Cells
+are joined to groups of many queries. A data vector is sent once to each group
+that it could serve by the triangle inequality, and each group is solved by
+itself.
 
 Large cells are split into blocks of rows; each block returns its best k for
 each query and the final ranking merges those. So neither many equal vectors
@@ -32,6 +33,8 @@ from viewtrail.llm.tables import cut, slices
 SCALE = 64
 #: Rows of data that are compared with a group of queries at once.
 BLOCK_ROWS = 20_000
+#: Queries to a group of cells; fewer groups mean fewer copies of the data.
+GROUP_QUERIES = 2_000
 
 
 def integer_vectors(df: DataFrame) -> DataFrame:
@@ -114,12 +117,17 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = 20, n_pivots: int = 64)
     between = distances(pivots, pivots)
     reach = certain_distance(radius, between, nearest, k + 1) + 1e-3  # room for rounding
 
+    # Neighbouring cells share a group: each pivot joins the nearest of the first ones.
+    groups = min(len(pivots), int(asked.count() // GROUP_QUERIES) + 1)
+    group_of = between[:, :groups].argmin(axis=1)
+
     def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             cell, away = (batch.column(c).to_numpy() for c in ("cell", "away"))
             # A vector at distance d from its pivot is at least |pivots' distance - d| - radius from the queries.
             apart = np.abs(between[:, cell] - away) - radius[:, None]
-            group, row = np.nonzero((apart <= reach[:, None]) & (radius >= 0)[:, None])
+            wanted = (apart <= reach[:, None]) & (radius >= 0)[:, None]
+            group, row = np.nonzero(np.stack([wanted[group_of == g].any(axis=0) for g in range(groups)]))
             rows = pa.array(row)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(group.astype(np.int32)), batch.column("vec_id").take(rows), batch.column("v").take(rows)],
@@ -130,7 +138,8 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = 20, n_pivots: int = 64)
     sent = sent.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
     # Queries too go in blocks, each of which meets every block of the data.
     query_blocks = int(asked.count() // BLOCK_ROWS) + 1
-    asked = (asked.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)))
+    group_column = F.element_at(F.array(*map(F.lit, group_of.tolist())), F.col("cell") + 1)
+    asked = (asked.withColumn("cell", group_column.cast("int")).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)))
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
     sent = sent.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
 
