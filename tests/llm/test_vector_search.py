@@ -40,6 +40,16 @@ def test_equals_brute_force_with_odd_vectors(spark, monkeypatch):
     assert searched(spark, rows, 7) == expected
 
 
+def test_groups_meet_when_partitions_stay_apart(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=4).astype(np.float32).tolist()) for i in range(100)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert searched(spark, rows, 3) == brute_force(rows, 3, lambda q: q % 5 == 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def test_few_rows(spark):
     assert searched(spark, [], 3) == []
     assert searched(spark, [(5, [1.0, 2.0])], 3) == []

@@ -135,11 +135,12 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = 20, n_pivots: int = 64)
 
     sent = placed.mapInArrow(replicate, "cell int, vec_id long, v array<long>")
     blocks = int(placed.count() // BLOCK_ROWS) + 1
-    sent = sent.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+    sent = sent.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    # Both sides need keys of one type, or equal keys go to different tasks.
     # Queries too go in blocks, each of which meets every block of the data.
     query_blocks = int(asked.count() // BLOCK_ROWS) + 1
     group_column = F.element_at(F.array(*map(F.lit, group_of.tolist())), F.col("cell") + 1)
-    asked = (asked.withColumn("cell", group_column.cast("int")).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)))
+    asked = (asked.withColumn("cell", group_column.cast("int")).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int"))
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
     sent = sent.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
 
