@@ -49,6 +49,14 @@ def segment_keys(line: Column, max_edits: int) -> Column:
     return F.array(*keys)
 
 
+def character_counts(lines: DataFrame) -> DataFrame:
+    """How many characters of each line (item, line) fall in each of 16
+    classes of character codes: item, trait."""
+    codes = lines.select("item", F.transform(F.split("line", ""), lambda c: F.ascii(c) % 16).alias("codes"))
+    return codes.select("item", F.array(*[
+        F.size(F.filter("codes", lambda c, k=k: c == k)) for k in range(16)]).alias("trait"))
+
+
 def repeated_lines(lines: DataFrame, max_edits: int) -> DataFrame:
     """Of the distinct ``lines`` (item, line), those with a near-duplicate:
     item, group."""
@@ -61,7 +69,12 @@ def repeated_lines(lines: DataFrame, max_edits: int) -> DataFrame:
                 .join(texts.select(F.col("item").alias("b"), F.col("line").alias("line_b")), "b")
                 .where(F.levenshtein("line_a", "line_b", max_edits) >= 0))
 
-    return group_similar(members, close)
+    def few_differences(a: Column, b: Column) -> Column:
+        # An edit changes at most two of the counts, each by one.
+        apart = F.aggregate(F.zip_with(a, b, lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
+        return apart <= 2 * max_edits
+
+    return group_similar(members, close, cut(character_counts(texts)), few_differences)
 
 
 def remove_repeated_lines(df: DataFrame, max_edits: int = 2, min_chars: int = 30) -> DataFrame:

@@ -11,13 +11,17 @@ near-copies. But to find the groups, one link into each is enough:
    members of other components. Pairs within one component need no look.
 
 Every pair that shares a bucket is thus compared, or already in one group.
+
+Step 3 can still meet many members of a bucket that are alike in one part and
+differ elsewhere. A cheap test on small traits of the items rules out most of
+those pairs before they are shuffled and their texts fetched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.llm.tables import cut
@@ -31,12 +35,14 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return members.join(sizes, "bucket")
 
 
-def group_similar(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def group_similar(members: DataFrame, verify: Callable[[DataFrame], DataFrame], traits: DataFrame | None = None,
+                  possible: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Groups of similar items: item, group (its smallest item).
 
     ``members`` has bucket, item and size, each pair once. ``verify`` takes
     pairs (a, b) and returns those that are similar. Items without a similar
-    one are their own group.
+    one are their own group. ``traits`` (item, trait) with ``possible`` is
+    optional: ``possible`` must hold for the traits of all similar items.
     """
     reach = members.groupBy("item").agg(F.sum("size").alias("reach"))
     leaders = (members.join(reach, "item").groupBy("bucket")
@@ -51,8 +57,13 @@ def group_similar(members: DataFrame, verify: Callable[[DataFrame], DataFrame])
     placed = led.join(found.select(F.col("v").alias("item"), F.col("component").alias("own")), "item")
     placed = cut(placed.join(found.select(F.col("v").alias("leader"), F.col("component").alias("main")), "leader")
                  .where("item != leader"))
-    outside = placed.where("own != main").select("bucket", F.col("item").alias("x"), F.col("own").alias("x_group"))
-    rest = (outside.join(placed.select("bucket", "item", "own"), "bucket").where("own != x_group")
+    if traits is not None and possible is not None:
+        others, fits = placed.join(traits, "item"), possible(F.col("trait"), F.col("x_trait"))
+    else:
+        others, fits = placed.withColumn("trait", F.lit(None)), F.lit(True)
+    outside = others.where("own != main").select(
+        "bucket", F.col("item").alias("x"), F.col("own").alias("x_group"), F.col("trait").alias("x_trait"))
+    rest = (outside.join(others.select("bucket", "item", "own", "trait"), "bucket").where("own != x_group").where(fits)
             .select(F.least("item", "x").alias("a"), F.greatest("item", "x").alias("b")).distinct())
     more = cut(verify(rest).select("a", "b"))
     if not more.isEmpty():
