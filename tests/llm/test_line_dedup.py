@@ -81,3 +81,12 @@ def test_main_path_stays_in_the_engine(spark, data_dir):
     assert out.where(F.col("n_removed") > 0).count() > 0
     plan = out._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_character_counts_bound_the_edit_distance(spark):
+    lines = ["the quick brown fox", "the quick brwn fox", "a quick brown fix", "größer als 7 𝄞", "größer als 8 𝄞"]
+    rows = line_dedup.character_counts(spark.createDataFrame(list(enumerate(lines)), "item long, line string")).collect()
+    counts = {r["item"]: r["trait"] for r in rows}
+    assert [sum(counts[i]) for i in range(5)] == [len(line) for line in lines]
+    apart = [sum(abs(x - y) for x, y in zip(counts[a], counts[b])) for a, b in [(0, 1), (3, 4)]]
+    assert apart == [1, 2]

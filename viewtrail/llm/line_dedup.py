@@ -53,8 +53,9 @@ def character_counts(lines: DataFrame) -> DataFrame:
     """How many characters of each line (item, line) fall in each of 16
     classes of character codes: item, trait."""
     codes = lines.select("item", F.transform(F.split("line", ""), lambda c: F.ascii(c) % 16).alias("codes"))
-    return codes.select("item", F.array(*[
-        F.size(F.filter("codes", lambda c, k=k: c == k)) for k in range(16)]).alias("trait"))
+    classes = F.array(*map(F.lit, range(16)))
+    return codes.select("item", F.transform(
+        classes, lambda k: F.size(F.filter("codes", lambda c: c == k))).alias("trait"))
 
 
 def repeated_lines(lines: DataFrame, max_edits: int) -> DataFrame:
