@@ -83,10 +83,14 @@ def test_main_path_stays_in_the_engine(spark, data_dir):
     assert "Python" not in plan and "Arrow" not in plan
 
 
-def test_character_counts_bound_the_edit_distance(spark):
-    lines = ["the quick brown fox", "the quick brwn fox", "a quick brown fix", "größer als 7 𝄞", "größer als 8 𝄞"]
-    rows = line_dedup.character_counts(spark.createDataFrame(list(enumerate(lines)), "item long, line string")).collect()
-    counts = {r["item"]: r["trait"] for r in rows}
-    assert [sum(counts[i]) for i in range(5)] == [len(line) for line in lines]
-    apart = [sum(abs(x - y) for x, y in zip(counts[a], counts[b])) for a, b in [(0, 1), (3, 4)]]
-    assert apart == [1, 2]
+def test_sentence_with_another_word_each(spark):
+    """Many lines share all but one word; only few of them are within two edits."""
+    rng = np.random.default_rng(8)
+    words = "every copy of this long sentence has one word that none of the others has".split()
+    lines = []
+    for i in range(60):
+        at = int(rng.integers(len(words)))
+        word = "".join(rng.choice(list("abcdefgh"), 7))
+        lines += [" ".join([*words[:at], w, *words[at + 1:]]) for w in (word, word[:3] + "x" + word[4:])[:1 + i % 2]]
+    rows = [(i, line) for i, line in enumerate(lines)]
+    assert cleaned(spark.createDataFrame(rows, "doc_id long, text string")) == brute_force(rows)

@@ -19,7 +19,7 @@ from both.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail.llm.linking import group_similar, shared_buckets
@@ -49,18 +49,39 @@ def segment_keys(line: Column, max_edits: int) -> Column:
     return F.array(*keys)
 
 
-def character_counts(lines: DataFrame) -> DataFrame:
-    """How many characters of each line (item, line) fall in each of 16
-    classes of character codes: item, trait."""
-    codes = lines.select("item", F.transform(F.split("line", ""), lambda c: F.ascii(c) % 16).alias("codes"))
-    classes = F.array(*map(F.lit, range(16)))
-    return codes.select("item", F.transform(
-        classes, lambda k: F.size(F.filter("codes", lambda c: c == k))).alias("trait"))
+def sharing_rare_pieces(lines: DataFrame, max_edits: int, width: int) -> DataFrame:
+    """Pairs (a, b) of ``lines`` (item, line, own, outside) that may be
+    near-duplicates and of which one is outside.
 
-
-def repeated_lines(lines: DataFrame, max_edits: int) -> DataFrame:
+    Lines with a common segment can be many and differ elsewhere, like copies
+    of one sentence with another word each. So a line is cut into pieces of
+    ``width`` characters, and its rarest ones decide, one more than edits are
+    allowed: one of them stands in every near-duplicate, moved by at most
+    ``max_edits`` places.
+    """
+    length = F.char_length("line")
+    about = ["item", "own", "outside", length.alias("length")]
+    # One pass over the line; a substring by place would start at its beginning each time.
+    pieces = F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{{width}}}))."), F.lit(1))
+    index = cut(lines.select(*about, F.posexplode(pieces).alias("at", "piece")))
+    uses = index.groupBy("piece", "at").agg(F.count("*").alias("uses"))
+    rarest = Window.partitionBy("item").orderBy("uses", "at")
+    chosen = (index.where(F.col("outside") & (F.col("at") % width == 0)).join(uses, ["piece", "at"])
+              .withColumn("n", F.row_number().over(rarest)).where(F.col("n") <= max_edits + 1))
+    moves = F.array(*map(F.lit, range(-max_edits, max_edits + 1)))
+    probes = (chosen.select(F.col("item").alias("x"), F.col("own").alias("x_own"), F.col("length").alias("x_length"),
+                            "piece", "at", F.explode(moves).alias("move"))
+              .withColumn("at", F.col("at") + F.col("move")).drop("move"))
+    return (index.join(probes, ["piece", "at"])
+            .where((F.col("own") != F.col("x_own")) & (F.abs(F.col("length") - F.col("x_length")) <= max_edits)
+                   & (~F.col("outside") | (F.col("item") < F.col("x"))))
+            .select(F.least("item", "x").alias("a"), F.greatest("item", "x").alias("b")).distinct())
+
+
+def repeated_lines(lines: DataFrame, max_edits: int, width: int) -> DataFrame:
     """Of the distinct ``lines`` (item, line), those with a near-duplicate:
-    item, group."""
+    item, group. ``max_edits + 1`` pieces of ``width`` characters fit into
+    every line."""
     members = cut(shared_buckets(
         lines.select("item", F.explode(F.array_distinct(segment_keys(F.col("line"), max_edits))).alias("bucket"))))
     texts = cut(lines.join(members.select("item").distinct(), "item", "left_semi"))
@@ -70,12 +91,7 @@ def repeated_lines(lines: DataFrame, max_edits: int) -> DataFrame:
                 .join(texts.select(F.col("item").alias("b"), F.col("line").alias("line_b")), "b")
                 .where(F.levenshtein("line_a", "line_b", max_edits) >= 0))
 
-    def few_differences(a: Column, b: Column) -> Column:
-        # An edit changes at most two of the counts, each by one.
-        apart = F.aggregate(F.zip_with(a, b, lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
-        return apart <= 2 * max_edits
-
-    return group_similar(members, close, cut(character_counts(texts)), few_differences)
+    return group_similar(members, close, lambda items: sharing_rare_pieces(items.join(texts, "item"), max_edits, width))
 
 
 def remove_repeated_lines(df: DataFrame, max_edits: int = 2, min_chars: int = 30) -> DataFrame:
@@ -84,11 +100,12 @@ def remove_repeated_lines(df: DataFrame, max_edits: int = 2, min_chars: int = 30
     Returns doc_id, n_lines, n_removed and text (the other lines).
     """
     docs = id_and_text(df)
+    shortest = max(min_chars, max_edits + 1)
     placed = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-              .where(F.char_length("line") >= max(min_chars, max_edits + 1)))
+              .where(F.char_length("line") >= shortest))
     lines = cut(placed.groupBy("line").agg(F.count("*").alias("uses"))
                 .select(F.xxhash64("line").alias("item"), "line", "uses"))
-    groups = cut(repeated_lines(lines.select("item", "line"), max_edits))
+    groups = cut(repeated_lines(lines.select("item", "line"), max_edits, min(4, shortest // (max_edits + 1))))
     shared = (lines.select("item", "uses").join(groups, "item", "left")
               .withColumn("group", F.coalesce("group", "item")))
     several = shared.groupBy("group").agg(F.sum("uses").alias("places")).where("places > 1")

@@ -4,17 +4,19 @@ Items that may be similar share a bucket (a band of a signature, a substring).
 Comparing every pair in a bucket would grow with the square of a group of
 near-copies. But to find the groups, one link into each is enough:
 
-1. In every bucket the most central item leads, the one that meets most
-   others over all its buckets; every member is compared with it.
-2. Connected components of the links found merge most of each bucket.
+1. The item that meets most others over all its buckets leads a bucket. Every
+   item is first compared with the strongest leader it meets. That links most
+   of a large group with one comparison each.
+2. Then it is compared with its other leaders, where the two aren't in one
+   connected component yet.
 3. Members outside their leader's component are compared with the bucket's
-   members of other components. Pairs within one component need no look.
+   members of other components.
 
 Every pair that shares a bucket is thus compared, or already in one group.
 
 Step 3 can still meet many members of a bucket that are alike in one part and
-differ elsewhere. A cheap test on small traits of the items rules out most of
-those pairs before they are shuffled and their texts fetched.
+differ elsewhere. An operator that knows a sharper way to find the similar
+ones among those items can pass it.
 """
 
 from __future__ import annotations
@@ -35,38 +37,55 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return members.join(sizes, "bucket")
 
 
-def group_similar(members: DataFrame, verify: Callable[[DataFrame], DataFrame], traits: DataFrame | None = None,
-                  possible: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+def group_similar(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
+                  candidates: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Groups of similar items: item, group (its smallest item).
 
     ``members`` has bucket, item and size, each pair once. ``verify`` takes
     pairs (a, b) and returns those that are similar. Items without a similar
-    one are their own group. ``traits`` (item, trait) with ``possible`` is
-    optional: ``possible`` must hold for the traits of all similar items.
+    one are their own group.
+
+    ``candidates`` may replace the comparison within buckets of step 3. It
+    gets the items in question (item, own: its component so far, outside:
+    whether it missed a leader's component) and returns pairs (a, b), among
+    them all similar ones of different components of which one is outside.
     """
     reach = members.groupBy("item").agg(F.sum("size").alias("reach"))
     leaders = (members.join(reach, "item").groupBy("bucket")
-               .agg(F.max(F.struct("reach", "item")).getField("item").alias("leader")))
+               .agg(F.max(F.struct("reach", "item")).alias("leader")))
     led = cut(members.select("bucket", "item").join(leaders, "bucket"))
-    pairs = led.where("item != leader").select(
-        F.least("item", "leader").alias("a"), F.greatest("item", "leader").alias("b")).distinct()
-    links = cut(verify(pairs).select("a", "b"))
     items = led.select(F.col("item").alias("v")).distinct()
-    found = cut(connected_components(links, items))
 
-    placed = led.join(found.select(F.col("v").alias("item"), F.col("component").alias("own")), "item")
-    placed = cut(placed.join(found.select(F.col("v").alias("leader"), F.col("component").alias("main")), "leader")
-                 .where("item != leader"))
-    if traits is not None and possible is not None:
-        others, fits = placed.join(traits, "item"), possible(F.col("trait"), F.col("x_trait"))
+    def ordered(pairs: DataFrame, x: str, y: str) -> DataFrame:
+        return pairs.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
+
+    def merge(found: DataFrame | None, pairs: DataFrame) -> DataFrame:
+        links = cut(verify(pairs).select("a", "b"))
+        if found is not None:
+            if links.isEmpty():
+                return found
+            links = links.union(found.where("v != component").select("v", "component"))
+        return cut(connected_components(links, items))
+
+    strongest = led.groupBy("item").agg(F.max("leader").getField("item").alias("leader")).where("item != leader")
+    found = merge(None, ordered(strongest, "item", "leader"))
+
+    def placed() -> DataFrame:
+        """Every item in every bucket, with its own and its leader's component."""
+        return (led.select("bucket", "item", F.col("leader.item").alias("leader")).where("item != leader")
+                .join(found.select(F.col("v").alias("item"), F.col("component").alias("own")), "item")
+                .join(found.select(F.col("v").alias("leader"), F.col("component").alias("main")), "leader"))
+
+    found = merge(found, ordered(placed().where("own != main"), "item", "leader")
+                  .join(ordered(strongest, "item", "leader"), ["a", "b"], "left_anti"))
+
+    others = cut(placed().select("bucket", "item", "own", (F.col("own") != F.col("main")).alias("outside")))
+    open_buckets = others.where("outside").select("bucket").distinct()
+    others = others.join(open_buckets, "bucket", "left_semi")
+    if candidates is not None:
+        rest = candidates(others.groupBy("item", "own").agg(F.max("outside").alias("outside")))
     else:
-        others, fits = placed.withColumn("trait", F.lit(None)), F.lit(True)
-    outside = others.where("own != main").select(
-        "bucket", F.col("item").alias("x"), F.col("own").alias("x_group"), F.col("trait").alias("x_trait"))
-    rest = (outside.join(others.select("bucket", "item", "own", "trait"), "bucket").where("own != x_group").where(fits)
-            .select(F.least("item", "x").alias("a"), F.greatest("item", "x").alias("b")).distinct())
-    more = cut(verify(rest).select("a", "b"))
-    if not more.isEmpty():
-        stars = found.where("v != component").select(F.col("v").alias("a"), F.col("component").alias("b"))
-        found = connected_components(stars.union(more), items)
+        x = others.where("outside").select("bucket", F.col("item").alias("x"), F.col("own").alias("x_own"))
+        rest = ordered(x.join(others, "bucket").where("own != x_own"), "item", "x")
+    found = merge(found, rest)
     return found.select(F.col("v").alias("item"), F.col("component").alias("group"))
