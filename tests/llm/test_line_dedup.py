@@ -18,7 +18,7 @@ def distance(a, b):
 def brute_force(rows, max_edits=2, min_chars=30):
     """Compare every two lines; keep the first place of each group."""
     places = sorted((doc, at, line) for doc, text in rows if text is not None
-                    for at, line in enumerate(text.split("\n")) if len(line) >= min_chars)
+                    for at, line in enumerate(text.split("\n")) if line.strip())
     lines = list(dict.fromkeys(line for *_, line in places))
     parent = {x: x for x in lines}
 
@@ -29,7 +29,7 @@ def brute_force(rows, max_edits=2, min_chars=30):
 
     for i, a in enumerate(lines):
         for b in lines[:i]:
-            if abs(len(a) - len(b)) <= max_edits and root(a) != root(b) and distance(a, b) <= max_edits:
+            if min(len(a), len(b)) >= min_chars and abs(len(a) - len(b)) <= max_edits and root(a) != root(b) and distance(a, b) <= max_edits:
                 parent[root(a)] = root(b)
     seen, gone = set(), set()
     for doc, at, line in places:
@@ -94,3 +94,10 @@ def test_sentence_with_another_word_each(spark):
         lines += [" ".join([*words[:at], w, *words[at + 1:]]) for w in (word, word[:3] + "x" + word[4:])[:1 + i % 2]]
     rows = [(i, line) for i, line in enumerate(lines)]
     assert cleaned(spark.createDataFrame(rows, "doc_id long, text string")) == brute_force(rows)
+
+
+def test_short_lines_go_only_if_equal(spark):
+    rows = [(1, "All rights reserved.\n\nfirst"), (2, "All rights reserved.\n\nsecond\n \t\n \t"), (3, "All rights reserved!"),
+            (4, "first")]
+    assert cleaned(spark.createDataFrame(rows, "doc_id long, text string")) == [
+        (1, 3, 0, rows[0][1]), (2, 5, 1, "\nsecond\n \t\n \t"), (3, 1, 0, rows[2][1]), (4, 1, 1, "")]

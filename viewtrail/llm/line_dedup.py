@@ -11,8 +11,9 @@ All work is DataFrame expressions on distinct lines. Of each group of
 near-duplicate lines, the first occurrence (smallest document, then position)
 stays.
 
-Defined cases: lines under ``min_chars`` characters are left alone, since
-short lines repeat by chance; a null text stays null; very long lines are
+Defined cases: lines under ``min_chars`` characters are removed only if an
+equal line stands before, since a few edits make another short line of them;
+blank lines are layout and stay; a null text stays null; very long lines are
 compared whole; if two rows share a doc_id, the same positions are removed
 from both.
 """
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from viewtrail.llm.linking import group_similar, shared_buckets
 from viewtrail.llm.tables import cut, id_and_text
 
+NOT_BLANK = r"[^\s\p{Z}]"
+
 
 def segment_keys(line: Column, max_edits: int) -> Column:
     """Hashes of the substrings by which a line finds its near-duplicates.
@@ -102,10 +105,11 @@ def remove_repeated_lines(df: DataFrame, max_edits: int = 2, min_chars: int = 30
     docs = id_and_text(df)
     shortest = max(min_chars, max_edits + 1)
     placed = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-              .where(F.char_length("line") >= shortest))
+              .where(F.col("line").rlike(NOT_BLANK)))
     lines = cut(placed.groupBy("line").agg(F.count("*").alias("uses"))
                 .select(F.xxhash64("line").alias("item"), "line", "uses"))
-    groups = cut(repeated_lines(lines.select("item", "line"), max_edits, min(4, shortest // (max_edits + 1))))
+    long = lines.where(F.char_length("line") >= shortest).select("item", "line")
+    groups = cut(repeated_lines(long, max_edits, min(4, shortest // (max_edits + 1))))
     shared = (lines.select("item", "uses").join(groups, "item", "left")
               .withColumn("group", F.coalesce("group", "item")))
     several = shared.groupBy("group").agg(F.sum("uses").alias("places")).where("places > 1")

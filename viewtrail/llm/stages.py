@@ -28,7 +28,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Remove lines that stand elsewhere before. Documents of which nothing
     remains are dropped; n_chars follows the text."""
     docs = docs.select(*DOCUMENT_COLUMNS)
-    cleaned = (line_dedup.remove_repeated_lines(docs).where(F.trim("text") != "")
+    cleaned = (line_dedup.remove_repeated_lines(docs).where(F.col("text").rlike(line_dedup.NOT_BLANK))
                .select("doc_id", "text", "n_removed"))
     rest = docs.select("doc_id", "lang", "source", "n_chars").dropDuplicates(["doc_id"])
     changed = F.col("n_removed") > 0
