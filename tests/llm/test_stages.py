@@ -41,3 +41,12 @@ def test_stages_accept_an_empty_table(spark, data_dir):
     for stage in (stages.known_languages, stages.without_repeated_lines, stages.one_of_each_group,
                   stages.without_benchmark_items, stages.tokenized):
         assert stage(spark, empty, os.path.join(data_dir, "sf0.001")).count() == 0
+
+
+def test_languages_are_filled_in_and_unclear_texts_dropped(spark, data_dir):
+    docs = documents(spark).where("text != ''")
+    mixed = "quite ordinary line number autre phrase toute simple gewöhnlicher Satz über Wetter"
+    german = "Ein gewöhnlicher Satz über das Wetter von heute"
+    more = spark.createDataFrame([(8, mixed, None, None, len(mixed), 1, "x"), (9, german, "de", None, 1, 1, "x")], SCHEMA)
+    kept = stages.known_languages(spark, docs.union(more), os.path.join(data_dir, "sf0.001"))
+    assert {r.doc_id: r.lang for r in kept.collect()} == {1: "en", 2: "en", 3: "fr", 7: "fr", 9: "de"}

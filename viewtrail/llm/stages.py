@@ -14,14 +14,24 @@ from viewtrail.llm import byte_bpe, decontamination, language_id, line_dedup, ne
 from viewtrail.llm.tables import DOCUMENT_COLUMNS, read_table
 
 
+#: Least share of a text's words in its language. Of 1990 held-out documents in
+#: learned languages 2 fall below, both of at most 80 characters. With English
+#: left out of training 540 of its 1182 do; German, Spanish and French, left out
+#: in turn, resemble a learned language too much (3 of 808 below).
+LEAST_SCORE = 0.5
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without words."""
+    """Drop documents whose language can't be told: those without words, and
+    those of which no language has ``LEAST_SCORE`` of the words. A missing
+    ``lang`` becomes the predicted one."""
     docs = docs.select(*DOCUMENT_COLUMNS)
     model = language_id.train(docs)
     if not model.labels:  # nothing to learn from, so nothing to judge by
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return (language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
-            .select(*DOCUMENT_COLUMNS))
+    return (language_id.identify(docs, model)
+            .where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_SCORE))
+            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
