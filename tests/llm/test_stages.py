@@ -27,7 +27,7 @@ def test_stages_decide_and_keep_the_columns(spark, data_dir):
     assert sorted(r.doc_id for r in lines.collect()) == [1, 3, 7]
     single = stages.one_of_each_group(spark, docs, folder)
     assert single.columns == DOCUMENT_COLUMNS
-    assert sorted(r.doc_id for r in single.collect()) == [1, 3, 4, 5, 6, 7]
+    assert sorted(r.doc_id for r in single.collect()) == [1, 3, 4, 5, 6, 7, 7]
     item = spark.read.parquet(f"{folder}/benchmark.parquet").first().text
     leaking = docs.withColumn("text", F.when(F.col("doc_id") == 3, "before " + item).otherwise(F.col("text")))
     clean = stages.without_benchmark_items(spark, leaking, folder)
@@ -50,3 +50,18 @@ def test_languages_are_filled_in_and_unclear_texts_dropped(spark, data_dir):
     more = spark.createDataFrame([(8, mixed, None, None, len(mixed), 1, "x"), (9, german, "de", None, 1, 1, "x")], SCHEMA)
     kept = stages.known_languages(spark, docs.union(more), os.path.join(data_dir, "sf0.001"))
     assert {r.doc_id: r.lang for r in kept.collect()} == {1: "en", 2: "en", 3: "fr", 7: "fr", 9: "de"}
+
+
+def test_missing_and_repeated_ids(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    item = spark.read.parquet(f"{folder}/benchmark.parquet").first().text
+    other = "nothing of this sentence stands in any of the other texts here"
+    texts = [(None, LINE), (None, other), (1, LINE), (1, "a text that is all its own\n" + LINE), (2, item), (None, item)]
+    docs = spark.createDataFrame([(d, t, "en", str(i), len(t), 1, "x") for i, (d, t) in enumerate(texts)], SCHEMA)
+
+    def sources(stage):
+        return sorted(r.source for r in stage(spark, docs, folder).collect())
+
+    assert sources(stages.without_repeated_lines) == ["0", "1", "3", "5"]
+    assert sources(stages.one_of_each_group) == ["0", "1", "3", "5"]
+    assert sources(stages.without_benchmark_items) == ["0", "1", "2", "3"]

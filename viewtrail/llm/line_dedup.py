@@ -14,17 +14,20 @@ stays.
 Defined cases: lines under ``min_chars`` characters are removed only if an
 equal line stands before, since a few edits make another short line of them;
 blank lines are layout and stay; a null text stays null; very long lines are
-compared whole; if two rows share a doc_id, the same positions are removed
-from both.
+compared whole; rows of one doc_id but different texts are documents of their
+own, rows equal in both count as one and get the same result; a null doc_id
+comes before all others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail.llm.linking import group_similar, shared_buckets
-from viewtrail.llm.tables import cut, id_and_text
+from viewtrail.llm.tables import cut
 
 NOT_BLANK = r"[^\s\p{Z}]"
 
@@ -97,14 +100,16 @@ def repeated_lines(lines: DataFrame, max_edits: int, width: int) -> DataFrame:
     return group_similar(members, close, lambda items: sharing_rare_pieces(items.join(texts, "item"), max_edits, width))
 
 
-def remove_repeated_lines(df: DataFrame, max_edits: int = 2, min_chars: int = 30) -> DataFrame:
+def remove_repeated_lines(df: DataFrame, max_edits: int = 2, min_chars: int = 30,
+                          keep: Sequence[str] = ()) -> DataFrame:
     """Every document without lines that an earlier place has already.
 
-    Returns doc_id, n_lines, n_removed and text (the other lines).
+    Returns doc_id, n_lines, n_removed, text (the other lines) and the columns
+    of ``df`` named in ``keep``.
     """
-    docs = id_and_text(df)
+    docs = df.select("doc_id", "text", *keep, F.xxhash64("doc_id", "text").alias("row"))
     shortest = max(min_chars, max_edits + 1)
-    placed = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    placed = (docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
               .where(F.col("line").rlike(NOT_BLANK)))
     lines = cut(placed.groupBy("line").agg(F.count("*").alias("uses"))
                 .select(F.xxhash64("line").alias("item"), "line", "uses"))
@@ -114,13 +119,14 @@ def remove_repeated_lines(df: DataFrame, max_edits: int = 2, min_chars: int = 30
               .withColumn("group", F.coalesce("group", "item")))
     several = shared.groupBy("group").agg(F.sum("uses").alias("places")).where("places > 1")
     shared = shared.join(several, "group", "left_semi").select("item", "group")
-    found = placed.select("doc_id", "at", F.xxhash64("line").alias("item")).join(shared, "item")
-    first = found.groupBy("group").agg(F.min(F.struct("doc_id", "at")).alias("first"))
-    gone = (found.join(first, "group").where(~F.struct("doc_id", "at").eqNullSafe(F.col("first")))
-            .groupBy("doc_id").agg(F.collect_set("at").alias("gone")))
+    found = placed.select("doc_id", "row", "at", F.xxhash64("line").alias("item")).join(shared, "item")
+    first = found.groupBy("group").agg(F.min(F.struct("doc_id", "row", "at")).alias("first"))
+    gone = (found.join(first, "group").where(~F.struct("doc_id", "row", "at").eqNullSafe(F.col("first")))
+            .groupBy("row").agg(F.collect_set("at").alias("gone")))
     parts = F.split("text", "\n")
     left = F.filter(parts, lambda line, at: ~F.array_contains("gone", at))
-    return (docs.join(gone, "doc_id", "left")
+    return (docs.join(gone, "row", "left")
             .select("doc_id", F.when(F.col("text").isNull(), 0).otherwise(F.size(parts)).cast("long").alias("n_lines"),
                     F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed"),
-                    F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text")))
+                    F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
+                    *keep))

@@ -3,6 +3,10 @@
 ``docs`` has the columns of the documents table; further columns are dropped.
 Every stage but the last returns those columns for the documents it keeps.
 ``folder`` holds the other tables a stage needs.
+
+Rows are told apart by doc_id and text together: different texts that share a
+doc_id, or have none, are documents of their own. A null doc_id comes before
+all others.
 """
 
 from __future__ import annotations
@@ -38,28 +42,28 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Remove lines that stand elsewhere before. Documents of which nothing
     remains are dropped; n_chars follows the text."""
     docs = docs.select(*DOCUMENT_COLUMNS)
-    cleaned = (line_dedup.remove_repeated_lines(docs).where(F.col("text").rlike(line_dedup.NOT_BLANK))
-               .select("doc_id", "text", "n_removed"))
-    rest = docs.select("doc_id", "lang", "source", "n_chars").dropDuplicates(["doc_id"])
     changed = F.col("n_removed") > 0
-    return (cleaned.join(rest, "doc_id")
+    return (line_dedup.remove_repeated_lines(docs, keep=["lang", "source", "n_chars"])
+            .where(F.col("text").rlike(line_dedup.NOT_BLANK))
             .withColumn("n_chars", F.when(changed, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
             .select(*DOCUMENT_COLUMNS))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document of the smallest id of each near-duplicate group."""
-    docs = docs.select(*DOCUMENT_COLUMNS)
-    kept = (near_duplicates.near_duplicate_groups(docs).where("doc_id = group_id")
-            .select("doc_id").distinct())
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    docs = docs.select(*DOCUMENT_COLUMNS).withColumn("row", F.xxhash64("doc_id", "text"))
+    named = docs.select(F.struct("doc_id", "row").alias("doc_id"), "text")
+    kept = (near_duplicates.near_duplicate_groups(named).where("doc_id = group_id")
+            .select("doc_id.row").distinct())
+    return docs.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(*DOCUMENT_COLUMNS)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    docs = docs.select(*DOCUMENT_COLUMNS)
-    leaks = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    docs = docs.select(*DOCUMENT_COLUMNS).withColumn("row", F.xxhash64("doc_id", "text"))
+    leaks = (decontamination.find_leaks(docs.select(F.col("row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+             .select(F.col("doc_id").alias("row")).distinct())
+    return docs.join(leaks, "row", "left_anti").select(*DOCUMENT_COLUMNS)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
