@@ -16,6 +16,7 @@ from viewtrail.llm import (
     page_text,
     personal_data,
     substring_dedup,
+    token_counts,
     vector_search,
     web_archive,
 )
@@ -38,6 +39,12 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return byte_bpe.round_trip_digests(read_table(spark, folder, "documents"))
 
 
+def token_counts_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds a
+    context of 512 tokens."""
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), limit=512)
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many words lie in passages of 13 words that a
     document with a smaller id has too, and a digest of the other words."""
