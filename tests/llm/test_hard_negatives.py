@@ -1,10 +1,9 @@
 import math
-import os
 
 import numpy as np
 import pytest
 
-from viewtrail.llm import hard_negatives, jobs
+from viewtrail.llm import hard_negatives
 
 
 def brute_force(rows, scale, is_anchor, positives=5, negatives=10):
@@ -55,11 +54,3 @@ def test_large_components_and_few_rows(spark, monkeypatch):
     assert mined(spark, [], 256, "vec_id % 10 = 0") == []
     with pytest.raises(OverflowError):
         hard_negatives.inner_products(np.full((1, 2), 1 << 40), np.full((1, 2), 1 << 40))
-
-
-def test_corpus_equals_brute_force(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.01")
-    rows = [(r.vec_id, r.embedding, r.label if r.vec_id % 7 or r.label is None else (r.label + 1) % 10)
-            for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()]
-    got = sorted(tuple(r) for r in jobs.hard_negatives_of_labels(spark, folder).collect())
-    assert got and got == brute_force(rows, 256, lambda i: i % 100 == 0)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from viewtrail.llm import (
     byte_bpe,
     decontamination,
-    hard_negatives,
     language_id,
     line_dedup,
     near_duplicates,
@@ -77,16 +76,6 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
-def hard_negatives_of_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten hard negatives for each of the five positives of every hundredth
-    vector. Every seventh vector moves on to the next label, as a labelling
-    with errors would have it."""
-    vectors = hard_negatives.scaled_vectors(read_table(spark, folder, "embeddings"), scale=256)
-    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    vectors = vectors.withColumn("label", moved)
-    return hard_negatives.mine_hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
-
-
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, then read each back through the capture index."""
     pages = read_table(spark, folder, "pages")
