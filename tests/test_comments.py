@@ -38,7 +38,7 @@ def test_comment_items(spark):
     kept = rows(res.comments, "comment_url", "video_url", "comment_text", "comment_ts")
     assert kept == sorted([
         ("v/a?x=1&lc=1", "v/a", "Tom & Jerry", dt.datetime(2020, 5, 14, 9, 5)),
-        ("v/b?lc=3", "v/z", "see this", dt.datetime(2020, 5, 15, 10)),
+        ("v/b?lc=3", "v/b", "see this", dt.datetime(2020, 5, 15, 10)),
         ("v/g?lc=8", "v/g", "x" * 255, dt.datetime(2020, 5, 18, 10)),
         ("v/h?lc=9", "v/h", None, dt.datetime(2020, 5, 19, 10)),
     ], key=repr)
@@ -47,6 +47,14 @@ def test_comment_items(spark):
         (8, "duplicate_key")]
 
 
+def test_links_after_the_first_line_name_no_video(spark):
+    html = ('<ul><li><a href="v/a?lc=1">comment</a> at 2020-01-01 10:00:00<br>see <a href="v/x">this</a></li>'
+            '<li><a href="v/b?lc=2">comment</a> on <a href="v/b">a video</a> at 2020-01-01 10:00:00<br><a href="v/y">y</a></li></ul>')
+    res = ingest(_page_rows(spark, html.encode()), persist=False)
+    assert rows(res.comments, "comment_url", "video_url") == [("v/b?lc=2", "v/b")]
+    assert rows(res.rejects, "pos", "reason") == [(0, "missing_link")]
+
+
 def test_page_encoding_and_byte_order_mark(spark):
     html = '<ul><li><a href="v/1?lc=1">c</a> <a href="v/1">Café</a> at 2020-01-01 10:00:00<br>Crème brûlée</li></ul>'
     latin = ingest(_page_rows(spark, html.encode("iso-8859-1"), "ISO-8859-1"), persist=False)

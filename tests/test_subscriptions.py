@@ -43,3 +43,13 @@ def test_many_columns_and_quoted_line_breaks(spark):
     res = ingest(raw, persist=False)
     assert rows(res.subscriptions, "channel_id", "channel_name", "channel_url") == [
         ("c1", 'two\nlines, "quoted"', "c/one")]
+
+
+def test_unclosed_quote_in_a_large_file(spark):
+    # A deliberately broken file, made up for the test.
+    text = 'Channel Id,Channel Url,Channel Title\nc1,c/1,One\nc2,c/2,"Two\n' + "c3,c/3,Three\n" * 20_000
+    raw = raw_exports(spark, exports=[(1, "acct", dt.datetime(2021, 1, 1)), (2, "other", dt.datetime(2021, 1, 1))],
+                      subs=[(1, "acct", "s.csv", text), (2, "other", "s.csv", CSV)])
+    res = ingest(raw, persist=False)
+    assert rows(res.subscriptions.where("account_id = 'acct'"), "channel_id") == [("c1",), ("c2",)]
+    assert res.subscriptions.where("account_id = 'other'").count() == 4

@@ -8,8 +8,9 @@ records:
 * ``lines``  the text of each line, lines being split by the item's
              direct-child ``<br>`` elements; a final line holding no node at
              all is not counted;
-* ``links``  the item's distinct ``href`` values in order of first
-             appearance, entities decoded.
+* ``links``  the distinct ``href`` values of the item's first line in order
+             of first appearance, entities decoded; the lines after it are what
+             somebody wrote, and may link to anything.
 
 This is the only per-row Python step of the ingest; it runs inside
 ``mapInPandas`` so Spark spreads pages over tasks and ships Arrow batches.
@@ -78,7 +79,7 @@ class ListItemParser(HTMLParser):
             for name, value in attrs:
                 if name == "href" and value is not None:
                     for item in self.open_items:
-                        if value not in item.links:
+                        if not item.lines and value not in item.links:
                             item.links.append(value)
         parent = self._parent_item()
         if tag == "br":

@@ -61,8 +61,8 @@ def parse_comment_items(items: DataFrame) -> DataFrame:
     """Decide each item's fate and project the comment columns.
 
     Rules in order: no embedded time or an impossible one (bad_timestamp);
-    other than two lines (bad_line_count); fewer than two distinct links
-    (missing_link); then the key must be present (null:comment_url).
+    other than two lines (bad_line_count); fewer than two distinct links in
+    the first line (missing_link); then the key must be present (null:comment_url).
     """
     ts = extract_embedded_time(F.col("text"))
     body = F.substring(strip_unicode_space(F.get(F.col("lines"), 1)), 1, MAX_COMMENT_CHARS)

@@ -24,7 +24,9 @@ COLUMNS = (CHANNEL_ID_HEADER, CHANNEL_TITLE_HEADER, CHANNEL_URL_HEADER)
 
 
 def _parse(csv_text: str | None) -> list[tuple[str | None, ...]]:
-    """The named columns of every data record; empty cells are None."""
+    """The named columns of every data record; empty cells are None. A quote
+    that is never closed makes one long cell of the rest of the file."""
+    csv.field_size_limit(max(csv.field_size_limit(), len(csv_text or "")))
     rows = [r for r in csv.reader(io.StringIO((csv_text or "").removeprefix("\ufeff"), newline="")) if r]
     if not rows:
         return []

@@ -335,6 +335,22 @@ def incremental_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
     return IncrementalIngest(spark, read_raw_exports(spark, raw_dir), root).run(batches=4)
 
 
+def compact_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Bring the incremental tables up to date, then store their live rows once
+    and drop superseded copies."""
+    from viewtrail.plans.incremental import IncrementalIngest
+
+    tables = IncrementalIngest(spark, read_raw_exports(spark, raw_dir), f"{state_dir(spark, raw_dir)}/incremental")
+    tables.run(batches=4)
+    return tables.compact()
+
+
+def erase_accounts(spark: SparkSession, raw_dir: str, accounts: list[str]) -> DataFrame:
+    """Remove every stored row of ``accounts`` from the tables of ``raw_dir``.
+    Their raw files are the caller's to delete: a rebuild would read them."""
+    return store.erase_accounts(spark, stored_folder(spark, raw_dir).rsplit("/", 1)[0], accounts)
+
+
 def report_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Compute the eleven reports for every account from the stored tables
     and write each as its own table; returns report name and row count."""

@@ -1,18 +1,16 @@
 """Stored tables of an ingest, written once and reused by the reports.
 
 ``ingest_and_store`` always rebuilds (a rerun replaces every table, never
-appends). ``stored_tables`` reuses the tables of an earlier complete ingest
+appends). ``stored_tables`` reuses the tables if the last complete ingest was
 of the same raw files, recognised by a fingerprint of the file listing
-(paths, sizes, modification times), and ingests otherwise. Each ingest writes
-to a folder of its own and is entered in a manifest last, so a run that
-stopped half-way is never read and never harms earlier tables.
+(paths, sizes, modification times), and ingests otherwise. An ingest writes
+the spare one of two copies of the tables and makes it current at its end, so
+a run that stopped half-way is never read and never harms earlier tables.
 """
 
 from __future__ import annotations
 
 import hashlib
-import time
-import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +18,14 @@ from pyspark.sql import functions as F
 
 from viewtrail import schemas
 from viewtrail.plans.ingest import ingest, run_concurrently
-from viewtrail.session import path_exists, shared_dir
-from viewtrail.sources.raw import read_raw_exports, table_path
+from viewtrail.session import state_dir
+from viewtrail.sources.copies import TableCopies
+from viewtrail.sources.folders import read_export_folders
+from viewtrail.sources.raw import RawExports, read_raw_exports, table_path
 from viewtrail.sources.tables import read_table, table_columns, write_table
 
 STORED = ("watch_history", "search_history", "comments", "subscriptions", "rejects",
           "ingest_summary")
-MANIFEST = "_manifest"
 
 
 def code_digest() -> str:
@@ -53,56 +52,102 @@ def raw_fingerprint(spark: SparkSession, raw_dir: str) -> str:
 
 
 def default_root(spark: SparkSession, raw_dir: str) -> str:
-    return f"{shared_dir(spark)}/viewtrail/ingest-{raw_fingerprint(spark, raw_dir)}"
-
-
-def current_folder(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest complete set of tables below ``root``, if any."""
-    if not path_exists(spark, f"{root}/{MANIFEST}"):
-        return None
-    newest = (spark.read.schema("version string, finished long").json(f"{root}/{MANIFEST}")
-              .orderBy(F.desc("finished")).first())
-    return f"{root}/{newest.version}" if newest else None
+    return f"{state_dir(spark, raw_dir)}/tables"
 
 
 def _read_stored(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, f"{folder}/{name}", name) for name in STORED}
 
 
-def ingest_and_store(spark: SparkSession, raw_dir: str, root: str | None = None,
-                     sample_target: int | None = None) -> dict[str, DataFrame]:
-    """Ingest every export in ``raw_dir`` and write the tables below ``root``.
+def store_ingest(raw: RawExports, root: str, watch_records: DataFrame | None = None,
+                 bad_files: DataFrame | None = None, source: str | None = None) -> dict[str, DataFrame]:
+    """Ingest ``raw`` and write the tables below ``root``, in place of those
+    before the last ones. ``bad_files`` are added to the rejects; ``source``
+    tells later jobs what the tables were made from.
 
-    The tables go to a new folder, which becomes the current one by a line
-    added to the manifest at the end. A run that stops before leaves the
-    earlier tables in use. Returns the stored tables, read back from Parquet.
+    Returns the stored tables, read back from Parquet.
     """
-    from viewtrail.operators.history import stride_sample
-
-    root = (root or default_root(spark, raw_dir)).rstrip("/")
-    folder = f"{root}/{uuid.uuid4().hex}"
-    raw = read_raw_exports(spark, raw_dir)
-    watch_records = stride_sample(raw.watch_records, sample_target) if sample_target else None
+    spark = raw.exports.sparkSession
+    copies = TableCopies(spark, root)
+    folder = copies.spare()
     result = ingest(raw, watch_records=watch_records)
+    tables = result.tables()
+    if bad_files is not None:
+        tables["rejects"] = tables["rejects"].unionByName(bad_files)
     try:
         result.materialize()
         run_concurrently([
             (lambda name=name, df=df: write_table(df, f"{folder}/{name}", name))
-            for name, df in result.tables().items()])
+            for name, df in tables.items()])
     finally:
         result.release()
-    (spark.createDataFrame([(folder.rsplit("/", 1)[1], time.time_ns())], "version string, finished long")
-     .coalesce(1).write.mode("append").json(f"{root}/{MANIFEST}"))
+    copies.switch(source)
     return _read_stored(spark, folder)
 
 
+def ingest_and_store(spark: SparkSession, raw_dir: str, root: str | None = None,
+                     sample_target: int | None = None) -> dict[str, DataFrame]:
+    """Ingest every export in ``raw_dir`` and store the tables below ``root``."""
+    from viewtrail.operators.history import stride_sample
+
+    source = raw_fingerprint(spark, raw_dir)
+    raw = read_raw_exports(spark, raw_dir)
+    watch_records = stride_sample(raw.watch_records, sample_target) if sample_target else None
+    return store_ingest(raw, root or default_root(spark, raw_dir), watch_records, source=source)
+
+
+def ingest_folders(spark: SparkSession, folders: str, exports: DataFrame, video_lengths: DataFrame,
+                   root: str) -> DataFrame:
+    """Ingest the exports delivered as files below ``folders``, one folder per
+    export id, and store the tables below ``root``.
+
+    Broken history files are set aside: they give one reject each and stop
+    nothing. Returns per account and table the items read, kept, rejected and
+    filtered, and the number of bad files.
+    """
+    raw, bad_files = read_export_folders(spark, folders, exports, video_lengths)
+    stored = store_ingest(raw, root, bad_files=bad_files)
+    bad = (stored["rejects"].where("reason = 'bad_file'").groupBy("account_id", "table_name")
+           .agg(F.count("*").alias("bad_files")))
+    counts = ["items", "kept", "rejected", "filtered", "bad_files"]
+    return (stored["ingest_summary"].join(bad, ["account_id", "table_name"], "full")
+            .select("account_id", "table_name", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts)))
+
+
+def erase_accounts(spark: SparkSession, root: str, accounts: list[str]) -> DataFrame:
+    """Remove every stored row of ``accounts`` from the tables below ``root``.
+
+    The rows of all others are written to the spare copy, which then becomes
+    current; last, the copy with the erased rows is emptied. A stop midway
+    leaves the tables readable, and a new call completes the removal. Returns
+    per table the number of rows before, erased and after.
+    """
+    copies = TableCopies(spark, root)
+    folder = copies.current()
+    if folder is None:
+        raise ValueError(f"no stored tables below {root}")
+    gone = spark.createDataFrame([(a,) for a in set(accounts)], "account_id string")
+    stored, spare = _read_stored(spark, folder), copies.spare()
+    rewritten = {name: df.join(gone, "account_id", "left_anti") for name, df in stored.items()}
+    run_concurrently([(lambda name=name, df=df: write_table(df, f"{spare}/{name}", name))
+                      for name, df in rewritten.items()])
+    names = [name for name in STORED if name != "ingest_summary"]
+    counts = run_concurrently([df.count for name in names for df in (stored[name], read_table(spark, f"{spare}/{name}", name))])
+    copies.switch(copies.source())
+    copies.empty_spare(STORED)
+    return spark.createDataFrame(
+        [(name, before, before - after, after) for name, before, after in zip(names, counts[::2], counts[1::2])],
+        "table_name string, rows_before long, erased long, rows_after long")
+
+
 def stored_folder(spark: SparkSession, raw_dir: str, root: str | None = None) -> str:
     """Folder of the stored tables for ``raw_dir``, ingesting first when none
-    are complete."""
-    root = (root or default_root(spark, raw_dir)).rstrip("/")
-    if current_folder(spark, root) is None:
-        ingest_and_store(spark, raw_dir, root)
-    return current_folder(spark, root)
+    are complete or the raw files have changed."""
+    copies = TableCopies(spark, root or default_root(spark, raw_dir))
+    folder = copies.current(raw_fingerprint(spark, raw_dir))
+    if folder is None:
+        ingest_and_store(spark, raw_dir, copies.root)
+    return folder or copies.current()
 
 
 def stored_tables(spark: SparkSession, raw_dir: str, root: str | None = None) -> dict[str, DataFrame]:
