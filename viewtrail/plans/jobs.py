@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtrail.plans import analytics, exports, reports, sketches
+from viewtrail import schemas
+from viewtrail.plans import analytics, exports, interests, reports, sketches
 from viewtrail.plans.ingest import video_length_lookup
 from viewtrail.plans import store
 from viewtrail.plans.store import default_root, ingest_and_store, stored_folder, stored_tables
 from viewtrail.session import state_dir
-from viewtrail.sources.raw import newest_export_per_account, read_raw_exports
+from viewtrail.sources.raw import newest_export_per_account, read_raw_exports, table_path
 from viewtrail.sources.tables import read_table, table_columns, watches_between, write_table
 
 
@@ -375,3 +376,29 @@ def habit_shift_significance(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def session_channel_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.session_channel_mix(_w(spark, raw_dir))
+
+
+# Interests -------------------------------------------------------------------
+
+def search_refinement_chains(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Refined searches, of the exports and of those synced from mobile devices."""
+    synced = spark.read.schema(schemas.SEARCH_SYNC_RECORDS).parquet(table_path(raw_dir, "search_sync_records"))
+    return interests.search_refinement_chains(
+        load_search_history(spark, raw_dir).unionByName(interests.synced_searches(synced)))
+
+
+def completed_watch_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return interests.completed_watch_history(_w(spark, raw_dir))
+
+
+def title_word_shift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return interests.title_word_shift(_w(spark, raw_dir))
+
+
+def cutoff_event_study(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return interests.cutoff_event_study(_w(spark, raw_dir))
+
+
+def channel_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = tables(spark, raw_dir)
+    return interests.channel_recommendations(t["watch_history"], t["subscriptions"])

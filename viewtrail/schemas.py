@@ -24,6 +24,14 @@ HISTORY_RECORDS = T.StructType([
     T.StructField("record", T.StringType()),
 ])
 
+SEARCH_SYNC_RECORDS = T.StructType([
+    T.StructField("sync_id", T.LongType()),
+    T.StructField("account_id", T.StringType()),
+    T.StructField("landed_at", T.TimestampNTZType()),
+    T.StructField("pos", T.LongType()),
+    T.StructField("record", T.StringType()),
+])
+
 COMMENT_PAGES = T.StructType([
     T.StructField("export_id", T.LongType()),
     T.StructField("account_id", T.StringType()),
