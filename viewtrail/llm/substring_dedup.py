@@ -11,6 +11,9 @@ shuffle the whole corpus several times over, so windows grow level by level:
 2. Only where a chosen window occurs in several documents are the long
    windows around it formed and compared. What survives is a repeat.
 
+The first level is by far the largest, so its rows hold a hash and a document id
+only; the places are found again in the few documents that go on.
+
 Frequent passages are reduced to their smallest document id before the
 shuffle, and adaptive execution splits the joins on them.
 
@@ -27,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.llm.tables import id_and_text, slices
+from viewtrail.llm.tables import cut, drop, id_and_text, slices
 from viewtrail.llm.windows import WordHashes, starts_inside, window_hashes, word_groups
 
 
@@ -65,27 +68,26 @@ def repeated_passages(df: DataFrame, length: int = 13) -> DataFrame:
         for batch in slices(batches):
             for first, words, lengths in word_groups(batch.column("text").to_pylist(), memory):
                 found, at = chosen_windows(words, lengths, short, length)
-                row = np.searchsorted(np.cumsum(lengths), at, "right")
-                place = at - (np.cumsum(lengths) - lengths)[row]
-                rows = pa.array(row + first)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), batch.column("doc_id").take(rows),
-                     batch.column("version").take(rows), pa.array(place.astype(np.int32))],
-                    ["hash", "doc_id", "version", "at"])
+                rows = pa.array(np.searchsorted(np.cumsum(lengths), at, "right") + first)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), batch.column("doc_id").take(rows)],
+                                                 ["hash", "doc_id"])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = WordHashes()
         for batch in slices(batches):
-            alive = batch.column("alive").to_pylist()
+            alive = batch.column("alive")
             for first, words, lengths in word_groups(batch.column("text").to_pylist(), memory):
                 offsets = np.cumsum(lengths) - lengths
-                inside = starts_inside(lengths, length)
+                found, at = chosen_windows(words, lengths, short, length)
+                owner = np.searchsorted(np.cumsum(lengths), at, "right")
                 around = np.zeros(len(words) + length, np.int64)
+                edges = np.searchsorted(owner, np.arange(len(lengths) + 1)).tolist()
                 for i, offset in enumerate(offsets.tolist()):
-                    at = offset + np.array(alive[first + i], np.int64)
-                    np.add.at(around, np.maximum(at - (length - short), offset), 1)
-                    np.add.at(around, at + 1, -1)
-                at = np.flatnonzero((np.cumsum(around)[:len(words)] > 0) & inside)
+                    own = slice(edges[i], edges[i + 1])
+                    places = at[own][np.isin(found[own].view(np.int64), alive[first + i].values.to_numpy())]
+                    np.add.at(around, np.maximum(places - (length - short), offset), 1)
+                    np.add.at(around, places + 1, -1)
+                at = np.flatnonzero((np.cumsum(around)[:len(words)] > 0) & starts_inside(lengths, length))
                 row = np.searchsorted(np.cumsum(lengths), at, "right")
                 rows = pa.array(row + first)
                 yield pa.RecordBatch.from_arrays(
@@ -93,16 +95,17 @@ def repeated_passages(df: DataFrame, length: int = 13) -> DataFrame:
                      batch.column("version").take(rows), pa.array((at - offsets[row]).astype(np.int32))],
                     ["hash", "doc_id", "version", "at"])
 
-    schema = "hash long, doc_id long, version long, at int"
-    chosen = docs.mapInArrow(choose, schema)
+    chosen = docs.select("doc_id", "text").mapInArrow(choose, "hash long, doc_id long")
     repeated = (chosen.groupBy("hash").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
                 .where("least < most").select("hash"))
-    alive = (chosen.join(repeated, "hash", "left_semi")
-             .groupBy("doc_id", "version").agg(F.collect_list("at").alias("alive")))
-    windows = docs.join(alive, ["doc_id", "version"]).mapInArrow(extend, schema)
+    alive = cut(chosen.join(repeated, "hash", "left_semi").groupBy("doc_id").agg(F.collect_set("hash").alias("alive")))
+    windows = cut(docs.join(alive, "doc_id").mapInArrow(extend, "hash long, doc_id long, version long, at int"))
+    drop(alive)
     first = windows.groupBy("hash").agg(F.min("doc_id").alias("least"))
-    return (windows.join(first, "hash").where("doc_id > least")
-            .groupBy("doc_id", "version").agg(F.collect_set("at").alias("starts")))
+    starts = cut(windows.join(first, "hash").where("doc_id > least")
+                 .groupBy("doc_id", "version").agg(F.collect_set("at").alias("starts")))
+    drop(windows)
+    return starts
 
 
 def remove_repeats(df: DataFrame, length: int = 13) -> DataFrame:

@@ -23,7 +23,17 @@ def cut(df: DataFrame) -> DataFrame:
     it, so that later steps neither recompute it nor depend on an executor."""
     path = f"{shared_dir(df.sparkSession)}/steps/{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.step = path
+    return table
+
+
+def drop(*tables: DataFrame) -> None:
+    """Delete tables that ``cut`` has written in this run, once no later step
+    reads them."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(table.step)
+        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def id_and_text(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
