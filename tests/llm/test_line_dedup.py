@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from viewtrail.llm import line_dedup
@@ -101,3 +102,13 @@ def test_short_lines_go_only_if_equal(spark):
             (4, "first")]
     assert cleaned(spark.createDataFrame(rows, "doc_id long, text string")) == [
         (1, 3, 0, rows[0][1]), (2, 5, 1, "\nsecond\n \t\n \t"), (3, 1, 0, rows[2][1]), (4, 1, 1, "")]
+
+
+@pytest.mark.parametrize("n", [150, 600])
+def test_lines_that_differ_in_a_word_form_few_pairs(spark, n):
+    """Lines made up for the test: one sentence, each with another word in it."""
+    rng = np.random.default_rng(n)
+    words = {"".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 8)) for _ in range(n)}
+    rows = [(i, f"The same sentence with one other {w} in its middle.", i, i % 2 == 0) for i, w in enumerate(sorted(words))]
+    lines = spark.createDataFrame(rows, "item long, line string, own long, outside boolean")
+    assert line_dedup.sharing_rare_pieces(lines, 2, line_dedup.PIECE).count() < 40 * n

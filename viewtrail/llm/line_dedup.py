@@ -26,14 +26,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtrail.llm.linking import group_similar, shared_buckets
-from viewtrail.llm.tables import cut
+from viewtrail.llm.linking import group_similar
+from viewtrail.llm.tables import cut, drop
 
 NOT_BLANK = r"[^\s\p{Z}]"
+#: Characters of a piece. A word of a line holds several pieces this short, so
+#: lines that differ in one word hardly share their rarest ones.
+PIECE = 2
 
 
-def segment_keys(line: Column, max_edits: int) -> Column:
-    """Hashes of the substrings by which a line finds its near-duplicates.
+def segment_keys(line: Column, max_edits: int) -> tuple[Column, Column]:
+    """Hashes of a line's own segments, and of the substrings that could equal a
+    segment of a line that is as long or shorter.
 
     A key names the length of the shorter line, the segment's number and its
     text. Which places can hold a segment follows from how many edits fit
@@ -41,7 +45,7 @@ def segment_keys(line: Column, max_edits: int) -> Column:
     """
     n_segments = max_edits + 1
     length = F.char_length(line)
-    keys = []
+    own, others = [], []
     for shorter_by in range(max_edits + 1):
         short = length - shorter_by
         size = F.floor(short / n_segments).cast("int")
@@ -50,9 +54,29 @@ def segment_keys(line: Column, max_edits: int) -> Column:
             width = size if i < max_edits else short - size * max_edits
             low = max(-i, shorter_by - (max_edits - i))
             high = min(i, shorter_by + (max_edits - i))
-            keys += [F.xxhash64(short, F.lit(i), F.substring(line, start + move, width))
-                     for move in range(low, high + 1)]
-    return F.array(*keys)
+            for move in range(low, high + 1):
+                key = F.xxhash64(short, F.lit(i), F.substring(line, start + move, width))
+                (own if shorter_by == move == 0 else others).append(key)
+    return F.array(*own), F.array(*others)
+
+
+def shared_segments(lines: DataFrame, max_edits: int) -> DataFrame:
+    """bucket, item and size of the segments that several ``lines`` share.
+
+    Every shared segment is some line's own. So own segments are counted first,
+    and of the far more numerous substrings only those that meet one are kept.
+    """
+    own, others = segment_keys(F.col("line"), max_edits)
+    index = lines.select("item", F.explode(own).alias("bucket"))
+    counted = index.groupBy("bucket").agg(F.count("*").alias("n"), F.min("item").alias("one"))
+    found = cut(lines.select("item", F.explode(others).alias("bucket")).join(counted, "bucket"))
+    several = index.join(counted.where("n > 1"), "bucket", "left_semi").select("bucket", "item")
+    single = found.where("n = 1").select("bucket", F.col("one").alias("item"))
+    members = cut(found.select("bucket", "item").unionByName(several).unionByName(single).distinct())
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = cut(members.join(sizes, "bucket"))
+    drop(found, members)
+    return shared
 
 
 def sharing_rare_pieces(lines: DataFrame, max_edits: int, width: int) -> DataFrame:
@@ -88,8 +112,7 @@ def repeated_lines(lines: DataFrame, max_edits: int, width: int) -> DataFrame:
     """Of the distinct ``lines`` (item, line), those with a near-duplicate:
     item, group. ``max_edits + 1`` pieces of ``width`` characters fit into
     every line."""
-    members = cut(shared_buckets(
-        lines.select("item", F.explode(F.array_distinct(segment_keys(F.col("line"), max_edits))).alias("bucket"))))
+    members = shared_segments(lines, max_edits)
     texts = cut(lines.join(members.select("item").distinct(), "item", "left_semi"))
 
     def close(pairs: DataFrame) -> DataFrame:
@@ -97,7 +120,9 @@ def repeated_lines(lines: DataFrame, max_edits: int, width: int) -> DataFrame:
                 .join(texts.select(F.col("item").alias("b"), F.col("line").alias("line_b")), "b")
                 .where(F.levenshtein("line_a", "line_b", max_edits) >= 0))
 
-    return group_similar(members, close, lambda items: sharing_rare_pieces(items.join(texts, "item"), max_edits, width))
+    groups = group_similar(members, close, lambda items: sharing_rare_pieces(items.join(texts, "item"), max_edits, width))
+    drop(members, texts)
+    return groups
 
 
 def remove_repeated_lines(df: DataFrame, max_edits: int = 2, min_chars: int = 30,
@@ -114,7 +139,7 @@ def remove_repeated_lines(df: DataFrame, max_edits: int = 2, min_chars: int = 30
     lines = cut(placed.groupBy("line").agg(F.count("*").alias("uses"))
                 .select(F.xxhash64("line").alias("item"), "line", "uses"))
     long = lines.where(F.char_length("line") >= shortest).select("item", "line")
-    groups = cut(repeated_lines(long, max_edits, min(4, shortest // (max_edits + 1))))
+    groups = repeated_lines(long, max_edits, min(PIECE, shortest // (max_edits + 1)))
     shared = (lines.select("item", "uses").join(groups, "item", "left")
               .withColumn("group", F.coalesce("group", "item")))
     several = shared.groupBy("group").agg(F.sum("uses").alias("places")).where("places > 1")

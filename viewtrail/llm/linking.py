@@ -26,7 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.llm.tables import cut
+from viewtrail.llm.tables import cut, drop
 from viewtrail.operators.graph import connected_components
 
 
@@ -39,7 +39,8 @@ def shared_buckets(members: DataFrame) -> DataFrame:
 
 def group_similar(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
                   candidates: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Groups of similar items: item, group (its smallest item).
+    """Groups of similar items, as a written table: item, group (its smallest
+    item).
 
     ``members`` has bucket, item and size, each pair once. ``verify`` takes
     pairs (a, b) and returns those that are similar. Items without a similar
@@ -63,9 +64,15 @@ def group_similar(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
         links = cut(verify(pairs).select("a", "b"))
         if found is not None:
             if links.isEmpty():
+                drop(links)
                 return found
-            links = links.union(found.where("v != component").select("v", "component"))
-        return cut(connected_components(links, items))
+            both = links.union(found.where("v != component").select("v", "component"))
+            new = cut(connected_components(both, items))
+            drop(links, found)
+            return new
+        new = cut(connected_components(links, items))
+        drop(links)
+        return new
 
     strongest = led.groupBy("item").agg(F.max("leader").getField("item").alias("leader")).where("item != leader")
     found = merge(None, ordered(strongest, "item", "leader"))
@@ -81,11 +88,13 @@ def group_similar(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
 
     others = cut(placed().select("bucket", "item", "own", (F.col("own") != F.col("main")).alias("outside")))
     open_buckets = others.where("outside").select("bucket").distinct()
-    others = others.join(open_buckets, "bucket", "left_semi")
+    unsure = others.join(open_buckets, "bucket", "left_semi")
     if candidates is not None:
-        rest = candidates(others.groupBy("item", "own").agg(F.max("outside").alias("outside")))
+        rest = candidates(unsure.groupBy("item", "own").agg(F.max("outside").alias("outside")))
     else:
         x = others.where("outside").select("bucket", F.col("item").alias("x"), F.col("own").alias("x_own"))
-        rest = ordered(x.join(others, "bucket").where("own != x_own"), "item", "x")
+        rest = ordered(x.join(unsure, "bucket").where("own != x_own"), "item", "x")
     found = merge(found, rest)
-    return found.select(F.col("v").alias("item"), F.col("component").alias("group"))
+    groups = cut(found.select(F.col("v").alias("item"), F.col("component").alias("group")))
+    drop(found, others, led)
+    return groups

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.llm.linking import group_similar, shared_buckets
-from viewtrail.llm.tables import cut, id_and_text, slices
+from viewtrail.llm.tables import cut, drop, id_and_text, slices
 from viewtrail.llm.windows import WordHashes, mix, starts_inside, window_hashes, word_groups
 
 BANDS, ROWS = 48, 10
@@ -158,6 +158,7 @@ def near_duplicate_groups(df: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = cut(docs.select("item", "text").join(members.select("item").distinct(), "item", "left_semi")
                 .dropDuplicates(["item"]))
     groups = group_similar(members, lambda pairs: similar_pairs(pairs, texts, threshold))
+    drop(members, texts)
     placed = (docs.select("doc_id", "item").join(bands.select("item", F.lit(True).alias("has_words")), "item", "left")
               .join(groups, "item", "left").withColumn("group", F.coalesce("group", "item")))
     least = placed.where("has_words").groupBy("group").agg(F.min("doc_id").alias("least"))
