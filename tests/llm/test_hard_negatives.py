@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from viewtrail.llm import hard_negatives
+from viewtrail.llm import hard_negatives, products
 
 
 def brute_force(rows, scale, is_anchor, positives=5, negatives=10):
@@ -53,4 +53,4 @@ def test_large_components_and_few_rows(spark, monkeypatch):
     assert mined(spark, rows[:1], 256, "vec_id % 10 = 0") == []
     assert mined(spark, [], 256, "vec_id % 10 = 0") == []
     with pytest.raises(OverflowError):
-        hard_negatives.inner_products(np.full((1, 2), 1 << 40), np.full((1, 2), 1 << 40))
+        products.inner_products(np.full((1, 2), 1 << 40), np.full((1, 2), 1 << 40))

@@ -50,6 +50,17 @@ def test_groups_meet_when_partitions_stay_apart(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
+def test_large_components(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, (rng.normal(size=8) * 1e6).astype(np.float32).tolist()) for i in range(200)]
+    data = [(i, [math.floor(64 * float(x)) for x in v]) for i, v in rows]
+    want = []
+    for q, x in data[::5]:
+        best = sorted((-sum(a * b for a, b in zip(x, y)), i) for i, y in data if i != q)[:4]
+        want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
+    assert searched(spark, rows, 4) == want
+
+
 def test_few_rows(spark):
     assert searched(spark, [], 3) == []
     assert searched(spark, [(5, [1.0, 2.0])], 3) == []

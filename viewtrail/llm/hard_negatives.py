@@ -32,24 +32,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewtrail.llm.products import inner_products
 from viewtrail.llm.tables import cut
 
 #: Vectors of a tile, anchors that meet it at once, vectors of a leaf and boxes of a node.
 TILE_ROWS, ANCHOR_ROWS, LEAF_ROWS, FANOUT = 20_000, 5_000, 256, 8
 
 
-def inner_products(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Exact inner products of the integer rows of x and y."""
-    if not len(x) or not len(y):
-        return np.zeros((len(x), len(y)), np.int64)
-    largest = x.shape[1] * float(np.abs(x).max()) * float(np.abs(y).max())
-    if largest < 2 ** 53:  # then floating-point numbers hold every sum exactly
-        return (x.astype(np.float64) @ y.T.astype(np.float64)).astype(np.int64)
-    if largest >= 2 ** 63:
-        raise OverflowError("inner products of these vectors don't fit into 64 bits")
-    return x @ y.T
-
-
 def packed(points: np.ndarray, rows: np.ndarray, axis: int) -> Iterator[np.ndarray]:
     """Leaves of an STR packing: slabs along ``axis``, each packed along the
     next coordinates."""

@@ -16,7 +16,8 @@ nor a crowded cell meets in one task.
 
 Defined cases: a vector that is null, or has a null or non-finite component
 or another length than most, takes no part; ties go to the smaller vec_id;
-repeated rows count as vectors of their own, but none with the query's id.
+repeated rows count as vectors of their own, but none with the query's id; a
+score beyond 64 bits raises an error.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewtrail.llm.products import inner_products
 from viewtrail.llm.tables import cut, slices
 
 SCALE = 64
@@ -35,6 +37,8 @@ SCALE = 64
 BLOCK_ROWS = 20_000
 #: Queries to a group of cells; fewer groups mean fewer copies of the data.
 GROUP_QUERIES = 2_000
+#: Stands for the score of a query's own vector.
+NO_SCORE = np.iinfo(np.int64).min
 
 
 def integer_vectors(df: DataFrame) -> DataFrame:
@@ -46,8 +50,12 @@ def integer_vectors(df: DataFrame) -> DataFrame:
             .select("vec_id", F.transform(values, lambda x: F.floor(x * SCALE)).alias("v")))
 
 
+def integers(column: pa.ListArray) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
 def matrix(column: pa.ListArray) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
+    return integers(column).astype(np.float64)
 
 
 def lift(vectors: np.ndarray, longest: float, query: bool) -> np.ndarray:
@@ -86,7 +94,7 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = 20, n_pivots: int = 64)
     if usual is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     data, queries = (df.where(F.size("v") == usual.n) for df in (data, queries))
-    longest = float(data.agg(F.max(F.aggregate("v", F.lit(0).cast("long"), lambda s, x: s + x * x))).first()[0])
+    longest = float(data.agg(F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x))).first()[0])
     sample = data.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_pivots).select("v").collect()
     pivots = lift(np.array([r.v for r in sample], float), longest, query=False)
 
@@ -115,7 +123,7 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = 20, n_pivots: int = 64)
     for r in asked.groupBy("cell").agg(F.max("away").alias("radius")).collect():
         radius[r.cell] = r.radius
     between = distances(pivots, pivots)
-    reach = certain_distance(radius, between, nearest, k + 1) + 1e-3  # room for rounding
+    reach = certain_distance(radius, between, nearest, k + 1) + 1e-3 + 1e-6 * np.sqrt(longest)  # room for rounding
 
     # Neighbouring cells share a group: each pivot joins the nearest of the first ones.
     groups = min(len(pivots), int(asked.count() // GROUP_QUERIES) + 1)
@@ -150,15 +158,15 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = 20, n_pivots: int = 64)
         out = []
         if len(ids) and len(asking):
             order = np.argsort(ids, kind="stable")
-            ids, vectors, wanted = ids[order], matrix(points)[order], matrix(wanted)
+            ids, vectors, wanted = ids[order], integers(points)[order], integers(wanted)
             for at in range(0, len(asking), 256):
-                scores = wanted[at:at + 256] @ vectors.T  # whole numbers far below 2**53
-                scores[asking[at:at + 256][:, None] == ids[None]] = -np.inf
+                scores = inner_products(wanted[at:at + 256], vectors)
+                scores[asking[at:at + 256][:, None] == ids[None]] = NO_SCORE
                 least = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
                 for q, own, low in zip(asking[at:at + 256].tolist(), scores, least):
-                    best = np.flatnonzero((own >= low) & np.isfinite(own))
+                    best = np.flatnonzero((own >= low) & (own > NO_SCORE))
                     best = best[np.argsort(-own[best], kind="stable")][:k]  # ties stay in the order of ids
-                    out.append((np.full(len(best), q), ids[best], own[best].astype(np.int64)))
+                    out.append((np.full(len(best), q), ids[best], own[best]))
         columns = [np.concatenate([o[c] for o in out]) if out else np.zeros(0, np.int64) for c in range(3)]
         return pa.table(dict(zip(["query_id", "vec_id", "score"], map(pa.array, columns))))
 
