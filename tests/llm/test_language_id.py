@@ -43,10 +43,10 @@ def test_words_of_mixed_text_follow_their_language(model):
 
 def test_odd_texts(spark, model):
     rows = [(1, None, "x"), (2, "", "x"), (3, "123 ... !", "x"), (4, "kotu satu " * 20000, "x"), (5, "trusk", "x"),
-            (5, "trusk", "x")]
+            (5, "trusk", "x"), (6, "\u00bd \u2461 \u2167", "x")]
     df = spark.createDataFrame(rows, "doc_id long, text string, score string")
     got = [(r.doc_id, r.lang_pred) for r in language_id.identify(df, model).orderBy("doc_id").collect()]
-    assert got == [(1, "und"), (2, "und"), (3, "und"), (4, "aa"), (5, "bb"), (5, "bb")]
+    assert got == [(1, "und"), (2, "und"), (3, "und"), (4, "aa"), (5, "bb"), (5, "bb"), (6, "und")]
 
 
 def test_without_labels_everything_is_undetermined(spark):

@@ -252,7 +252,9 @@ def identify(df: DataFrame, model: LanguageModel, text_col: str = "text") -> Dat
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in slices(batches):
-            found = list(own.predict(string_column(batch, text_col)))
+            texts = string_column(batch, text_col)
+            # Signs like \u00bd can stand in words, but make no language alone.
+            found = [f if any(map(str.isalpha, t)) else (UNDETERMINED, 0.0) for t, f in zip(texts, own.predict(texts))]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64())],
