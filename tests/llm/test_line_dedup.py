@@ -111,4 +111,4 @@ def test_lines_that_differ_in_a_word_form_few_pairs(spark, n):
     words = {"".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 8)) for _ in range(n)}
     rows = [(i, f"The same sentence with one other {w} in its middle.", i, i % 2 == 0) for i, w in enumerate(sorted(words))]
     lines = spark.createDataFrame(rows, "item long, line string, own long, outside boolean")
-    assert line_dedup.sharing_rare_pieces(lines, 2, line_dedup.PIECE).count() < 40 * n
+    assert line_dedup.sharing_rare_pieces(lines, 2, line_dedup.PIECE).count() < n

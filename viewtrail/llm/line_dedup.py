@@ -79,6 +79,13 @@ def shared_segments(lines: DataFrame, max_edits: int) -> DataFrame:
     return shared
 
 
+def odd_characters(line: Column) -> Column:
+    """One bit for each of 64 classes of characters: whether the line has an odd
+    number of them. An edit changes two bits at most."""
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.ascii(c), F.lit(64)))))
+
+
 def sharing_rare_pieces(lines: DataFrame, max_edits: int, width: int) -> DataFrame:
     """Pairs (a, b) of ``lines`` (item, line, own, outside) that may be
     near-duplicates and of which one is outside.
@@ -87,10 +94,11 @@ def sharing_rare_pieces(lines: DataFrame, max_edits: int, width: int) -> DataFra
     of one sentence with another word each. So a line is cut into pieces of
     ``width`` characters, and its rarest ones decide, one more than edits are
     allowed: one of them stands in every near-duplicate, moved by at most
-    ``max_edits`` places.
+    ``max_edits`` places. Pairs whose characters differ too much are left out.
     """
-    length = F.char_length("line")
-    about = ["item", "own", "outside", length.alias("length")]
+    # Computed below the generator, once a line and not once a piece.
+    lines = lines.withColumns({"length": F.char_length("line"), "odd": odd_characters(F.col("line"))})
+    about = ["item", "own", "outside", "length", "odd"]
     # One pass over the line; a substring by place would start at its beginning each time.
     pieces = F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{{width}}}))."), F.lit(1))
     index = cut(lines.select(*about, F.posexplode(pieces).alias("at", "piece")))
@@ -99,11 +107,12 @@ def sharing_rare_pieces(lines: DataFrame, max_edits: int, width: int) -> DataFra
     chosen = (index.where(F.col("outside") & (F.col("at") % width == 0)).join(uses, ["piece", "at"])
               .withColumn("n", F.row_number().over(rarest)).where(F.col("n") <= max_edits + 1))
     moves = F.array(*map(F.lit, range(-max_edits, max_edits + 1)))
-    probes = (chosen.select(F.col("item").alias("x"), F.col("own").alias("x_own"), F.col("length").alias("x_length"),
+    probes = (chosen.select(F.col("item").alias("x"), F.col("own").alias("x_own"), F.col("length").alias("x_length"), F.col("odd").alias("x_odd"),
                             "piece", "at", F.explode(moves).alias("move"))
               .withColumn("at", F.col("at") + F.col("move")).drop("move"))
     return (index.join(probes, ["piece", "at"])
             .where((F.col("own") != F.col("x_own")) & (F.abs(F.col("length") - F.col("x_length")) <= max_edits)
+                   & (F.bit_count(F.col("odd").bitwiseXOR(F.col("x_odd"))) <= 2 * max_edits)
                    & (~F.col("outside") | (F.col("item") < F.col("x"))))
             .select(F.least("item", "x").alias("a"), F.greatest("item", "x").alias("b")).distinct())
 
