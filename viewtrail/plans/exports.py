@@ -4,14 +4,18 @@ each account's newest export."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewtrail import schemas
 from viewtrail.operators import comments as comment_ops
 from viewtrail.operators import history
 from viewtrail.operators import subscriptions as subscription_ops
+from viewtrail.plans.by_account import AccountTables
 from viewtrail.plans.ingest import watch_outcomes, watch_table
-from viewtrail.sources.raw import RawExports
+from viewtrail.sources.raw import RawExports, newest_export_per_account
 
 
 def export_inventory(raw: RawExports) -> DataFrame:
@@ -150,3 +154,20 @@ def latest_export_watch_history(raw: RawExports) -> DataFrame:
     records = raw.watch_records.join(newest, "export_id", "left_semi")
     return watch_table(watch_outcomes(records, raw.exports), raw.video_lengths)
 
+
+def refresh_latest_watch_history(raw: RawExports, root: str) -> DataFrame:
+    """``latest_export_watch_history`` as a table below ``root``, in which only
+    the accounts are replaced whose rows may have changed: those with another
+    newest export than before, and all after a change of the video lengths."""
+    stored = AccountTables(raw.exports.sparkSession, root)
+    lengths = raw.video_lengths.agg(F.sum(F.xxhash64(*raw.video_lengths.columns).cast("decimal(38,0)"))).first()[0]
+    newest = newest_export_per_account(raw.exports).select(
+        "account_id", "export_id", F.concat_ws("/", "export_id", F.lit(str(lengths))).alias("source"))
+    changed = newest.join(stored.newest(), ["account_id", "source"], "left_anti")
+    rows = latest_export_watch_history(raw.only_exports(changed)).select(*schemas.WATCH_HISTORY_COLUMNS)
+    if not changed.isEmpty():
+        version = uuid.uuid4().hex
+        stored.write({"watch_history": rows}, version)
+        stored.commit(changed, version)
+    return stored.table("watch_history", rows.schema)
+

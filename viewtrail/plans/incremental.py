@@ -82,14 +82,17 @@ class IncrementalIngest:
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(log)
 
-    def table(self, name: str) -> DataFrame:
-        """Every account's rows as its newest batch left them."""
+    def table(self, name: str, version: str | None = None) -> DataFrame:
+        """Every account's rows as its newest batch left them; with ``version``,
+        only the accounts whose newest batch wrote that version."""
         path = f"{self.folder()}/{name}"
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], table_schema(name)).select(*TABLE_COLUMNS[name])
         newest = self.processed().groupBy("account_id").agg(F.max_by("version", "step").alias("version"))
-        return (self.spark.read.schema(f"{table_schema(name)}, version string").parquet(path)
-                .join(newest, ["account_id", "version"], "left_semi").select(*TABLE_COLUMNS[name]))
+        rows = self.spark.read.schema(f"{table_schema(name)}, version string").parquet(path)
+        if version is not None:
+            rows = rows.where(F.col("version") == version)
+        return (rows.join(newest, ["account_id", "version"], "left_semi").select(*TABLE_COLUMNS[name]))
 
     def process(self, batch_exports: DataFrame, batch_number: int) -> None:
         """Ingest the exports listed in ``batch_exports`` (an export_id

@@ -8,16 +8,19 @@ first when the raw files have not been ingested yet.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtrail import schemas
 from viewtrail.plans import analytics, exports, interests, reports, sketches
+from viewtrail.plans.current_reports import CurrentReports
 from viewtrail.plans.ingest import video_length_lookup
 from viewtrail.plans import store
 from viewtrail.plans.store import default_root, ingest_and_store, stored_folder, stored_tables
 from viewtrail.session import state_dir
 from viewtrail.sources.raw import newest_export_per_account, read_raw_exports, table_path
-from viewtrail.sources.tables import read_table, table_columns, watches_between, write_table
+from viewtrail.sources.tables import table_columns, watches_between
 
 
 def tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
@@ -79,8 +82,8 @@ def avg_watches_per_day(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.avg_watches_per_day(tables(spark, raw_dir)["watch_history"])
 
 
-def recent_searches(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.recent_searches(tables(spark, raw_dir)["search_history"])
+def recent_searches(spark: SparkSession, raw_dir: str, as_of=reports.DEFAULT_AS_OF, months: int = 12) -> DataFrame:
+    return reports.recent_searches(tables(spark, raw_dir)["search_history"], as_of, months)
 
 
 def top_unsubscribed_channels(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -101,12 +104,12 @@ def top_watch_time_days(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.top_watch_time_days(tables(spark, raw_dir)["watch_history"])
 
 
-def top_videos_before(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.top_videos_before(tables(spark, raw_dir)["watch_history"])
+def top_videos_before(spark: SparkSession, raw_dir: str, cutoff=reports.DEFAULT_CUTOFF) -> DataFrame:
+    return reports.top_videos_before(tables(spark, raw_dir)["watch_history"], cutoff)
 
 
-def top_videos_after(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.top_videos_after(tables(spark, raw_dir)["watch_history"])
+def top_videos_after(spark: SparkSession, raw_dir: str, cutoff=reports.DEFAULT_CUTOFF) -> DataFrame:
+    return reports.top_videos_after(tables(spark, raw_dir)["watch_history"], cutoff)
 
 
 # Analytics over the loaded tables -------------------------------------------
@@ -319,12 +322,11 @@ def sampled_watch_history(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def latest_export_watch_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Watch history of each account's newest export, written as its own
-    table below the shared folder and read back."""
-    df = exports.latest_export_watch_history(read_raw_exports(spark, raw_dir))
-    path = f"{default_root(spark, raw_dir)}/latest_export_watch_history"
-    write_table(df, path, "watch_history")
-    return table_columns(read_table(spark, path, "watch_history"), "watch_history")
+    """Watch history of each account's newest export, kept as its own table, in
+    which only accounts with a newer export (or all, if the video lengths
+    changed) are replaced."""
+    raw = read_raw_exports(spark, raw_dir)
+    return exports.refresh_latest_watch_history(raw, f"{state_dir(spark, raw_dir)}/latest_watch_history")
 
 
 def incremental_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -366,6 +368,16 @@ def report_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
     return out
 
 
+def refresh_reports(spark: SparkSession, raw_dir: str, cutoff=reports.DEFAULT_CUTOFF,
+                    as_of=reports.DEFAULT_AS_OF, months: int = 12) -> DataFrame:
+    """Take in new exports year by year and bring the stored reports up to date
+    after each batch; per batch, report and account, the rows that changed.
+    Reports with other parameters are stored apart."""
+    chosen = hashlib.sha1(f"{cutoff}|{as_of}|{months}".encode()).hexdigest()[:12]
+    return CurrentReports(spark, read_raw_exports(spark, raw_dir), f"{state_dir(spark, raw_dir)}/reports-{chosen}",
+                          cutoff=cutoff, as_of=as_of, months=months).run()
+
+
 def channel_churn(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.channel_churn(_w(spark, raw_dir))
 

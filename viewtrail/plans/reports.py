@@ -182,7 +182,7 @@ def top_videos_after(watch: DataFrame, cutoff=DEFAULT_CUTOFF, k: int = 5, by=ACC
 
 
 def all_reports(tables: dict[str, DataFrame], cutoff=DEFAULT_CUTOFF,
-                as_of=DEFAULT_AS_OF, by=ACCOUNT) -> dict[str, DataFrame]:
+                as_of=DEFAULT_AS_OF, months: int = 12, by=ACCOUNT) -> dict[str, DataFrame]:
     """The eleven reports over the loaded tables, by report name."""
     w, s, subs = tables["watch_history"], tables["search_history"], tables["subscriptions"]
     return {
@@ -190,7 +190,7 @@ def all_reports(tables: dict[str, DataFrame], cutoff=DEFAULT_CUTOFF,
         "subscribed_channel_views": subscribed_channel_views(w, subs, by=by),
         "busiest_day": busiest_day(w, by=by),
         "avg_watches_per_day": avg_watches_per_day(w, by=by),
-        "recent_searches": recent_searches(s, as_of, by=by),
+        "recent_searches": recent_searches(s, as_of, months, by=by),
         "top_unsubscribed_channels": top_unsubscribed_channels(w, subs, by=by),
         "avg_searches_per_day": avg_searches_per_day(s, by=by),
         "watches_after_search": watches_after_search(s, w, by=by),
