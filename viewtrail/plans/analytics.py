@@ -8,7 +8,7 @@ pushed before joins so the watch table is reduced before it meets anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail import schemas
@@ -475,3 +475,48 @@ def session_channel_mix(watch: DataFrame) -> DataFrame:
             .agg(F.sum("n").cast("long").alias("watches"),
                  F.count("channel_url").alias("channels"),
                  (F.max("n") / F.sum("n")).alias("top_channel_share")))
+
+
+def screen_time(watch: DataFrame) -> DataFrame:
+    """Per account and day with a watch, the seconds really spent watching.
+
+    A watch lasts its video's length, but at most until the account's next later
+    watch; unknown and negative lengths are 0. Watches of one moment count as one,
+    the longest. Time after midnight stays with the day on which it began.
+    """
+    moments = (watch.groupBy("account_id", "watch_ts").agg(F.max("length_s").alias("length_s"))
+               .withColumn("watch_day", calendar_day("watch_ts")))
+    later_in_day = F.lead("watch_ts").over(Window.partitionBy("account_id", "watch_day").orderBy("watch_ts"))
+    next_day = F.lead("first").over(Window.partitionBy("account_id").orderBy("watch_day"))
+    days = (moments.groupBy("account_id", "watch_day").agg(F.min("watch_ts").alias("first"))
+            .select("account_id", "watch_day", next_day.alias("next_day")))
+    # Decimals add up to the same sum in any order.
+    until_next = F.timestamp_diff("MICROSECOND", "watch_ts", F.coalesce("later", "next_day")).cast("decimal(20,0)") * F.lit("0.000001").cast("decimal(6,6)")
+    length = F.greatest(F.coalesce("length_s", F.lit(0)), F.lit(0)).cast("decimal(20,0)")
+    return (moments.withColumn("later", later_in_day).join(days, ["account_id", "watch_day"])
+            .groupBy("account_id", "watch_day")
+            .agg(F.sum(F.least(length, until_next)).cast("double").alias("seconds_watched")))
+
+
+def channel_retention(watch: DataFrame) -> DataFrame:
+    """Per month in which accounts found channels, and number of months since: how
+    many finds can be observed that long, and how many are watched in that month.
+
+    A find is an account's first watch of a channel. It is observed up to the
+    month of the account's last watch of anything.
+    """
+    day = calendar_day("watch_ts")
+    month = F.year(day) * 12 + F.month(day) - 1
+    last = watch.groupBy("account_id").agg(F.max(month).alias("last"))
+    finds = (watch.where("channel_url IS NOT NULL").groupBy("account_id", "channel_url")
+             .agg(F.min(month).alias("found"), F.collect_set(month).alias("months")))  # one entry a month at most
+    observed = (finds.groupBy("account_id", "found").agg(F.count("*").alias("n")).join(last, "account_id")
+                .groupBy("found", "last").agg(F.sum("n").alias("n"))
+                .select("found", "n", F.explode(F.sequence(F.lit(0), F.col("last") - F.col("found"))).alias("months_since"))
+                .groupBy("found", "months_since").agg(F.sum("n").alias("finds")))
+    watched = (finds.select("found", F.explode("months").alias("month"))
+               .groupBy("found", (F.col("month") - F.col("found")).alias("months_since")).agg(F.count("*").alias("still")))
+    still = F.coalesce("still", F.lit(0)).cast("long")
+    return (observed.join(watched, ["found", "months_since"], "left")
+            .select(F.format_string("%04d-%02d", F.floor(F.col("found") / 12), F.col("found") % 12 + 1).alias("found_month"),
+                    "months_since", "finds", still.alias("still_watched"), (still / F.col("finds")).alias("retention")))

@@ -390,6 +390,14 @@ def session_channel_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.session_channel_mix(_w(spark, raw_dir))
 
 
+def screen_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.screen_time(_w(spark, raw_dir))
+
+
+def channel_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.channel_retention(_w(spark, raw_dir))
+
+
 # Interests -------------------------------------------------------------------
 
 def search_refinement_chains(spark: SparkSession, raw_dir: str) -> DataFrame:
