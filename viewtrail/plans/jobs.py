@@ -9,6 +9,7 @@ first when the raw files have not been ingested yet.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,8 @@ from viewtrail.plans.current_reports import CurrentReports
 from viewtrail.plans.ingest import video_length_lookup
 from viewtrail.plans import store
 from viewtrail.plans.store import default_root, ingest_and_store, stored_folder, stored_tables
-from viewtrail.session import state_dir
+from viewtrail.session import shared_dir, state_dir
+from viewtrail.sources import returned
 from viewtrail.sources.raw import newest_export_per_account, read_raw_exports, table_path
 from viewtrail.sources.tables import table_columns, watches_between
 
@@ -354,6 +356,18 @@ def erase_accounts(spark: SparkSession, raw_dir: str, accounts: list[str]) -> Da
     return store.erase_accounts(spark, stored_folder(spark, raw_dir).rsplit("/", 1)[0], accounts)
 
 
+def return_account_data(spark: SparkSession, raw_dir: str, accounts: list[str] | None = None,
+                        root: str | None = None) -> DataFrame:
+    """Give ``accounts`` (by default all) their stored rows back as export files
+    below ``root``, by default a new folder in the shared one."""
+    chosen = read_raw_exports(spark, raw_dir).exports.select("account_id")
+    if accounts is not None:
+        asked = spark.createDataFrame([(a,) for a in set(accounts)], "account_id string")
+        chosen = chosen.join(asked, "account_id", "left_semi")
+    return returned.return_account_data(tables(spark, raw_dir), chosen,
+                                        root or f"{shared_dir(spark)}/viewtrail/returned-{uuid.uuid4().hex}")
+
+
 def report_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Compute the eleven reports for every account from the stored tables
     and write each as its own table; returns report name and row count."""
