@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtrail import schemas
-from viewtrail.plans import analytics, exports, interests, reports, sketches
+from viewtrail.plans import analytics, exports, interests, release, reports, sketches
 from viewtrail.plans.current_reports import CurrentReports
 from viewtrail.plans.ingest import video_length_lookup
 from viewtrail.plans import store
@@ -368,6 +368,15 @@ def return_account_data(spark: SparkSession, raw_dir: str, accounts: list[str] |
                                         root or f"{shared_dir(spark)}/viewtrail/returned-{uuid.uuid4().hex}")
 
 
+def research_release(spark: SparkSession, raw_dir: str, k: int = 5, secret: str | None = None,
+                     root: str | None = None) -> DataFrame:
+    """Write all watches without account ids, times of day and values of fewer
+    than ``k`` accounts to ``root``, by default a new folder in the shared one."""
+    path = root or f"{shared_dir(spark)}/viewtrail/release-{uuid.uuid4().hex}"
+    release.research_release(_w(spark, raw_dir), k, secret).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def report_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Compute the eleven reports for every account from the stored tables
     and write each as its own table; returns report name and row count."""
