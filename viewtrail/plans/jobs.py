@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtrail import schemas
-from viewtrail.plans import analytics, exports, interests, release, reports, sketches
+from viewtrail.plans import analytics, exports, interests, release, reports, sketches, topics
 from viewtrail.plans.current_reports import CurrentReports
 from viewtrail.plans.ingest import video_length_lookup
 from viewtrail.plans import store
@@ -445,3 +445,7 @@ def cutoff_event_study(spark: SparkSession, raw_dir: str) -> DataFrame:
 def channel_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
     t = tables(spark, raw_dir)
     return interests.channel_recommendations(t["watch_history"], t["subscriptions"])
+
+
+def title_topics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return topics.title_topics(_w(spark, raw_dir))
