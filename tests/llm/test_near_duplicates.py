@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -52,6 +53,16 @@ def test_signatures_estimate_weighted_similarity():
     assert abs((signatures[0] == signatures[1]).mean() - expected) < 0.03
 
 
+def test_short_texts_are_signed_in_little_memory():
+    elements, counts = mix(np.arange(1, 30001, dtype=np.uint64)), np.full(3000, 10)
+    tracemalloc.start()
+    signatures = nd.text_signatures(elements, np.ones(30000), counts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100_000_000
+    assert (signatures[-3:] == nd.dart_signatures(elements[-30:], np.ones(30), counts[-3:], nd.BANDS * nd.ROWS)).all()
+
+
 def test_odd_texts(spark):
     rng = np.random.default_rng(4)
     words = [f"w{i}" for i in range(3000)]

@@ -33,6 +33,8 @@ from viewtrail.llm.windows import WordHashes, mix, starts_inside, window_hashes,
 
 BANDS, ROWS = 48, 10
 SHINGLE = 5
+#: Texts signed at once. Even a short text takes thousands of darts.
+SIGNED_TEXTS = 64
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 # Cumulative probabilities of the number of darts on a unit of area.
 _DARTS = np.cumsum(np.exp(-1.0) / np.cumprod([1.0, *range(1, 16)]))
@@ -78,6 +80,18 @@ def dart_signatures(elements: np.ndarray, weights: np.ndarray, counts: np.ndarra
     return signature
 
 
+def text_signatures(elements: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``dart_signatures`` of any number of texts, a few at a time: the darts
+    of many short texts would take far more memory than the texts."""
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    parts = []
+    for first in range(0, len(counts), SIGNED_TEXTS):
+        some = counts[first:first + SIGNED_TEXTS]
+        here = slice(ends[first], ends[first + len(some)])
+        parts.append(dart_signatures(elements[here], weights[here], some, BANDS * ROWS))
+    return np.concatenate(parts)
+
+
 def shingles(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct runs of five words of joined texts, how often each occurs,
     and each text's number of them."""
@@ -108,7 +122,7 @@ def text_bands(texts: DataFrame) -> DataFrame:
                 full = np.flatnonzero(counts)
                 if not len(full):
                     continue
-                signature = dart_signatures(elements, weights, counts[full], BANDS * ROWS)
+                signature = text_signatures(elements, weights, counts[full])
                 bands = np.full((len(full), BANDS), 1, np.uint64) * np.arange(1, BANDS + 1, dtype=np.uint64)
                 for row in range(ROWS):
                     bands = mix(bands * _STEP + signature[:, row::ROWS])
