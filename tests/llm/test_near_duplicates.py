@@ -76,6 +76,26 @@ def test_odd_texts(spark):
     assert grouped(df) == brute_force(rows)
 
 
+def test_alike_texts_below_the_threshold_form_few_pairs(spark):
+    """Copies of one text with two other words each: similar only where a word
+    was replaced at the same place by the same one."""
+    base = [f"w{i}" for i in range(80)]
+
+    def changed(i, j, word):
+        return " ".join(base[:i] + [word] + base[i + 1:j] + [word] + base[j + 1:])
+
+    texts = [" ".join(base)] + [changed(i, j, f"{word}{i}") for i in range(8, 36, 3) for j in range(44, 72, 3) for word in "xy"]
+    rows = [(k, t) for k, t in enumerate(texts)]
+    items = spark.createDataFrame([(k, 0, k, True) for k in range(1, len(texts))],
+                                  "item long, leader long, own long, outside boolean")
+    got = {(r.a, r.b) for r in nd.differing_alike(items, spark.createDataFrame(rows, "item long, text string"), 0.8).collect()}
+    bags = [bag(t) for t in texts]
+    assert all(similarity(bags[0], b) < 0.8 for b in bags[1:])
+    expected = {(a, b) for b in range(1, len(texts)) for a in range(1, b) if similarity(bags[a], bags[b]) >= 0.8}
+    assert expected and expected <= got
+    assert len(got) < len(texts) ** 2 / 6
+
+
 def test_empty_table(spark):
     assert grouped(spark.createDataFrame([], "doc_id long, text string")) == []
 

@@ -129,7 +129,11 @@ def repeated_lines(lines: DataFrame, max_edits: int, width: int) -> DataFrame:
                 .join(texts.select(F.col("item").alias("b"), F.col("line").alias("line_b")), "b")
                 .where(F.levenshtein("line_a", "line_b", max_edits) >= 0))
 
-    groups = group_similar(members, close, lambda items: sharing_rare_pieces(items.join(texts, "item"), max_edits, width))
+    def candidates(unsure: DataFrame, _: DataFrame) -> DataFrame:
+        items = unsure.groupBy("item", "own").agg(F.max("outside").alias("outside"))
+        return sharing_rare_pieces(items.join(texts, "item"), max_edits, width)
+
+    groups = group_similar(members, close, candidates)
     drop(members, texts)
     return groups
 

@@ -9,14 +9,13 @@ near-copies. But to find the groups, one link into each is enough:
    of a large group with one comparison each.
 2. Then it is compared with its other leaders, where the two aren't in one
    connected component yet.
-3. Members outside their leader's component are compared with the bucket's
-   members of other components.
+3. Members outside their leader's component may still be similar to the
+   bucket's members of other components. These can be many that are alike in
+   one part and differ elsewhere, so each operator says how it finds the
+   similar ones among them.
 
-Every pair that shares a bucket is thus compared, or already in one group.
-
-Step 3 can still meet many members of a bucket that are alike in one part and
-differ elsewhere. An operator that knows a sharper way to find the similar
-ones among those items can pass it.
+Every similar pair that shares a bucket is thus compared, or already in one
+group.
 """
 
 from __future__ import annotations
@@ -38,7 +37,7 @@ def shared_buckets(members: DataFrame) -> DataFrame:
 
 
 def group_similar(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
-                  candidates: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                  candidates: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Groups of similar items, as a written table: item, group (its smallest
     item).
 
@@ -46,10 +45,11 @@ def group_similar(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
     pairs (a, b) and returns those that are similar. Items without a similar
     one are their own group.
 
-    ``candidates`` may replace the comparison within buckets of step 3. It
-    gets the items in question (item, own: its component so far, outside:
-    whether it missed a leader's component) and returns pairs (a, b), among
-    them all similar ones of different components of which one is outside.
+    ``candidates`` finds the pairs of step 3. It gets the members in question
+    (bucket, item, own: the item's component so far, outside: whether it missed
+    the leader's component) and the leaders (bucket, leader). It returns pairs
+    (a, b), among them all similar ones that share a bucket, are in different
+    components and of which one is outside.
     """
     reach = members.groupBy("item").agg(F.sum("size").alias("reach"))
     leaders = (members.join(reach, "item").groupBy("bucket")
@@ -89,11 +89,7 @@ def group_similar(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
     others = cut(placed().select("bucket", "item", "own", (F.col("own") != F.col("main")).alias("outside")))
     open_buckets = others.where("outside").select("bucket").distinct()
     unsure = others.join(open_buckets, "bucket", "left_semi")
-    if candidates is not None:
-        rest = candidates(unsure.groupBy("item", "own").agg(F.max("outside").alias("outside")))
-    else:
-        x = others.where("outside").select("bucket", F.col("item").alias("x"), F.col("own").alias("x_own"))
-        rest = ordered(x.join(unsure, "bucket").where("own != x_own"), "item", "x")
+    rest = candidates(unsure, led.select("bucket", F.col("leader.item").alias("leader")).distinct())
     found = merge(found, rest)
     groups = cut(found.select(F.col("v").alias("item"), F.col("component").alias("group")))
     drop(found, others, led)

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail.llm.linking import group_similar, shared_buckets
@@ -135,32 +135,101 @@ def text_bands(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(sign, "item long, bands array<long>")
 
 
+class ShingleSets(dict):
+    """Distinct runs of five words of each text, and how often each occurs."""
+
+    def __init__(self, memory: WordHashes):
+        super().__init__()
+        self.memory = memory
+
+    def __missing__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        words = self.memory.of(text.encode().split())
+        value = self[text] = shingles(words, np.array([len(words)]))[:2]
+        return value
+
+
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    return (pairs.join(texts.select(F.col("item").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("item").alias("b"), F.col("text").alias("text_b")), "b"))
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Pairs (a, b) whose texts have a weighted Jaccard similarity of at
     least ``threshold``."""
-    both = (pairs.join(texts.select(F.col("item").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("item").alias("b"), F.col("text").alias("text_b")), "b"))
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = WordHashes()
         for batch in slices(batches):
             keep = []
-            sets: dict[str, dict[int, float]] = {}
-
-            def of(text: str) -> tuple[np.ndarray, np.ndarray]:
-                if text not in sets:
-                    words = memory.of(text.encode().split())
-                    sets[text] = shingles(words, np.array([len(words)]))[:2]
-                return sets[text]
-
+            sets = ShingleSets(memory)
             for x, y in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
-                (hx, wx), (hy, wy) = of(x), of(y)
+                (hx, wx), (hy, wy) = sets[x], sets[y]
                 _, ix, iy = np.intersect1d(hx, hy, assume_unique=True, return_indices=True)
                 common = np.minimum(wx[ix], wy[iy]).sum()
                 keep.append(bool(common >= threshold * (wx.sum() + wy.sum() - common)))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return both.mapInArrow(compare, "a long, b long")
+    return with_texts(pairs, texts).mapInArrow(compare, "a long, b long")
+
+
+def differences(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """For pairs (a, b) the elements that only one of the two texts has, a
+    repeated run being as many elements: a, b, size_a, size_b, elements."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = WordHashes()
+        for batch in slices(batches, 500):
+            sets = ShingleSets(memory)
+            sizes_a, sizes_b, found = [], [], []
+            for x, y in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
+                (hx, wx), (hy, wy) = sets[x], sets[y]
+                every = np.union1d(hx, hy)
+                uses = np.zeros((2, len(every)), np.int64)
+                uses[0, np.searchsorted(every, hx)] = wx
+                uses[1, np.searchsorted(every, hy)] = wy
+                low, more = uses.min(axis=0), np.abs(uses[0] - uses[1])
+                nth = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + np.repeat(low, more)
+                found.append(mix(np.repeat(every, more) + nth.astype(np.uint64) * _STEP).view(np.int64))
+                sizes_a.append(int(wx.sum()))
+                sizes_b.append(int(wy.sum()))
+            offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            elements = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(sizes_a, pa.int64()),
+                                              pa.array(sizes_b, pa.int64()), elements],
+                                             ["a", "b", "size_a", "size_b", "elements"])
+
+    return with_texts(pairs, texts).mapInArrow(compare, "a long, b long, size_a long, size_b long, elements array<long>")
+
+
+def differing_alike(items: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of ``items`` (item, leader, own, outside) that may be
+    similar, among them every similar pair with one leader of which one text
+    is outside.
+
+    Texts that resemble one leader share most of their elements, so these tell
+    nothing. But two similar texts must differ from the leader in the same
+    way. With n elements in a text, of which or of the leader's d are not in
+    both, and r = (1 - threshold) / (1 + threshold), similar texts x and y have
+    at least (d_x + d_y - r (n_x + n_y)) / 2 such differences in common. This
+    is above 0 if x isn't similar to the leader. So the differences are put in
+    order, rare ones first, and the first common one must come early enough.
+    """
+    ratio = (1 - threshold) / (1 + threshold)
+    items = items.groupBy("leader", "item", "own").agg(F.max("outside").alias("outside"))
+    told = differences(items.select(F.col("item").alias("a"), F.col("leader").alias("b")), texts)
+    excess = F.size("elements") - ratio * F.col("size_a")
+    each = cut(told.select(F.col("a").alias("item"), F.col("b").alias("leader"), excess.alias("excess"),
+                           (ratio * F.col("size_b")).alias("slack"), F.explode("elements").alias("element"))
+               .join(items, ["leader", "item"]))
+    uses = each.groupBy("leader", "element").agg(F.count("*").alias("uses"))
+    order = Window.partitionBy("leader", "item").orderBy(F.desc("uses"), "element")
+    placed = (each.join(uses, ["leader", "element"]).withColumn("left", F.row_number().over(order) + 1e-6)
+              .where("uses > 1"))
+    x = (placed.where(F.col("outside") & (F.col("left") >= (F.col("excess") - F.col("slack")) / 2))
+         .select("leader", "element", F.col("item").alias("x"), F.col("own").alias("x_own"),
+                 F.col("excess").alias("x_excess"), F.col("left").alias("x_left")))
+    return (placed.where(F.col("left") >= (F.col("excess") + F.col("slack")) / 2).join(x, ["leader", "element"])
+            .where((F.col("own") != F.col("x_own")) & (~F.col("outside") | (F.col("item") < F.col("x")))
+                   & (F.least("left", "x_left") >= (F.col("excess") + F.col("x_excess")) / 2))
+            .select(F.least("item", "x").alias("a"), F.greatest("item", "x").alias("b")).distinct())
 
 
 def near_duplicate_groups(df: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -171,7 +240,8 @@ def near_duplicate_groups(df: DataFrame, threshold: float = 0.8) -> DataFrame:
     members = cut(shared_buckets(bands.select("item", F.explode("bands").alias("bucket")).distinct()))
     texts = cut(docs.select("item", "text").join(members.select("item").distinct(), "item", "left_semi")
                 .dropDuplicates(["item"]))
-    groups = group_similar(members, lambda pairs: similar_pairs(pairs, texts, threshold))
+    groups = group_similar(members, lambda pairs: similar_pairs(pairs, texts, threshold),
+                           lambda unsure, leaders: differing_alike(unsure.join(leaders, "bucket"), texts, threshold))
     drop(members, texts)
     placed = (docs.select("doc_id", "item").join(bands.select("item", F.lit(True).alias("has_words")), "item", "left")
               .join(groups, "item", "left").withColumn("group", F.coalesce("group", "item")))
