@@ -1,6 +1,7 @@
 """Stream ingest equals the batch ingest whatever the arrival order and
 micro-batch split, and a restart neither loses nor duplicates rows."""
 
+import datetime
 import random
 
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from viewtrail.operators.sessions import watch_sessions
 from viewtrail.plans.ingest import ingest
 from viewtrail.sources.raw import read_raw_exports
 from viewtrail.streaming import aggregates
-from viewtrail.streaming.history import SEARCH, WATCH, history_stream, run_history_stream
+from viewtrail.streaming.history import SEARCH, WATCH, _item_schema, history_stream, merge_items, run_history_stream
 
 
 def _same(a, b):
@@ -77,3 +78,19 @@ def test_replayed_batch_changes_nothing(spark, data_dir, scratch):
     batch = ingest(raw, persist=False)
     assert _same(tables.read_table(), batch.search_history)
     assert _same(first, tables.read_table())
+
+
+def test_a_merge_moves_the_items_once(spark):
+    schema = _item_schema(WATCH)
+    at = datetime.datetime(2024, 1, 1)
+
+    def item(export_id, pos, url, reason=None):
+        return ("a", export_id, pos, at, url, at, "t", "c", "u", reason, 1)
+
+    old = spark.createDataFrame([item(1, 0, "x"), item(1, 1, None, "null:video_url")], schema)
+    new = spark.createDataFrame([item(1, 0, "x"), item(2, 0, "x"), item(2, 1, "y"), item(2, 2, None, "null:video_url")], schema)
+    merged = merge_items(WATCH, old, new)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert sorted((r.export_id, r.pos, r.reason) for r in merged.collect()) == [
+        (1, 0, "duplicate_key"), (1, 1, "null:video_url"), (2, 0, None), (2, 1, None), (2, 2, "null:video_url")]

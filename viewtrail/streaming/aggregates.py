@@ -54,7 +54,7 @@ def session_fragments(winners: DataFrame, gap_s: int = SESSION_GAP_SECONDS) -> D
     """Sessions cut at midnight: within each (account, day), watches split by
     gaps over ``gap_s``."""
     w = winners.withColumn("day", calendar_day("watch_ts"))
-    order = Window.partitionBy("account_id", "day").orderBy("watch_ts", "video_url")
+    order = Window.partitionBy(BUCKET, "account_id", "day").orderBy("watch_ts", "video_url")
     prev = F.lag("watch_ts").over(order)
     w = w.withColumn("_starts", prev.isNull() | (gap_seconds(F.col("watch_ts"), prev) > gap_s))
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

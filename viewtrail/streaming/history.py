@@ -73,13 +73,15 @@ def parse_batch(kind: HistoryKind, records: DataFrame, exports: DataFrame, bucke
 
 def merge_items(kind: HistoryKind, existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Outcome of every item of the touched buckets after adding ``batch``."""
-    both = existing.unionByName(batch)
-    is_valid = F.col("reason").isNull() | (F.col("reason") == "duplicate_key")
-    valid = both.where(is_valid).dropDuplicates(["export_id", "pos"])
-    ranked = rank_within_key(valid, list(kind.key), newest_export_first())
-    valid = ranked.withColumn("reason", F.when(F.col(KEY_RANK) > 1, F.lit("duplicate_key"))).drop(KEY_RANK)
-    invalid = both.where(~is_valid).dropDuplicates(["export_id", "pos"])
-    return valid.unionByName(invalid)
+    # One shuffle, by bucket: copies of an item and of a key share theirs.
+    both = existing.unionByName(batch).repartition(BUCKET).dropDuplicates([BUCKET, "export_id", "pos"])
+    invalid = F.col("reason").isNotNull() & (F.col("reason") != "duplicate_key")
+    # Invalid items are groups of their own in the window.
+    both = both.withColumns({"_export": F.when(invalid, F.col("export_id")), "_pos": F.when(invalid, F.col("pos"))})
+    ranked = rank_within_key(both, [BUCKET, *kind.key, "_export", "_pos"], newest_export_first())
+    return (ranked.withColumn("reason", F.when(invalid, F.col("reason"))
+                              .when(F.col(KEY_RANK) > 1, F.lit("duplicate_key")))
+            .drop(KEY_RANK, "_export", "_pos"))
 
 
 class HistoryStreamTables:
@@ -128,21 +130,22 @@ def make_batch_handler(tables: HistoryStreamTables, exports: DataFrame, video_le
             touched = sorted(r[0] for r in items.select(BUCKET).distinct().collect())
             if not touched:
                 return
-            merged = (merge_items(kind, tables.items.read(touched), items)
-                      .repartition(BUCKET).checkpoint(eager=True))
+            tables.items.replace_buckets(merge_items(kind, tables.items.read(touched), items), touched, clustered=True)
         finally:
             items.unpersist()
+        # The stored items are what the other tables are made from, and the
+        # loaded table, with its video lengths, what the aggregates are.
+        merged = tables.items.read(touched)
         winners = merged.where(F.col("reason").isNull())
         if lookup is not None:
             winners = winners.join(lookup, "video_url", "left")
         rejects = merged.where(F.col("reason").isNotNull()).withColumn("table_name", F.lit(kind.table_name))
-        # All outputs derive from the checkpointed merge, so they are
-        # written as concurrent jobs; each replaces only the touched buckets.
         run_concurrently(
-            [lambda: tables.items.replace_buckets(merged, touched, clustered=True),
-             lambda: tables.table.replace_buckets(winners, touched, clustered=True),
-             lambda: tables.rejects.replace_buckets(rejects, touched, clustered=True)] +
-            [(lambda t=table, f=fn: t.replace_buckets(f(winners), touched)) for table, fn in tables.derived.values()])
+            [lambda: tables.table.replace_buckets(winners, touched, clustered=True),
+             lambda: tables.rejects.replace_buckets(rejects, touched, clustered=True)])
+        loaded = tables.table.read(touched).repartition(BUCKET)
+        run_concurrently([(lambda t=table, f=fn: t.replace_buckets(f(loaded), touched, clustered=True))
+                          for table, fn in tables.derived.values()])
 
     return handle
 
