@@ -99,3 +99,22 @@ def test_omitted_tags_headers_and_comment_lists():
             ('<article><div class="header">Title</div><p>Text<div class="comment-list"><p>Me too</div></article>', "Title Text"),
             ('<article><section id="comment-on-history">Text</section></article>', "Text")]:
         assert page_text.page_parts(page)[0] == text
+
+
+def test_text_around_a_marked_article_is_compared_too(spark):
+    """Made-up pages: of what stands around the article, a lead is the page's
+    own, while the site's slogan and a teaser of another article are not."""
+    slogan = "the best news of all the world on one site"
+    lead = "w{0} leads page {0} with x{0} y{0} z{0} of its{0} own{0}"
+    body = "article {0} starts a{0} b{0} c{0} d{0} e{0} f{0} g{0} and quotes the best news of all the world on one site"
+    teaser = "starts a{0} b{0} c{0} d{0} e{0} f{0} g{0}"
+
+    def page(i, other):
+        return (f"<div>{slogan}</div><p>{lead.format(i)}</p><article>{body.format(i)}</article><i>short</i>"
+                f"<div>{teaser.format(other)}</div>")
+
+    for n in (3, 450):  # the larger host is compared in several groups
+        df = spark.createDataFrame([(i, "http://a.example/", page(i, (i + 1) % n)) for i in range(n)],
+                                   "page_id long, url string, html string")
+        got = {r.page_id: r.text for r in page_text.main_text(df).collect()}
+        assert got == {i: f"{lead.format(i)} {body.format(i)}" for i in range(n)}
