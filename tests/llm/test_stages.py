@@ -1,5 +1,8 @@
 import os
+from pathlib import Path
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from viewtrail.llm import stages
@@ -65,3 +68,29 @@ def test_missing_and_repeated_ids(spark, data_dir):
     assert sources(stages.without_repeated_lines) == ["0", "1", "3", "5"]
     assert sources(stages.one_of_each_group) == ["0", "1", "3", "5"]
     assert sources(stages.without_benchmark_items) == ["0", "1", "2", "3"]
+
+
+def shuffled(spark):
+    """Size of each shuffle file there is."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {p: p.stat().st_size for folder in disk.localDirsString() for p in Path(folder).rglob("shuffle_*.data")}
+
+
+@pytest.mark.parametrize("stage", [stages.without_repeated_lines])
+def test_texts_without_a_match_are_not_shuffled(spark, data_dir, scratch, stage):
+    """Texts of random letters, made up for the test; one in 60 has a copy."""
+    rng = np.random.default_rng(3)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ       "))
+    texts = ["\n".join("".join(rng.choice(letters, 2500)) for _ in range(8)) for _ in range(240)]
+    rows = [(i, t, "en", "x", len(t)) for i, t in enumerate(texts + texts[:4])]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/docs")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large for it
+    try:
+        before = shuffled(spark)
+        kept = stage(spark, spark.read.parquet(f"{scratch}/docs"), os.path.join(data_dir, "sf0.001")).collect()
+        written = sum(size for p, size in shuffled(spark).items() if p not in before)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(kept) == (244 if stage is stages.without_benchmark_items else 240)
+    assert written < sum(map(len, texts)) / 3

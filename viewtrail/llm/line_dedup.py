@@ -26,7 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtrail.llm.linking import group_similar
+from viewtrail.llm.key_filter import may_match, split_by_match
+from viewtrail.llm.linking import group_similar, shared_buckets
 from viewtrail.llm.tables import cut, drop
 
 NOT_BLANK = r"[^\s\p{Z}]"
@@ -35,6 +36,12 @@ NOT_BLANK = r"[^\s\p{Z}]"
 PIECE = 2
 
 
+def not_blank(line: Column) -> Column:
+    """Whether the line has a visible character. Most lines begin with one, which
+    is found sooner than by the pattern."""
+    return F.ascii(line).between(33, 126) | line.rlike(NOT_BLANK)
+
+
 def segment_keys(line: Column, max_edits: int) -> tuple[Column, Column]:
     """Hashes of a line's own segments, and of the substrings that could equal a
     segment of a line that is as long or shorter.
@@ -60,22 +67,21 @@ def segment_keys(line: Column, max_edits: int) -> tuple[Column, Column]:
     return F.array(*own), F.array(*others)
 
 
-def shared_segments(lines: DataFrame, max_edits: int) -> DataFrame:
-    """bucket, item and size of the segments that several ``lines`` share.
+def shared_segments(keys: DataFrame) -> DataFrame:
+    """bucket, item and size of the segments that several lines share, from the
+    ``keys`` of every line (item, own, others).
 
-    Every shared segment is some line's own. So own segments are counted first,
+    Every shared segment is some line's own. So own segments are looked at first,
     and of the far more numerous substrings only those that meet one are kept.
     """
-    own, others = segment_keys(F.col("line"), max_edits)
-    index = lines.select("item", F.explode(own).alias("bucket"))
-    counted = index.groupBy("bucket").agg(F.count("*").alias("n"), F.min("item").alias("one"))
-    found = cut(lines.select("item", F.explode(others).alias("bucket")).join(counted, "bucket"))
-    several = index.join(counted.where("n > 1"), "bucket", "left_semi").select("bucket", "item")
-    single = found.where("n = 1").select("bucket", F.col("one").alias("item"))
-    members = cut(found.select("bucket", "item").unionByName(several).unionByName(single).distinct())
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = cut(members.join(sizes, "bucket"))
-    drop(found, members)
+    index = keys.select("item", F.explode("own").alias("bucket")).repartition("bucket")
+    owners = index.groupBy("bucket").agg(F.min("item").alias("one"), F.max("item").alias("other"))
+    found = (keys.select("item", F.explode("others").alias("bucket")).join(owners, "bucket")
+             .select("bucket", F.explode(F.array("item", "one")).alias("item")))
+    several = index.join(owners.where("one != other"), "bucket", "left_semi").select("bucket", "item")
+    members = cut(found.unionByName(several).distinct())
+    shared = cut(shared_buckets(members))
+    drop(members)
     return shared
 
 
@@ -117,12 +123,13 @@ def sharing_rare_pieces(lines: DataFrame, max_edits: int, width: int) -> DataFra
             .select(F.least("item", "x").alias("a"), F.greatest("item", "x").alias("b")).distinct())
 
 
-def repeated_lines(lines: DataFrame, max_edits: int, width: int) -> DataFrame:
-    """Of the distinct ``lines`` (item, line), those with a near-duplicate:
-    item, group. ``max_edits + 1`` pieces of ``width`` characters fit into
-    every line."""
-    members = shared_segments(lines, max_edits)
-    texts = cut(lines.join(members.select("item").distinct(), "item", "left_semi"))
+def repeated_lines(lines: DataFrame, keys: DataFrame, max_edits: int, width: int) -> DataFrame:
+    """Groups of near-duplicates among ``lines`` (item, line), of which each has
+    its ``keys`` once: item, group. Lines that share no segment with another are
+    left out. ``max_edits + 1`` pieces of ``width`` characters fit into every line."""
+    members = shared_segments(keys)
+    items = members.select("item").distinct()
+    texts = cut(may_match(lines, items, "item").join(items, "item", "left_semi").dropDuplicates(["item"]))
 
     def close(pairs: DataFrame) -> DataFrame:
         return (pairs.join(texts.select(F.col("item").alias("a"), F.col("line").alias("line_a")), "a")
@@ -148,23 +155,28 @@ def remove_repeated_lines(df: DataFrame, max_edits: int = 2, min_chars: int = 30
     docs = df.select("doc_id", "text", *keep, F.xxhash64("doc_id", "text").alias("row"))
     shortest = max(min_chars, max_edits + 1)
     placed = (docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-              .where(F.col("line").rlike(NOT_BLANK)))
-    lines = cut(placed.groupBy("line").agg(F.count("*").alias("uses"))
-                .select(F.xxhash64("line").alias("item"), "line", "uses"))
-    long = lines.where(F.char_length("line") >= shortest).select("item", "line")
-    groups = repeated_lines(long, max_edits, min(PIECE, shortest // (max_edits + 1)))
-    shared = (lines.select("item", "uses").join(groups, "item", "left")
-              .withColumn("group", F.coalesce("group", "item")))
+              .where(not_blank(F.col("line"))).withColumn("item", F.xxhash64("line")))
+    long = F.char_length("line") >= shortest
+    own, others = (F.when(long, keys) for keys in segment_keys(F.col("line"), max_edits))
+    # Keys come out of a generator: as a part of the aggregate they aren't compiled.
+    keyed = placed.select("item", F.inline(F.array(F.struct(own.alias("own"), others.alias("others")))))
+    lines = cut(keyed.groupBy("item").agg(F.count("*").alias("uses"), F.first("own").alias("own"), F.first("others").alias("others")))
+    groups = repeated_lines(placed.where(long).select("item", "line"), lines, max_edits, min(PIECE, shortest // (max_edits + 1)))
+    repeated = lines.where("uses > 1").select("item", "uses")
+    shared = (repeated.join(groups, "item", "full")
+              .select("item", F.coalesce("group", "item").alias("group"), F.coalesce("uses", F.lit(1)).alias("uses")))
     several = shared.groupBy("group").agg(F.sum("uses").alias("places")).where("places > 1")
-    shared = shared.join(several, "group", "left_semi").select("item", "group")
-    found = placed.select("doc_id", "row", "at", F.xxhash64("line").alias("item")).join(shared, "item")
+    shared = cut(shared.join(several, "group", "left_semi").select("item", "group"))
+    found = cut(may_match(placed.select("doc_id", "row", "at", "item"), shared, "item").join(shared, "item"))
     first = found.groupBy("group").agg(F.min(F.struct("doc_id", "row", "at")).alias("first"))
-    gone = (found.join(first, "group").where(~F.struct("doc_id", "row", "at").eqNullSafe(F.col("first")))
-            .groupBy("row").agg(F.collect_set("at").alias("gone")))
+    gone = cut(found.join(first, "group").where(~F.struct("doc_id", "row", "at").eqNullSafe(F.col("first")))
+               .groupBy("row").agg(F.collect_set("at").alias("gone")))
+    drop(lines, groups, shared, found)
+    whole, changed = split_by_match(docs, gone, "row")
+    docs = whole.withColumn("gone", F.lit(None).cast("array<int>")).unionByName(changed.join(gone, "row", "left"))
     parts = F.split("text", "\n")
     left = F.filter(parts, lambda line, at: ~F.array_contains("gone", at))
-    return (docs.join(gone, "row", "left")
-            .select("doc_id", F.when(F.col("text").isNull(), 0).otherwise(F.size(parts)).cast("long").alias("n_lines"),
+    return (docs.select("doc_id", F.when(F.col("text").isNull(), 0).otherwise(F.size(parts)).cast("long").alias("n_lines"),
                     F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed"),
                     F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
                     *keep))

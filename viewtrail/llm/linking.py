@@ -32,6 +32,7 @@ from viewtrail.operators.graph import connected_components
 def shared_buckets(members: DataFrame) -> DataFrame:
     """``members`` (bucket, item) of buckets that hold several items, with
     the bucket's size."""
+    members = members.repartition("bucket")  # once, for both the count and the join
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     return members.join(sizes, "bucket")
 
