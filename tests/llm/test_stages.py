@@ -76,7 +76,7 @@ def shuffled(spark):
     return {p: p.stat().st_size for folder in disk.localDirsString() for p in Path(folder).rglob("shuffle_*.data")}
 
 
-@pytest.mark.parametrize("stage", [stages.without_repeated_lines])
+@pytest.mark.parametrize("stage", [stages.without_repeated_lines, stages.one_of_each_group, stages.without_benchmark_items])
 def test_texts_without_a_match_are_not_shuffled(spark, data_dir, scratch, stage):
     """Texts of random letters, made up for the test; one in 60 has a copy."""
     rng = np.random.default_rng(3)

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewtrail.llm.key_filter import may_match
 from viewtrail.llm.linking import group_similar, shared_buckets
 from viewtrail.llm.tables import cut, drop, id_and_text, slices
 from viewtrail.llm.windows import WordHashes, mix, starts_inside, window_hashes, word_groups
@@ -237,13 +238,15 @@ def near_duplicate_groups(df: DataFrame, threshold: float = 0.8) -> DataFrame:
     group_id, the smallest doc_id among documents linked by similar texts."""
     docs = id_and_text(df).withColumn("item", F.xxhash64("text"))
     bands = cut(text_bands(docs.select("item", "text")).dropDuplicates(["item"]))
-    members = cut(shared_buckets(bands.select("item", F.explode("bands").alias("bucket")).distinct()))
-    texts = cut(docs.select("item", "text").join(members.select("item").distinct(), "item", "left_semi")
+    worded = cut(bands.select("item", F.lit(True).alias("has_words")))
+    members = cut(shared_buckets(bands.select("item", F.explode(F.array_distinct("bands")).alias("bucket"))))
+    items = members.select("item").distinct()
+    texts = cut(may_match(docs.select("item", "text"), items, "item").join(items, "item", "left_semi")
                 .dropDuplicates(["item"]))
     groups = group_similar(members, lambda pairs: similar_pairs(pairs, texts, threshold),
                            lambda unsure, leaders: differing_alike(unsure.join(leaders, "bucket"), texts, threshold))
-    drop(members, texts)
-    placed = (docs.select("doc_id", "item").join(bands.select("item", F.lit(True).alias("has_words")), "item", "left")
+    drop(bands, members, texts)
+    placed = (docs.select("doc_id", "item").join(worded, "item", "left")
               .join(groups, "item", "left").withColumn("group", F.coalesce("group", "item")))
     least = placed.where("has_words").groupBy("group").agg(F.min("doc_id").alias("least"))
     return (placed.join(least, "group", "left")

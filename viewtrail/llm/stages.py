@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.llm import byte_bpe, decontamination, language_id, line_dedup, near_duplicates
-from viewtrail.llm.tables import DOCUMENT_COLUMNS, read_table
+from viewtrail.llm.key_filter import split_by_match
+from viewtrail.llm.tables import DOCUMENT_COLUMNS, cut, read_table
 
 
 #: Least share of a text's words in its language. Of 1990 held-out documents in
@@ -53,17 +54,21 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Keep the document of the smallest id of each near-duplicate group."""
     docs = docs.select(*DOCUMENT_COLUMNS).withColumn("row", F.xxhash64("doc_id", "text"))
     named = docs.select(F.struct("doc_id", "row").alias("doc_id"), "text")
-    kept = (near_duplicates.near_duplicate_groups(named).where("doc_id = group_id")
-            .select("doc_id.row").distinct())
-    return docs.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(*DOCUMENT_COLUMNS)
+    copied = cut(near_duplicates.near_duplicate_groups(named).groupBy("doc_id.row")
+                 .agg(F.count("*").alias("copies"), F.bool_or(F.expr("doc_id = group_id")).alias("kept"))
+                 .where("copies > 1 or not kept"))
+    single, others = split_by_match(docs, copied, "row")
+    others = others.join(copied.where("not kept"), "row", "left_anti").dropDuplicates(["row"])
+    return single.unionByName(others).select(*DOCUMENT_COLUMNS)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     docs = docs.select(*DOCUMENT_COLUMNS).withColumn("row", F.xxhash64("doc_id", "text"))
-    leaks = (decontamination.find_leaks(docs.select(F.col("row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
-             .select(F.col("doc_id").alias("row")).distinct())
-    return docs.join(leaks, "row", "left_anti").select(*DOCUMENT_COLUMNS)
+    leaks = cut(decontamination.find_leaks(docs.select(F.col("row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+                .select(F.col("doc_id").alias("row")).distinct())
+    clean, others = split_by_match(docs, leaks, "row")
+    return clean.unionByName(others.join(leaks, "row", "left_anti")).select(*DOCUMENT_COLUMNS)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
