@@ -55,3 +55,10 @@ def test_empty_table_and_clashing_column(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, token_ids string")
     assert byte_bpe.encode_texts(empty).columns == ["doc_id", "text", "token_ids"]
     assert byte_bpe.round_trip_digests(empty).count() == 0
+
+
+def test_groups_of_texts_are_equally_large():
+    encoder, sizes = byte_bpe.Encoder.__new__(byte_bpe.Encoder), []
+    encoder._encode_group = lambda texts: sizes.append(sum(map(len, texts))) or [b""] * len(texts)
+    assert len(list(encoder.encode(["x" * 3200] * 1000))) == 1000
+    assert len(sizes) == 2 and max(sizes) < 1_700_000

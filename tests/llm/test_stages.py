@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +95,16 @@ def test_texts_without_a_match_are_not_shuffled(spark, data_dir, scratch, stage)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert len(kept) == (244 if stage is stages.without_benchmark_items else 240)
     assert written < sum(map(len, texts)) / 3
+
+
+def test_long_texts_reach_python_a_thousand_at_a_time(spark, data_dir):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 10000)
+    try:
+        stages.tokenized(spark, documents(spark), data_dir)
+        sizes = spark.range(2500, numPartitions=1).mapInArrow(
+            lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long").collect()
+        assert [r.n for r in sizes] == [1000, 1000, 500]
+    finally:
+        spark.conf.set(name, before)

@@ -19,6 +19,7 @@ tokens' strings are ordinary text.
 from __future__ import annotations
 
 import base64
+import math
 import os
 from collections.abc import Iterator
 from heapq import heappop, heappush
@@ -36,6 +37,8 @@ from viewtrail.llm.tables import slices, string_column
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
+#: Characters encoded at once.
+GROUP_CHARS = 2_500_000
 #: Remembered chunks per task; beyond this the memory starts afresh.
 REMEMBERED_CHUNKS = 350_000
 
@@ -183,15 +186,19 @@ class Encoder:
         self.spaced: set[str] = set()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """One bytes object per text, memory bounded by a group of texts."""
+        """One bytes object per text, memory bounded by a group of texts. Groups
+        are about equally large: a small one left over takes nearly as many merges."""
+        size = sum(map(len, texts))
+        most = max(1, size / max(1, math.ceil(size / GROUP_CHARS)))
         group, size = [], 0
         for text in texts:
             group.append(text)
             size += len(text)
-            if size > 3_000_000:
+            if size >= most:
                 yield from self._encode_group(group)
                 group, size = [], 0
-        yield from self._encode_group(group)
+        if group:
+            yield from self._encode_group(group)
 
     def _encode_group(self, texts: list[str]) -> list[bytes]:
         if len(self.later) + len(self.first) > REMEMBERED_CHUNKS:

@@ -7,6 +7,8 @@ Every stage but the last returns those columns for the documents it keeps.
 Rows are told apart by doc_id and text together: different texts that share a
 doc_id, or have none, are documents of their own. A null doc_id comes before
 all others.
+
+Stages that run Python lower the session's number of rows in an Arrow batch.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from viewtrail.llm import byte_bpe, decontamination, language_id, line_dedup, near_duplicates
 from viewtrail.llm.key_filter import split_by_match
-from viewtrail.llm.tables import DOCUMENT_COLUMNS, cut, read_table
+from viewtrail.llm.tables import DOCUMENT_COLUMNS, cut, read_table, send_few_rows
 
 
 #: Least share of a text's words in its language. Of 1990 held-out documents in
@@ -30,6 +32,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     """Drop documents whose language can't be told: those without words, and
     those of which no language has ``LEAST_SCORE`` of the words. A missing
     ``lang`` becomes the predicted one."""
+    send_few_rows(spark)
     docs = docs.select(*DOCUMENT_COLUMNS)
     model = language_id.train(docs)
     if not model.labels:  # nothing to learn from, so nothing to judge by
@@ -52,6 +55,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document of the smallest id of each near-duplicate group."""
+    send_few_rows(spark)
     docs = docs.select(*DOCUMENT_COLUMNS).withColumn("row", F.xxhash64("doc_id", "text"))
     named = docs.select(F.struct("doc_id", "row").alias("doc_id"), "text")
     copied = cut(near_duplicates.near_duplicate_groups(named).groupBy("doc_id.row")
@@ -64,6 +68,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
+    send_few_rows(spark)
     docs = docs.select(*DOCUMENT_COLUMNS).withColumn("row", F.xxhash64("doc_id", "text"))
     leaks = cut(decontamination.find_leaks(docs.select(F.col("row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
                 .select(F.col("doc_id").alias("row")).distinct())
@@ -74,6 +79,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document (binary, four bytes each) and their
     number, for training."""
+    send_few_rows(spark)
     return (byte_bpe.encode_texts(docs.select(*DOCUMENT_COLUMNS))
             .select("doc_id", "lang", "source", "token_ids",
                     (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from viewtrail.session import shared_dir
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+ROWS_AT_ONCE = 1000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,6 +37,15 @@ def drop(*tables: DataFrame) -> None:
         path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def send_few_rows(spark: SparkSession) -> None:
+    """Let Spark hand at most ``ROWS_AT_ONCE`` rows at a time to Python, for this
+    session. Both sides hold such a batch whole, and texts are long."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(name))
+    if not 0 < now <= ROWS_AT_ONCE:
+        spark.conf.set(name, ROWS_AT_ONCE)
+
+
 def id_and_text(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The two columns the text operators read, under fixed names. Selecting
     them first keeps other columns of the input from clashing."""
