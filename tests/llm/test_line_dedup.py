@@ -112,3 +112,16 @@ def test_lines_that_differ_in_a_word_form_few_pairs(spark, n):
     rows = [(i, f"The same sentence with one other {w} in its middle.", i, i % 2 == 0) for i, w in enumerate(sorted(words))]
     lines = spark.createDataFrame(rows, "item long, line string, own long, outside boolean")
     assert line_dedup.sharing_rare_pieces(lines, 2, line_dedup.PIECE).count() < n
+
+
+def test_lines_are_counted_without_sorting_them(spark, monkeypatch):
+    class Planned(Exception):
+        pass
+
+    def stop(df):
+        raise Planned(df._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(line_dedup, "cut", stop)
+    with pytest.raises(Planned) as planned:
+        line_dedup.remove_repeated_lines(spark.createDataFrame([(1, "a line of text")], "doc_id long, text string"))
+    assert "HashAggregate" in str(planned.value) and "SortAggregate" not in str(planned.value)

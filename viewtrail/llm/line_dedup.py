@@ -42,16 +42,15 @@ def not_blank(line: Column) -> Column:
     return F.ascii(line).between(33, 126) | line.rlike(NOT_BLANK)
 
 
-def segment_keys(line: Column, max_edits: int) -> tuple[Column, Column]:
+def segment_keys(line: Column, length: Column, max_edits: int) -> tuple[list[Column], list[Column]]:
     """Hashes of a line's own segments, and of the substrings that could equal a
-    segment of a line that is as long or shorter.
+    segment of a line that is as long or shorter. ``length`` is the line's.
 
     A key names the length of the shorter line, the segment's number and its
     text. Which places can hold a segment follows from how many edits fit
     before and after it.
     """
     n_segments = max_edits + 1
-    length = F.char_length(line)
     own, others = [], []
     for shorter_by in range(max_edits + 1):
         short = length - shorter_by
@@ -64,7 +63,7 @@ def segment_keys(line: Column, max_edits: int) -> tuple[Column, Column]:
             for move in range(low, high + 1):
                 key = F.xxhash64(short, F.lit(i), F.substring(line, start + move, width))
                 (own if shorter_by == move == 0 else others).append(key)
-    return F.array(*own), F.array(*others)
+    return own, others
 
 
 def shared_segments(keys: DataFrame) -> DataFrame:
@@ -75,10 +74,11 @@ def shared_segments(keys: DataFrame) -> DataFrame:
     and of the far more numerous substrings only those that meet one are kept.
     """
     index = keys.select("item", F.explode("own").alias("bucket")).repartition("bucket")
-    owners = index.groupBy("bucket").agg(F.min("item").alias("one"), F.max("item").alias("other"))
+    # Hashed and not sorted: each bucket has one row here, and the other side is far larger.
+    owners = index.groupBy("bucket").agg(F.min("item").alias("one"), F.max("item").alias("other")).hint("shuffle_hash")
     found = (keys.select("item", F.explode("others").alias("bucket")).join(owners, "bucket")
              .select("bucket", F.explode(F.array("item", "one")).alias("item")))
-    several = index.join(owners.where("one != other"), "bucket", "left_semi").select("bucket", "item")
+    several = index.join(owners.where("one != other").hint("shuffle_hash"), "bucket", "left_semi").select("bucket", "item")
     members = cut(found.unionByName(several).distinct())
     shared = cut(shared_buckets(members))
     drop(members)
@@ -156,12 +156,19 @@ def remove_repeated_lines(df: DataFrame, max_edits: int = 2, min_chars: int = 30
     shortest = max(min_chars, max_edits + 1)
     placed = (docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
               .where(not_blank(F.col("line"))).withColumn("item", F.xxhash64("line")))
-    long = F.char_length("line") >= shortest
-    own, others = (F.when(long, keys) for keys in segment_keys(F.col("line"), max_edits))
+    placed_long = placed.where(F.char_length("line") >= shortest)
+    long = F.col("length") >= shortest
+    own, others = segment_keys(F.col("line"), F.col("length"), max_edits)
+    names = [f"key{i}" for i in range(len(own) + len(others))]
     # Keys come out of a generator: as a part of the aggregate they aren't compiled.
-    keyed = placed.select("item", F.inline(F.array(F.struct(own.alias("own"), others.alias("others")))))
-    lines = cut(keyed.groupBy("item").agg(F.count("*").alias("uses"), F.first("own").alias("own"), F.first("others").alias("others")))
-    groups = repeated_lines(placed.where(long).select("item", "line"), lines, max_edits, min(PIECE, shortest // (max_edits + 1)))
+    # They stay single numbers until then, since lines with arrays would have to be sorted.
+    keyed = (placed.select("item", "line", F.char_length("line").alias("length"))
+             .select("item", F.inline(F.array(F.struct(*(F.when(long, key).alias(name) for key, name in zip(own + others, names)))))))
+    merged = keyed.groupBy("item").agg(F.count("*").alias("uses"), *(F.max(name).alias(name) for name in names))
+    has_keys = F.col(names[0]).isNotNull()
+    lines = cut(merged.select("item", "uses", F.when(has_keys, F.array(*names[:len(own)])).alias("own"),
+                              F.when(has_keys, F.array(*names[len(own):])).alias("others")))
+    groups = repeated_lines(placed_long.select("item", "line"), lines, max_edits, min(PIECE, shortest // (max_edits + 1)))
     repeated = lines.where("uses > 1").select("item", "uses")
     shared = (repeated.join(groups, "item", "full")
               .select("item", F.coalesce("group", "item").alias("group"), F.coalesce("uses", F.lit(1)).alias("uses")))
@@ -173,10 +180,12 @@ def remove_repeated_lines(df: DataFrame, max_edits: int = 2, min_chars: int = 30
                .groupBy("row").agg(F.collect_set("at").alias("gone")))
     drop(lines, groups, shared, found)
     whole, changed = split_by_match(docs, gone, "row")
-    docs = whole.withColumn("gone", F.lit(None).cast("array<int>")).unionByName(changed.join(gone, "row", "left"))
+    docs = whole.withColumn("gone", F.lit(None).cast("array<int>")).unionByName(changed.join(gone.hint("shuffle_hash"), "row", "left"))
     parts = F.split("text", "\n")
     left = F.filter(parts, lambda line, at: ~F.array_contains("gone", at))
-    return (docs.select("doc_id", F.when(F.col("text").isNull(), 0).otherwise(F.size(parts)).cast("long").alias("n_lines"),
+    # Counted by their ends, which needs no line apart.
+    ends = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit("")))
+    return (docs.select("doc_id", F.coalesce(ends + 1, F.lit(0)).cast("long").alias("n_lines"),
                     F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed"),
                     F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
                     *keep))
